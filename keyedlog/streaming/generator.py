@@ -1,0 +1,112 @@
+"""Stand-in transactions to drive the balance job: names cycle, one record per 100 ms.
+
+Record ``seq`` goes to the account at position ``seq mod n`` of the account
+list, with an amount from 0 to 99 drawn from a seeded hash of ``seq`` (so a
+rerun with the same seed repeats it) and the time ``start + seq * step``. The
+value is the compact JSON the balance job reads: name, amount, time.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from keyedlog.functions.times import millis_to_text
+from keyedlog.operators.records import sized_broadcast
+from keyedlog.operators.scan import Running, running_aggregates
+from keyedlog.sources.logs import read_named_log
+from keyedlog.streaming.runner import RunDirs, fresh_run
+
+STEP_MS = 100
+AMOUNT_SEED = 42
+HASH_BUCKETS = 1024
+
+
+def indexed_names(names: DataFrame) -> DataFrame:
+    """Distinct non-null names with a dense 0-based ``idx``.
+
+    The index is a running count over (hash bucket, name); each bucket is its
+    own block, so no single task numbers all names.
+    """
+    distinct = names.select(F.col("name")).where(F.col("name").isNotNull()).distinct()
+    bucketed = distinct.withColumn("bucket", F.pmod(F.xxhash64("name"), F.lit(HASH_BUCKETS)))
+    numbered = running_aggregates(
+        bucketed,
+        keys=[],
+        order=["bucket", "name"],
+        split_on="bucket",
+        measures=[Running("position", "count")],
+        block_offsets=1,
+    )
+    return numbered.select("name", (F.col("position") - 1).cast("long").alias("idx"))
+
+
+def transactions_for(seq: DataFrame, names: DataFrame, n_names: int, start_ms: Column, seed: int = AMOUNT_SEED) -> DataFrame:
+    """Transactions for a frame of ``seq`` numbers: key, value (JSON), timestamp, seq."""
+    slots = seq.withColumn("idx", F.pmod(F.col("seq"), F.lit(n_names)))
+    named = slots.join(sized_broadcast(names), on="idx", how="inner")
+    ms = start_ms + F.col("seq") * F.lit(STEP_MS)
+    amount = F.pmod(F.xxhash64(F.col("seq"), F.lit(seed)), F.lit(100)).cast("int")
+    value = F.to_json(F.struct(F.col("name"), amount.alias("amount"), millis_to_text(ms).alias("time")))
+    return named.select(F.col("name").alias("key"), value.alias("value"), F.timestamp_millis(ms).alias("timestamp"), "seq")
+
+
+def generate(spark: SparkSession, names: DataFrame, count: int, start_ms: int, seed: int = AMOUNT_SEED) -> DataFrame:
+    """A bounded batch of ``count`` generated transactions."""
+    indexed = indexed_names(names)
+    n_names = indexed.count()
+    seq = spark.range(count).select(F.col("id").alias("seq"))
+    return transactions_for(seq, indexed, n_names, F.lit(start_ms), seed)
+
+
+def start_generator(
+    spark: SparkSession,
+    names: DataFrame,
+    run: RunDirs,
+    rows_per_second: int = 1000 // STEP_MS,
+    seed: int = AMOUNT_SEED,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """An endless generated transaction log, appended to an output log folder.
+
+    The rate source numbers rows from 0 at ``rows_per_second``; times follow
+    the numbering from the query's first row, so every record is 100 ms after
+    the one before it.
+    """
+    indexed = indexed_names(names)
+    n_names = indexed.count()
+    rate = spark.readStream.format("rate").option("rowsPerSecond", rows_per_second).load()
+    seq = rate.select(F.col("value").alias("seq"), F.unix_millis("timestamp").alias("_ms"))
+    start_ms = F.col("_ms") - F.col("seq") * F.lit(STEP_MS)
+    generated = transactions_for(seq, indexed, n_names, start_ms, seed).drop("_ms")
+    writer = generated.writeStream.format("parquet").option("path", run.output("transactions"))
+    writer = writer.option("checkpointLocation", run.checkpoint("generator")).trigger(**(trigger or {"processingTime": "1 second"}))
+    return writer.start()
+
+
+def transaction_generator_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Generated transactions over the ledger's accounts, one per landed ledger record.
+
+    Returns the records the stream produces for the same sequence numbers,
+    starting after the ledger's last record time.
+    """
+    ledger = read_named_log(spark, tables_dir, "bank_transactions")
+    names = ledger.select(F.col("key").alias("name"))
+    stats = ledger.agg(F.count(F.lit(1)).alias("n"), F.max(F.unix_millis("timestamp")).alias("last")).first()
+    return generate(spark, names, int(stats["n"]), int(stats["last"] or 0) + STEP_MS)
+
+
+def generator_smoke(spark: SparkSession, tables_dir: str, seconds: float = 5.0) -> DataFrame:
+    """Run the endless generator for a few seconds over the ledger's accounts; return its output."""
+    import time
+
+    run = fresh_run(spark, "generator")
+    names = read_named_log(spark, tables_dir, "bank_transactions").select(F.col("key").alias("name"))
+    query = start_generator(spark, names, run)
+    try:
+        time.sleep(seconds)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    return spark.read.parquet(run.output("transactions"))
