@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -68,3 +68,13 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
 def use_rocksdb_state(spark: SparkSession) -> None:
     """Streaming state in RocksDB; must be chosen before a query's first checkpoint."""
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` in the shared checkpoint folder and continue from there.
+
+    Used for small intermediate results that several branches of a plan read:
+    they are computed once, and a lost executor does not recompute their inputs.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
