@@ -15,6 +15,7 @@ from keyedlog.functions.text import lower_case, tokenize
 from keyedlog.operators.records import drop_copies
 from keyedlog.operators.scan import Running, running_aggregates
 from keyedlog.operators.topk import top_with_ties
+from keyedlog.operators.transforms import flat_map_values
 from keyedlog.sources.logs import read_named_log
 
 TEXT_LOG = "text_lines"
@@ -34,12 +35,8 @@ def pipe(log: DataFrame) -> DataFrame:
 def line_tokens(log: DataFrame) -> DataFrame:
     """One row per word token of each non-null record, case kept, with its 0-based pos."""
     records = drop_copies(log.select("key", "value", "topic", "partition", "offset"))
-    return records.where(F.col("value").isNotNull()).select(
-        "key",
-        F.posexplode(tokenize(F.col("value"))).alias("pos", "token"),
-        "partition",
-        "offset",
-    ).select("key", "token", F.col("pos").cast("int").alias("pos"), "partition", "offset")
+    tokens = flat_map_values(records.where(F.col("value").isNotNull()), tokenize, name="token")
+    return tokens.select("key", "token", "pos", "partition", "offset")
 
 
 def lower_words(log: DataFrame) -> DataFrame:

@@ -96,3 +96,40 @@ def read_seeds(spark: SparkSession, path: str) -> DataFrame:
 def read_commits(spark: SparkSession, path: str) -> DataFrame:
     """Consumer-group commit history."""
     return spark.read.schema(COMMIT_SCHEMA).parquet(path)
+
+
+def read_kafka_stream(
+    spark: SparkSession,
+    bootstrap_servers: str,
+    topic: str,
+    starting_offsets: str = "earliest",
+    max_offsets_per_trigger: int | None = None,
+) -> DataFrame:
+    """A Kafka topic as a stream in the envelope, key and value decoded as UTF-8 text.
+
+    A first run starts from ``starting_offsets`` (the whole history by
+    default); a restarted query continues from its checkpoint. Needs Spark's
+    Kafka connector on the classpath.
+    """
+    reader = (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("subscribe", topic)
+        .option("startingOffsets", starting_offsets)
+    )
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    raw = reader.load()
+    return raw.selectExpr(
+        "CAST(key AS STRING) AS key",
+        "CAST(value AS STRING) AS value",
+        "topic",
+        "partition",
+        "offset",
+        "timestamp",
+    )
+
+
+def kafka_records(df: DataFrame, topic: str) -> DataFrame:
+    """A frame's key and value as the binary (topic, key, value) rows Spark's Kafka sink writes."""
+    return df.selectExpr(f"'{topic}' AS topic", "CAST(key AS BINARY) AS key", "CAST(value AS BINARY) AS value")

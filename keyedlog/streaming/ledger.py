@@ -83,6 +83,14 @@ def balances_from_state(spark: SparkSession, run: RunDirs) -> DataFrame:
     return balance_text(renamed).select(*BALANCE_COLUMNS)
 
 
+def balance_state_lookup(spark: SparkSession, run: RunDirs, accounts: list[str]) -> DataFrame:
+    """Current balance state of each requested account, all null when unseen."""
+    wanted = list(dict.fromkeys(accounts))
+    requested = spark.createDataFrame([(a,) for a in wanted], "key string")
+    found = balances_from_state(spark, run).where(F.col("key").isin(wanted))
+    return found.join(F.broadcast(requested), on="key", how="right").select(*BALANCE_COLUMNS)
+
+
 RUNNING_SCHEMA = "key string, partition int, offset bigint, count bigint, balance bigint, last_ms bigint"
 RUNNING_STATE = "count bigint, balance bigint, last_ms bigint"
 

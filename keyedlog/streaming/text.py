@@ -77,6 +77,14 @@ def word_counts_from_state(spark: SparkSession, run: RunDirs) -> DataFrame:
     return state.select(F.col("key.word").alias("word"), F.col("value.count").alias("count"))
 
 
+def word_count_state_lookup(spark: SparkSession, run: RunDirs, words: list[str]) -> DataFrame:
+    """Current count of each requested word in the query's state, null when unseen."""
+    wanted = list(dict.fromkeys(words))
+    requested = spark.createDataFrame([(w,) for w in wanted], "word string")
+    found = word_counts_from_state(spark, run).where(F.col("word").isin(wanted))
+    return found.join(F.broadcast(requested), on="word", how="right").select("word", "count")
+
+
 def text_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The landed text log read as a stream with its declared schema."""
     return read_log_stream(spark, stream_path(table_path(tables_dir, TEXT_LOG)), STRING_LOG, max_files_per_trigger)

@@ -185,3 +185,41 @@ def test_generator_cycles_names(spark):
     ).collect()
     assert all(0 <= p["a"] < 100 for p in parsed) and [p["n"] for p in parsed] == keys
     assert [r["timestamp"] for r in rows][1] > [r["timestamp"] for r in rows][0]
+
+
+def test_state_lookups(spark, landed):
+    run = new_run()
+    await_done(text_stream.start_word_count(stream_of(spark, landed["text_lines"]), run, name=None))
+    words = ["", "drur", "Drur", "nowhere-word"]
+    expected = text.word_count_lookup(spark, batch_log(spark, "text_lines"), words)
+    assert spark_rows(text_stream.word_count_state_lookup(spark, run, words)) == spark_rows(expected)
+    run = new_run()
+    await_done(ledger_stream.start_balances(stream_of(spark, landed["bank_transactions"]), run))
+    accounts = ["acct-00-hq0001", "", "nobody"]
+    expected = ledger.balance_lookup(spark, batch_log(spark, "bank_transactions"), accounts)
+    assert spark_rows(ledger_stream.balance_state_lookup(spark, run, accounts)) == spark_rows(expected)
+
+
+def test_stream_fold_equals_batch_balances(spark, landed):
+    from keyedlog.streaming.fold import start_fold
+
+    run = new_run()
+    stream = ledger_stream.classified_stream(stream_of(spark, landed["bank_transactions"]))
+    usable = stream.where(F.col("reason").isNull()).select(
+        "key", "partition", "offset", "amount", F.unix_millis("time").alias("ms")
+    )
+    query = start_fold(
+        usable,
+        key="key",
+        order=["partition", "offset"],
+        initial=lambda: (0, 0, 0),
+        step=lambda acc, row: (acc[0] + 1, acc[1] + row["amount"], max(acc[2], row["ms"])),
+        finish=lambda key, acc: (key, acc[0], acc[1], acc[2]),
+        schema="key string, count bigint, balance bigint, last_ms bigint",
+        run=run,
+    )
+    await_done(query)
+    updates = spark.read.parquet(run.output("fold"))
+    final = updates.groupBy("key").agg(F.max_by(F.struct("count", "balance", "last_ms"), "batch_id").alias("s"))
+    got = ledger.balance_text(final.select("key", "s.*")).select(*ledger_stream.BALANCE_COLUMNS)
+    assert spark_rows(got) == spark_rows(ledger.balances(batch_log(spark, "bank_transactions")))
