@@ -32,9 +32,7 @@ JOBS = {
     "parse_transactions": ledger.parse_transactions_job,
     "transaction_rejects": ledger.transaction_rejects_job,
     "bank_balance_int32": ledger.bank_balance_int32_job,
-    "bank_balance_per_record": ledger.bank_balance_per_record_job,
     "late_transactions": ledger.late_transactions_job,
-    "bank_balance_from_changelog": ledger.bank_balance_from_changelog_job,
     "custom_fold_by_key": ledger.custom_fold_by_key_job,
     "decode_readings": readings.decode_readings_job,
     "reading_rejects": readings.reading_rejects_job,
@@ -52,6 +50,10 @@ JOBS = {
 }
 
 
+# Jobs that write more than one output.
+SPECIAL = ["bank_balance", "bank_balance_per_record", "bank_balance_from_changelog", "colour_counts", "publish_records"]
+
+
 def run(spark: SparkSession, job: str, tables_dir: str, output_dir: str) -> None:
     """Run ``job`` over ``tables_dir`` and write its outputs under ``output_dir``."""
     out = output_dir.rstrip("/")
@@ -63,6 +65,12 @@ def run(spark: SparkSession, job: str, tables_dir: str, output_dir: str) -> None
         log = read_named_log(spark, tables_dir, colours.VOTE_LOG)
         colours.run_colour_job(log, f"{out}/votes", f"{out}/counts")
         colours.vote_rejects(log).write.mode("errorifexists").parquet(f"{out}/rejects")
+    elif job == "bank_balance_per_record":
+        log = read_named_log(spark, tables_dir, ledger.LEDGER_LOG)
+        ledger.running_balances(log).write.mode("errorifexists").parquet(f"{out}/updates")
+        ledger.transaction_rejects(log).write.mode("errorifexists").parquet(f"{out}/rejects")
+    elif job == "bank_balance_from_changelog":
+        ledger.run_restart_from_changelog(spark, tables_dir, out)
     elif job == "publish_records":
         publishing.write_published(publishing.publish_records_job(spark, tables_dir), out)
     else:
@@ -71,7 +79,7 @@ def run(spark: SparkSession, job: str, tables_dir: str, output_dir: str) -> None
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="keyedlog", description=__doc__.splitlines()[0])
-    parser.add_argument("job", choices=sorted([*JOBS, "bank_balance", "colour_counts", "publish_records"]))
+    parser.add_argument("job", choices=sorted([*JOBS, *SPECIAL]))
     parser.add_argument("tables_dir")
     parser.add_argument("output_dir")
     parser.add_argument("--master", default=None)

@@ -183,6 +183,38 @@ def balances_after_restart(changelog: DataFrame, log: DataFrame, commits: DataFr
     return balance_text(merged).select("key", "count", "balance", "time", "value")
 
 
+def next_positions(log: DataFrame, commits: DataFrame, group: str = DEFAULT_GROUP) -> DataFrame:
+    """The positions to commit with the output: per partition, one past the last offset read.
+
+    Partitions with nothing new keep their previous position.
+    """
+    previous = resume_positions(commits.where(F.col("group_id") == group)).select(
+        "topic", "partition", F.col("committed_offset").alias("previous")
+    )
+    ends = log.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end"))
+    merged = ends.join(previous, on=["topic", "partition"], how="full")
+    return merged.select(
+        F.lit(group).alias("group_id"),
+        "topic",
+        "partition",
+        F.greatest("end", "previous").alias("committed_offset"),
+        F.current_timestamp().alias("commit_time"),
+    )
+
+
+def run_restart_from_changelog(spark: SparkSession, tables_dir: str, output_dir: str, group: str = DEFAULT_GROUP) -> None:
+    """Write the merged balances (one row per account) and the new positions under ``output_dir``.
+
+    Both are written by one job run; the positions file lands after the
+    balances, so a reader that finds positions finds the balances they cover.
+    """
+    commits = read_commits(spark, table_path(tables_dir, "consumer_offsets"))
+    log = read_named_log(spark, tables_dir, LEDGER_LOG)
+    merged = balances_after_restart(read_named_log(spark, tables_dir, BALANCE_CHANGELOG), log, commits, group)
+    merged.write.mode("errorifexists").parquet(f"{output_dir}/balances")
+    next_positions(log, commits, group).write.mode("errorifexists").parquet(f"{output_dir}/positions")
+
+
 # Jobs over a folder of landed tables -------------------------------------------------
 
 # Accounts looked up when no list is given: the busiest, a regular, a case variant,

@@ -111,3 +111,16 @@ def test_blocked_scan_equals_one_window(spark):
         "min(v) OVER (PARTITION BY key ORDER BY partition, offset ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS lo",
     )
     assert spark_rows(got) == spark_rows(expected)
+
+
+def test_restart_from_changelog_writes_balances_and_positions(spark):
+    import tempfile
+
+    out = tempfile.mkdtemp(prefix="restart-out-") + "/job"
+    ledger.run_restart_from_changelog(spark, data_dir("sf0.001"), out)
+    balances = spark.read.parquet(f"{out}/balances")
+    assert spark_rows(balances) == spark_rows(ledger.bank_balance_from_changelog_job(spark, data_dir("sf0.001")))
+    positions = spark.read.parquet(f"{out}/positions").where("topic = 'ledger-transactions'")
+    log = read_named_log(spark, data_dir("sf0.001"), "bank_transactions")
+    ends = {r["partition"]: r["e"] for r in log.groupBy("partition").agg((F.max("offset") + 1).alias("e")).collect()}
+    assert {r["partition"]: r["committed_offset"] for r in positions.collect()} == ends

@@ -223,3 +223,11 @@ def test_stream_fold_equals_batch_balances(spark, landed):
     final = updates.groupBy("key").agg(F.max_by(F.struct("count", "balance", "last_ms"), "batch_id").alias("s"))
     got = ledger.balance_text(final.select("key", "s.*")).select(*ledger_stream.BALANCE_COLUMNS)
     assert spark_rows(got) == spark_rows(ledger.balances(batch_log(spark, "bank_transactions")))
+
+
+def test_snapshot_store_is_readable_in_full(spark, landed):
+    log = batch_log(spark, "number_readings", BINARY_LOG)
+    seeds = read_seeds(spark, table_path(data_dir("sf0.001"), "initial_maxima"))
+    run = new_run()
+    await_done(readings_stream.start_snapshots(stream_of(spark, landed["number_readings"], BINARY_LOG), seeds, log_partitions(log), run))
+    assert spark_rows(readings_stream.snapshot_stores(spark, run)) == spark_rows(readings.store_scan(log, seeds))
