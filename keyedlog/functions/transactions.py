@@ -42,12 +42,21 @@ def string_field(field: Column) -> Column:
     return F.when(F.schema_of_variant(field) == "STRING", F.try_variant_get(field, "$", "string"))
 
 
+def parsed_once(df: DataFrame, value: Column, name: str) -> DataFrame:
+    """Add the JSON document of ``value`` as column ``name``, parsed exactly once per row.
+
+    The document comes out of a one-element generator, so the optimizer cannot
+    substitute the parse into each filter or field access that uses it.
+    """
+    return df.select("*", F.explode(F.array(json_object(value))).alias(name))
+
+
 def classify_transactions(log: DataFrame) -> DataFrame:
     """Add ``reason`` (null when usable), ``name``, ``amount`` and ``time`` to a transaction log.
 
     ``time`` is the instant truncated to milliseconds. The JSON is parsed once per row.
     """
-    parsed = log.withColumn("_doc", json_object(F.col("value")))
+    parsed = parsed_once(log, F.col("value"), "_doc")
     fields = parsed.withColumns(
         {
             "_amount": F.try_variant_get("_doc", "$.amount", "variant"),

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyedlog.functions.times import epoch_millis, millis_to_text, parse_instant, truncate_to_millis
-from keyedlog.functions.transactions import classify_transactions, json_object, wrap_int32
+from keyedlog.functions.transactions import classify_transactions, parsed_once, wrap_int32
 from keyedlog.operators.changelog import restore_table
 from keyedlog.operators.fold import fold_by_key
 from keyedlog.operators.records import drop_copies, sized_broadcast
@@ -141,7 +141,7 @@ def restored_balances(changelog: DataFrame) -> DataFrame:
     The latest record per key wins; a tombstone, or a value without integer
     count and balance and a valid time, restores nothing for that key.
     """
-    latest = restore_table(changelog).select("key", json_object(F.col("value")).alias("doc"))
+    latest = parsed_once(restore_table(changelog).select("key", "value"), F.col("value"), "doc")
     fields = latest.select(
         "key",
         F.try_variant_get("doc", "$.count", "variant").alias("c"),
