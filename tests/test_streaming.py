@@ -35,21 +35,28 @@ def land_in_parts(spark, log, folder, parts=PARTS):
     late.select(*log.columns).coalesce(1).write.mode("append").parquet(folder)
 
 
+DATASET = "sf0.001"
+
+
 @pytest.fixture(scope="module")
 def landed(spark):
     """The sf0.001 logs landed as several files each, with late copies."""
+    return land_all(spark, DATASET)
+
+
+def land_all(spark, dataset):
     use_rocksdb_state(spark)
     root = tempfile.mkdtemp(prefix="landed-")
     folders = {}
     for name, schema in [("text_lines", STRING_LOG), ("colour_votes", STRING_LOG), ("bank_transactions", STRING_LOG),
                          ("number_readings", BINARY_LOG), ("store_changelog", STRING_LOG)]:
         folders[name] = f"{root}/{name}"
-        land_in_parts(spark, read_log(spark, table_path(data_dir("sf0.001"), name), schema), folders[name])
+        land_in_parts(spark, read_log(spark, table_path(data_dir(dataset), name), schema), folders[name])
     return folders
 
 
-def batch_log(spark, name, schema=STRING_LOG):
-    return read_log(spark, table_path(data_dir("sf0.001"), name), schema)
+def batch_log(spark, name, schema=STRING_LOG, dataset=DATASET):
+    return read_log(spark, table_path(data_dir(dataset), name), schema)
 
 
 def stream_of(spark, folder, schema=STRING_LOG):
@@ -231,3 +238,26 @@ def test_snapshot_store_is_readable_in_full(spark, landed):
     run = new_run()
     await_done(readings_stream.start_snapshots(stream_of(spark, landed["number_readings"], BINARY_LOG), seeds, log_partitions(log), run))
     assert spark_rows(readings_stream.snapshot_stores(spark, run)) == spark_rows(readings.store_scan(log, seeds))
+
+
+def test_streams_on_dirty_tables(spark):
+    """Null keys and values, repeated rows and repeated keys: streams still equal batch."""
+    landed_odd = land_all(spark, "odd")
+    run = new_run()
+    await_done(ledger_stream.start_balances(stream_of(spark, landed_odd["bank_transactions"]), run))
+    expected = ledger.balances(batch_log(spark, "bank_transactions", dataset="odd"))
+    assert spark_rows(ledger_stream.balances_from_log(spark, run)) == spark_rows(expected)
+    run = new_run()
+    await_done(text_stream.start_word_count(stream_of(spark, landed_odd["text_lines"]), run, name=None))
+    expected = text.word_counts(batch_log(spark, "text_lines", dataset="odd"))
+    assert spark_rows(text_stream.word_counts_from_state(spark, run)) == spark_rows(expected)
+    run = new_run()
+    await_done(changelog_stream.start_table_updates(stream_of(spark, landed_odd["store_changelog"]), run))
+    expected = changelogs.latest_by_key(batch_log(spark, "store_changelog", dataset="odd"))
+    assert spark_rows(changelog_stream.current_table(spark, run)) == spark_rows(expected)
+    log = batch_log(spark, "number_readings", BINARY_LOG, dataset="odd")
+    seeds = read_seeds(spark, table_path(data_dir("odd"), "initial_maxima"))
+    run = new_run()
+    await_done(readings_stream.start_snapshots(stream_of(spark, landed_odd["number_readings"], BINARY_LOG), seeds, log_partitions(log), run))
+    got = spark.read.parquet(run.output("snapshots")).select("partition", "tick_offset", "tick_time", "key", "value")
+    assert spark_rows(got) == spark_rows(readings.snapshots(log, seeds))
