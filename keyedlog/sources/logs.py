@@ -129,7 +129,3 @@ def read_kafka_stream(
         "timestamp",
     )
 
-
-def kafka_records(df: DataFrame, topic: str) -> DataFrame:
-    """A frame's key and value as the binary (topic, key, value) rows Spark's Kafka sink writes."""
-    return df.selectExpr(f"'{topic}' AS topic", "CAST(key AS BINARY) AS key", "CAST(value AS BINARY) AS value")

@@ -109,3 +109,16 @@ def read_state(spark: SparkSession, checkpoint: str, operator_name: str = "state
     for key, value in options.items():
         reader = reader.option(key, value)
     return reader.load(checkpoint)
+
+
+def start_kafka_sink(
+    stream: DataFrame, bootstrap_servers: str, topic: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Append a stream's key and value to a Kafka topic as UTF-8 bytes (needs Spark's Kafka connector).
+
+    Kafka's sink delivers at least once; consumers that need exactly-once
+    results drop copies by record identity, as the ingest job does.
+    """
+    rows = stream.selectExpr("CAST(key AS BINARY) AS key", "CAST(value AS BINARY) AS value")
+    writer = rows.writeStream.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers).option("topic", topic)
+    return start_options(writer, checkpoint, trigger, None).start()
