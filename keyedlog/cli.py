@@ -46,6 +46,7 @@ JOBS = {
     "consumer_lag": consumers.consumer_lag_job,
     "unconsumed_records": consumers.unconsumed_records_job,
     "offset_audit": consumers.offset_audit_job,
+    "hot_keys": consumers.hot_keys_job,
     "idempotent_ingest": ingest.idempotent_ingest_job,
 }
 

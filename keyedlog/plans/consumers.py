@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyedlog.operators.records import drop_copies, sized_broadcast
@@ -132,3 +132,26 @@ def unconsumed_records_job(spark: SparkSession, tables_dir: str, group: str = DE
 def offset_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Audit of every landed log partition."""
     return offset_audit(all_logs(spark, tables_dir, ["topic", "partition", "offset", "timestamp"]))
+
+
+def hot_keys(logs: DataFrame, k: int = 5) -> DataFrame:
+    """Per topic, the keys with the most records (null counted as one key), ties at the cut kept.
+
+    Records are counted once per identity and counts combine per key before the
+    shuffle. The rank filter lets Spark keep only each task's top k per topic
+    before the final ranking, so no task holds all of a topic's keys.
+    """
+    records = logs.select("topic", "partition", "offset", "key").distinct()
+    counts = records.groupBy("topic", "key").agg(F.count(F.lit(1)).alias("records"))
+    by_count = Window.partitionBy("topic").orderBy(F.col("records").desc())
+    ranked = counts.withColumn("rank", F.rank().over(by_count).cast("long")).where(F.col("rank") <= k)
+    totals = counts.groupBy("topic").agg(F.sum("records").alias("_total"))
+    # One row per topic: topic metadata, safe to broadcast.
+    return ranked.join(F.broadcast(totals), on="topic").select(
+        "topic", "key", "records", (F.col("records") / F.col("_total")).alias("share"), "rank"
+    )
+
+
+def hot_keys_job(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """The busiest keys of every landed log."""
+    return hot_keys(all_logs(spark, tables_dir, ["topic", "partition", "offset", "key"]), k)
