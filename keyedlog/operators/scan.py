@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 
 # Offsets per block: bounds the rows of one key that a single task scans in order.
 DEFAULT_BLOCK_OFFSETS = 1 << 20
+# Session setting that overrides the block size for every scan.
+BLOCK_OFFSETS_CONF = "keyedlog.scan.blockOffsets"
 
 _BLOCK = "_block"
 
@@ -72,7 +74,7 @@ def running_aggregates(
     order: list[str],
     split_on: str,
     measures: list[Running],
-    block_offsets: int = DEFAULT_BLOCK_OFFSETS,
+    block_offsets: int | None = None,
     distinct_on: list[str] | None = None,
 ) -> DataFrame:
     """Add each measure as a column, computed per ``keys`` over rows sorted by ``order``.
@@ -81,7 +83,11 @@ def running_aggregates(
     order columns before it (the log partition) are part of the block. Keys must
     not be null. With ``distinct_on``, rows equal in those columns (landed
     copies, which must also be equal in keys and order) count once.
+    ``block_offsets`` defaults to the session setting ``keyedlog.scan.blockOffsets``,
+    else 2**20; it changes how work is spread, never the result.
     """
+    if block_offsets is None:
+        block_offsets = int(rows.sparkSession.conf.get(BLOCK_OFFSETS_CONF, str(DEFAULT_BLOCK_OFFSETS)))
     major = order[: order.index(split_on)]
     local = [*keys, *major, _BLOCK]
     blocked = rows.withColumn(_BLOCK, F.expr(f"`{split_on}` div {int(block_offsets)}"))
