@@ -65,6 +65,7 @@ def test_word_count_and_per_record_changelog(spark):
 
 
 def test_votes(spark):
+    # Made-up votes for the test, including deliberately malformed ones.
     values = ["c,red", "c,green", "a,blue", "b,green", "Bob,RED", "a,blue,extra", ",red", "nocomma",
               "a,yellow", "a, red", "a,,red", "a,", ",", None]
     log = make_log(spark, [("", v) for v in values])
@@ -78,6 +79,7 @@ def test_votes(spark):
     assert latest == {"green": 2, "blue": 1, "red": 2}
 
 
+# Made-up transactions for the test, including deliberately malformed JSON and times.
 TRANSACTIONS = [
     ("john", '{"name":"john","amount":10,"time":"2024-01-01T00:00:02Z"}'),
     ("john", '{"name":"john","amount":5,"time":"2024-01-01T00:00:01Z"}'),
@@ -168,6 +170,7 @@ def test_keyed_max_snapshots(spark):
 
 
 def test_keyed_max_final_and_store(spark):
+    # Made-up readings; the null key and the 1-byte value are deliberately broken.
     log = make_log(spark, [("a", be8(1)), ("b", be8(-7)), ("b", be8(-9), 9999, 1, 0), (None, be8(100)), ("c", b"\x01")], binary=True)
     final = {r["key"]: r["value"] for r in readings.keyed_max(log, seeds(spark)).collect()}
     assert final == {"a": 21, "b": -7}
