@@ -8,6 +8,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Commit a small changelog per micro-batch instead of a full state snapshot.
+ROCKSDB_CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 
 
 def build_session(
@@ -31,6 +33,7 @@ def build_session(
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER,
+        ROCKSDB_CHANGELOG: "true",
         "spark.ui.enabled": "false",
     }
     if shuffle_partitions:
@@ -66,8 +69,9 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
-    """Streaming state in RocksDB; must be chosen before a query's first checkpoint."""
+    """Streaming state in RocksDB with changelog commits; chosen before a query's first checkpoint."""
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    spark.conf.set(ROCKSDB_CHANGELOG, "true")
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
