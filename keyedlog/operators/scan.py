@@ -6,8 +6,8 @@ the log makes that task a third of the job. Here each key's rows are cut into
 blocks of consecutive offsets, so a key spreads over as many tasks as it has
 blocks:
 
-1. rows are hashed on (key, log partition, offset block) and sorted by order;
-   landed copies are adjacent there and are dropped in the same pass;
+1. rows are hashed on (key, log partition, offset block); landed copies land
+   in the same block and are dropped there by hashing whole rows;
 2. each block runs its own window (the within-block running value);
 3. per-block totals (one small row per block) are prefix-summed per key;
 4. each row adds the total of all earlier blocks of its key.
@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Offsets per block: bounds the rows of one key that a single task scans in order.
+# A window buffers each block, so scans with many rows per offset (tokens) pass less.
 DEFAULT_BLOCK_OFFSETS = 1 << 20
 # Session setting that overrides the block size for every scan.
 BLOCK_OFFSETS_CONF = "keyedlog.scan.blockOffsets"
@@ -81,8 +82,8 @@ def running_aggregates(
 
     ``split_on`` is the integer order column cut into blocks (the offset); the
     order columns before it (the log partition) are part of the block. Keys must
-    not be null. With ``distinct_on``, rows equal in those columns (landed
-    copies, which must also be equal in keys and order) count once.
+    not be null. With ``distinct_on``, rows equal in those columns count once;
+    such rows must be equal in every column, as landed copies are.
     ``block_offsets`` defaults to the session setting ``keyedlog.scan.blockOffsets``,
     else 2**20; it changes how work is spread, never the result.
     """
@@ -91,26 +92,24 @@ def running_aggregates(
     major = order[: order.index(split_on)]
     local = [*keys, *major, _BLOCK]
     blocked = rows.withColumn(_BLOCK, F.expr(f"`{split_on}` div {int(block_offsets)}"))
-    # Stated once on the shared input so both branches below stay identical and
-    # Spark reuses one shuffle of the rows for them.
-    blocked = blocked.where(F.expr(" AND ".join(f"`{c}` IS NOT NULL" for c in local)))
+    # The one shuffle of the rows, stated once on the shared input (with the
+    # not-null condition the join would otherwise add to one side only), so the
+    # window branch and the block-total branch both reuse it.
+    blocked = blocked.where(F.expr(" AND ".join(f"`{c}` IS NOT NULL" for c in local))).repartition(*local)
     in_block = Window.partitionBy(*local).orderBy(*order)
-    if distinct_on:
-        ident = F.struct(*distinct_on)
-        blocked = (
-            blocked.withColumn("_previous", F.lag(ident).over(in_block))
-            .where(~F.col("_previous").eqNullSafe(ident))
-            .drop("_previous")
-        )
+    # Landed copies are identical rows and share a block, so distinct rows on the
+    # hashed blocks drop them without another shuffle or a sort. Both branches
+    # below read these rows: one window buffers each block once.
+    rows_once = blocked.distinct() if distinct_on else blocked
     upto = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = in_block.rowsBetween(Window.unboundedPreceding, -1)
-    within = blocked.withColumns(
+    within = rows_once.withColumns(
         {
             f"_w_{m.name}": _agg(m.how, _value(m)).over(upto if m.inclusive else before)
             for m in measures
         }
     )
-    totals = blocked.groupBy(*local).agg(*[_agg(m.how, _value(m)).alias(f"_t_{m.name}") for m in measures])
+    totals = rows_once.groupBy(*local).agg(*[_agg(m.how, _value(m)).alias(f"_t_{m.name}") for m in measures])
     earlier = Window.partitionBy(*keys) if keys else Window.partitionBy()
     earlier = earlier.orderBy(*major, _BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     prefix = totals.select(

@@ -20,6 +20,10 @@ from keyedlog.sources.logs import read_named_log
 
 TEXT_LOG = "text_lines"
 
+# Offsets per block in per-token scans: a record brings one row per token, so blocks
+# hold fewer records than in per-record scans to keep each buffered block small.
+TOKEN_BLOCK_OFFSETS = 1 << 15
+
 # Size of the distinct-word HyperLogLog sketch: 2**16 registers, a relative
 # standard error near 0.4%, so 2% is about five standard errors.
 DISTINCT_SKETCH_LG_K = 16
@@ -89,6 +93,7 @@ def word_count_per_record(log: DataFrame) -> DataFrame:
         order=["partition", "offset", "pos"],
         split_on="offset",
         measures=[Running("count", "count")],
+        block_offsets=TOKEN_BLOCK_OFFSETS,
         distinct_on=["partition", "offset", "pos"],
     )
     return counted.select("word", "partition", "offset", "pos", F.col("count").cast("long"))

@@ -73,11 +73,14 @@ def test_word_lookup_filters_before_counting(spark, static_plans):
 def test_blocked_scan_shuffles_rows_once(spark, static_plans):
     """Rows are hashed on (key, partition, block) once; the block totals reuse that shuffle.
 
-    The other exchanges move block rows only: one to prefix-sum per key, one to
-    line the prefixes up with the rows for the join.
+    The other two exchanges move block rows only: one to prefix-sum per key, one
+    to line the prefixes up with the rows for the join.
     """
     plan = plan_of(ledger.bank_balance_per_record_job(spark, data_dir("sf0.01")))
-    rows = re.findall(r"\((\d+)\) Exchange\n(?:Input[^\n]*\n)?Arguments: hashpartitioning\(key#\d+, partition#\d+, _block#\d+L, \d+\), ENSURE_REQUIREMENTS", plan)
-    assert len(rows) == 1
-    assert f"ReusedExchange [Reuses operator id: {rows[0]}]" in plan
+    blocked = re.findall(
+        r"\((\d+)\) Exchange\n(?:Input[^\n]*\n)?Arguments: hashpartitioning\(key#\d+, partition#\d+, _block#\d+L, \d+\)", plan
+    )
+    reused = re.findall(r"ReusedExchange \[Reuses operator id: (\d+)\]", plan)
+    assert len(reused) == 1 and reused[0] in blocked
     assert len(re.findall(r"\(\d+\) Exchange\n", plan)) == 3
+    assert len(re.findall(r"\(\d+\) Window\n", plan)) == 2  # one over the rows, one over block totals
