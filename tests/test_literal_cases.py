@@ -178,3 +178,22 @@ def test_keyed_max_final_and_store(spark):
     assert store == [(0, "a", 21), (0, "b", -7), (1, "a", 21), (1, "b", -9)]
     reasons = sorted((r["offset"], r["reason"]) for r in readings.reading_rejects(log).collect())
     assert reasons == [(3, "null_key"), (4, "bad_length")]
+
+
+def test_time_text_ignores_session_time_zone(spark):
+    log = make_log(spark, TRANSACTIONS)
+    utc = sorted((r["key"], r["value"]) for r in ledger.balances(log).collect())
+    def instants():
+        parsed = ledger.parse_transactions(log).select("offset", F.unix_millis("time").alias("ms"))
+        return sorted((r["offset"], r["ms"]) for r in parsed.collect())
+
+    utc_times = instants()
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        other = sorted((r["key"], r["value"]) for r in ledger.balances(log).collect())
+        other_times = instants()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert other == utc
+    assert other_times == utc_times
