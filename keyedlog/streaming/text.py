@@ -29,9 +29,17 @@ TEXT_LOG = "text_lines"
 PIPE_COLUMNS = ["key", "value", "partition", "offset", "timestamp"]
 
 
-def distinct_records(stream: DataFrame) -> DataFrame:
-    """Each record identity once over the whole stream, however late a copy arrives."""
-    return stream.dropDuplicates(IDENTITY)
+def distinct_records(stream: DataFrame, copies_within: str | None = None) -> DataFrame:
+    """Each record identity once over the whole stream.
+
+    By default every identity is kept in state, so a copy is dropped however late
+    it arrives. Where copies are known to arrive within a bound of their record
+    time (``copies_within``, e.g. "2 hours"), identities are forgotten after it,
+    which bounds the state by the records of that period.
+    """
+    if copies_within is None:
+        return stream.dropDuplicates(IDENTITY)
+    return stream.withWatermark("timestamp", copies_within).dropDuplicatesWithinWatermark(IDENTITY)
 
 
 def start_pipe(stream: DataFrame, run: RunDirs, trigger: dict | None = None) -> StreamingQuery:

@@ -261,3 +261,14 @@ def test_streams_on_dirty_tables(spark):
     await_done(readings_stream.start_snapshots(stream_of(spark, landed_odd["number_readings"], BINARY_LOG), seeds, log_partitions(log), run))
     got = spark.read.parquet(run.output("snapshots")).select("partition", "tick_offset", "tick_time", "key", "value")
     assert spark_rows(got) == spark_rows(readings.snapshots(log, seeds))
+
+
+def test_bounded_copy_removal(spark, landed):
+    """With a lateness bound that covers every copy, the bounded form drops them all too."""
+    run = new_run()
+    stream = text_stream.distinct_records(stream_of(spark, landed["text_lines"]), copies_within="3650 days")
+    out = stream.select(*text_stream.PIPE_COLUMNS)
+    writer = out.writeStream.format("parquet").option("path", run.output()).outputMode("append")
+    await_done(writer.option("checkpointLocation", run.checkpoint()).trigger(availableNow=True).start())
+    got = spark.read.parquet(run.output())
+    assert spark_rows(got) == spark_rows(text.pipe(batch_log(spark, "text_lines")))
