@@ -42,16 +42,20 @@ def transaction_rejects(log: DataFrame) -> DataFrame:
     return classified(log).where(F.col("reason").isNotNull()).select("key", "value", "partition", "offset", "reason")
 
 
+def typed_amounts(log: DataFrame) -> DataFrame:
+    """(key, topic, partition, offset, amount, ms) of each usable transaction, copies included."""
+    typed = classify_transactions(log.select("key", "value", "topic", "partition", "offset"))
+    return typed.where(F.col("reason").isNull()).select(
+        "key", "topic", "partition", "offset", "amount", epoch_millis(F.col("time")).alias("ms")
+    )
+
+
 def usable_amounts(log: DataFrame) -> DataFrame:
     """(key, topic, partition, offset, amount, ms) of each usable transaction, copies once.
 
     The JSON is decoded before copies are dropped, so only narrow typed rows are shuffled.
     """
-    typed = classify_transactions(log.select("key", "value", "topic", "partition", "offset"))
-    usable = typed.where(F.col("reason").isNull()).select(
-        "key", "topic", "partition", "offset", "amount", epoch_millis(F.col("time")).alias("ms")
-    )
-    return drop_copies(usable)
+    return drop_copies(typed_amounts(log))
 
 
 def balance_text(df: DataFrame, count: str = "count", balance: str = "balance", last_ms: str = "last_ms") -> DataFrame:
@@ -168,8 +172,9 @@ def balances_after_restart(changelog: DataFrame, log: DataFrame, commits: DataFr
     positions = resume_positions(commits.where(F.col("group_id") == group)).select(
         "topic", "partition", F.col("committed_offset").alias("position")
     )
-    new = usable_amounts(log).join(sized_broadcast(positions), on=["topic", "partition"], how="left")
-    new = new.where(F.col("offset") >= F.coalesce(F.col("position"), F.lit(0)))
+    # Only records past the positions are shuffled to drop their copies.
+    new = typed_amounts(log).join(sized_broadcast(positions), on=["topic", "partition"], how="left")
+    new = drop_copies(new.where(F.col("offset") >= F.coalesce(F.col("position"), F.lit(0))).drop("position"))
     added = new.groupBy("key").agg(
         F.count(F.lit(1)).alias("n_new"), F.sum("amount").alias("sum_new"), F.max("ms").alias("ms_new")
     )
