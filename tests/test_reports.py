@@ -124,3 +124,13 @@ def test_restart_from_changelog_writes_balances_and_positions(spark):
     log = read_named_log(spark, data_dir("sf0.001"), "bank_transactions")
     ends = {r["partition"]: r["e"] for r in log.groupBy("partition").agg((F.max("offset") + 1).alias("e")).collect()}
     assert {r["partition"]: r["committed_offset"] for r in positions.collect()} == ends
+
+
+def test_compacting_the_balance_changelog_gives_final_balances(spark):
+    from keyedlog.operators.changelog import latest_per_key
+
+    for dataset in ["sf0.01", "odd"]:
+        log = read_named_log(spark, data_dir(dataset), "bank_transactions")
+        changelog = ledger.running_balances(log).select("key", "value", "partition", "offset")
+        compacted = latest_per_key(changelog).select("key", "value")
+        assert spark_rows(compacted) == spark_rows(ledger.balances(log).select("key", "value"))

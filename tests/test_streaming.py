@@ -272,3 +272,26 @@ def test_bounded_copy_removal(spark, landed):
     await_done(writer.option("checkpointLocation", run.checkpoint()).trigger(availableNow=True).start())
     got = spark.read.parquet(run.output())
     assert spark_rows(got) == spark_rows(text.pipe(batch_log(spark, "text_lines")))
+
+
+def test_wall_clock_snapshot_without_input(spark):
+    """Seeded stores are emitted on the processing-time timer even when no reading arrives."""
+    import time
+
+    folder = tempfile.mkdtemp(prefix="empty-src-")
+    # A zero-row landing starts the first micro-batch, which arms the timers.
+    spark.createDataFrame([], BINARY_LOG).write.mode("append").parquet(folder)
+    seeds = spark.createDataFrame([("a", 21)], "key string, value bigint")
+    run = new_run()
+    query = readings_stream.start_wall_clock_snapshots(stream_of(spark, folder, BINARY_LOG), seeds, [0], run, interval_ms=1000)
+    try:
+        deadline = time.time() + 120
+        rows = []
+        while time.time() < deadline and not rows:
+            time.sleep(1)
+            if os.path.exists(f"{run.output('wall_clock')}/_spark_metadata"):
+                out = spark.read.schema(readings_stream.WALL_CLOCK_OUTPUT).parquet(run.output("wall_clock"))
+                rows = out.select("partition", "key", "value").distinct().collect()
+    finally:
+        query.stop()
+    assert [tuple(r) for r in rows] == [(0, "a", 21)]
