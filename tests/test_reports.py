@@ -134,3 +134,38 @@ def test_compacting_the_balance_changelog_gives_final_balances(spark):
         changelog = ledger.running_balances(log).select("key", "value", "partition", "offset")
         compacted = latest_per_key(changelog).select("key", "value")
         assert spark_rows(compacted) == spark_rows(ledger.balances(log).select("key", "value"))
+
+
+def test_hot_keys_ties_null_keys_and_copies(spark):
+    from keyedlog.plans.consumers import hot_keys
+
+    # Made-up records: key 'a' three times (one landed twice), 'b' and null twice each, 'c' once.
+    rows = [("a", 0), ("a", 1), ("a", 2), ("a", 2), ("b", 3), ("b", 4), (None, 5), (None, 6), ("c", 7)]
+    log = spark.createDataFrame([("t", 0, o, k) for k, o in rows], "topic string, partition int, offset bigint, key string")
+    got = sorted(
+        ((r["key"] or ""), r["records"], round(r["share"], 4), r["rank"]) for r in hot_keys(log, k=2).collect()
+    )
+    assert got == [("", 2, 0.25, 2), ("a", 3, 0.375, 1), ("b", 2, 0.25, 2)]
+
+
+def test_sized_broadcast_falls_back_above_limit(spark):
+    import contextlib
+    import io
+
+    from keyedlog.operators.records import sized_broadcast
+
+    small = spark.range(10).withColumnRenamed("id", "k")
+    big = spark.range(100).withColumnRenamed("id", "k")
+    probe = spark.range(1000).withColumnRenamed("id", "k")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plans = []
+        for side in (sized_broadcast(small, max_rows=50), sized_broadcast(big, max_rows=50)):
+            out = io.StringIO()
+            with contextlib.redirect_stdout(out):
+                probe.join(side, "k").explain()
+            plans.append(out.getvalue())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plans[0]
+    assert "BroadcastHashJoin" not in plans[1]
