@@ -13,8 +13,8 @@ connected components of these pairs.
    probability equal to their similarity.
 3. Signatures are cut into bands; nodes that share a band's value meet in a bucket and are
    compared exactly with the bucket's first node, never all with all.
-4. Nodes that are still in another group than their bucket's first node are compared with the
-   bucket's other groups, so that a link between two later nodes is found as well.
+4. Links between two later nodes of a bucket are found through the items in which they
+   differ from the first node (see ``_open_pairs``).
 """
 
 from __future__ import annotations
@@ -174,6 +174,52 @@ def _compared(pairs: DataFrame, items: DataFrame) -> DataFrame:
     return pairs.join(first, "a").join(second, "b").select("a", "b", (both / whole).alias("similarity"))
 
 
+def _open_pairs(pairs: DataFrame, groups: DataFrame, items: DataFrame) -> DataFrame:
+    """Pairs of nodes that met in a bucket, aren't in one group yet and can still be alike.
+
+    Both have been compared with the bucket's first node. The items of each are put in an order
+    that both share, those the first node lacks before the others. Alike multisets must
+    then have a common item early on, with enough items after it; copies that differ
+    from the first node in places of their own don't, however many they are.
+    """
+    known = groups.select(F.col("node").alias("a"), F.col("component").alias("a_group"))
+    met = pairs.join(known, "a", "left").withColumn("a_group", F.coalesce("a_group", "a"))
+    known = groups.select(F.col("node").alias("b"), F.col("component").alias("b_group"))
+    met = met.join(known, "b", "left").withColumn("b_group", F.coalesce("b_group", "b"))
+    met = cut_lineage(met.withColumn("stray", F.col("a_group") != F.col("b_group")))
+    heads = met.groupBy("a").agg(F.max("stray").alias("open"), F.count("*").alias("n")).where("open and n > 1").select("a")
+    met = met.join(heads, "a")
+    met = met.join(items.select(F.col("node").alias("a"), F.col("items").alias("a_items")), "a")
+    met = met.join(items.select(F.col("node").alias("b"), F.col("items").alias("b_items")), "b")
+    size = F.size("ordered")
+    early = (
+        met.select(
+            "a", "b", "b_group", "stray",
+            F.concat(
+                F.array_sort(F.array_except("b_items", "a_items")), F.array_sort(F.array_intersect("b_items", "a_items"))
+            ).alias("ordered"),
+        )
+        .select(
+            "a", "b", "b_group", "stray", size.alias("size"),
+            F.posexplode(F.slice("ordered", F.lit(1), size - F.ceil(size * SIMILARITY).cast("int") + 1)).alias("place", "item"),
+        )
+        .withColumn("left", F.col("size") - F.col("place"))
+    )
+    x, y = early.where("stray").alias("x"), early.alias("y")
+    needed = (F.col("x.size") + F.col("y.size")) * (SIMILARITY / (1 + SIMILARITY)) - 1e-6
+    return (
+        x.join(
+            y,
+            (F.col("x.a") == F.col("y.a"))
+            & (F.col("x.item") == F.col("y.item"))
+            & (F.col("x.b_group") != F.col("y.b_group"))
+            & (F.least("x.left", "y.left") >= needed),
+        )
+        .select(F.least("x.b", "y.b").alias("a"), F.greatest("x.b", "y.b").alias("b"))
+        .distinct()
+    )
+
+
 def near_copy_classes(docs: DataFrame) -> DataFrame:
     """One row (doc_id, text_key, class_id, class_key) per row of ``docs(doc_id, text, ...)``.
 
@@ -198,9 +244,9 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
         .where("n > 1")
         .select("bucket", "head")
     )
-    members = cut_lineage(members.join(heads, "bucket").select("bucket", "node", "first_id", "head"))
+    members = cut_lineage(members.join(heads, "bucket").select("node", "first_id", F.col("head.node").alias("head")).distinct())
 
-    pairs = members.where("node <> head.node").select(F.col("head.node").alias("a"), F.col("node").alias("b")).distinct()
+    pairs = members.where("node <> head").select(F.col("head").alias("a"), F.col("node").alias("b"))
     # Only texts that have a candidate are read again, found by their ids first.
     wanted = members.select(F.col("first_id").alias("id")).distinct()
     texts = docs.join(wanted, docs["doc_id"].eqNullSafe(wanted["id"]), "left_semi").select(F.coalesce("text", F.lit("")).alias("text"))
@@ -210,17 +256,7 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
 
     links = cut_lineage(_compared(pairs, items).where(F.col("similarity") >= SIMILARITY).select("a", "b"))
     groups = components(links)
-    own = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    heads = own.where("node = head.node").select("bucket", F.col("component").alias("head_component"))
-    own = own.join(heads, "bucket")
-    strays = own.where("component <> head_component")
-    rest = (
-        strays.select("bucket", F.col("node").alias("x"), F.col("component").alias("x_component"))
-        .join(own.where("node <> head.node").select("bucket", F.col("node").alias("y"), F.col("component").alias("y_component")), "bucket")
-        .where("x_component <> y_component")
-        .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
-        .distinct()
-    )
+    rest = _open_pairs(pairs, groups, items)
     more = cut_lineage(_compared(rest, items).where(F.col("similarity") >= SIMILARITY).select("a", "b"))
     if not more.isEmpty():
         groups = components(links.unionByName(more))
