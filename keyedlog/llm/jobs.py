@@ -2,16 +2,58 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
 
-from keyedlog.llm import near_copies
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from keyedlog.llm import decontamination, mixing, near_copies, token_files, toxicity
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def _fold(parts: int) -> Column:
+    """A document's fold, by its id; rows without one are in fold 1."""
+    return F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(parts)), F.lit(1))
+
+
+def token_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokenise all documents into ORC files; each document's first position, length and checksum."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER)
+    return token_files.tokenized(_table(spark, tables_dir, "documents"), path)
+
+
+def scored_toxicity(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """``docs`` with their toxicity, by a network trained on labels outside fold 0 of 5."""
+    labels = _table(spark, tables_dir, "labels").where(_fold(5) != 0)
+    net = toxicity.train_on_sample(_table(spark, tables_dir, "documents"), labels)
+    return toxicity.score_toxicity(docs, net)
+
+
+def toxicity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document; ``held_out`` marks those whose labels weren't learned."""
+    scored = scored_toxicity(spark, _table(spark, tables_dir, "documents").select("doc_id", "text"), tables_dir)
+    score = F.col("toxicity")
+    return scored.select(
+        "doc_id", (_fold(5) == 0).alias("held_out"), score.alias("score"), (score >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def source_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words that a mix of all sources to their target shares takes from every document."""
+    mix = mixing.mixed(_table(spark, tables_dir, "documents"))
+    return mix.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
 def near_copies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-copy group of every document: doc_id, class_id, class_key."""
     classes = near_copies.near_copy_classes(_table(spark, tables_dir, "documents"))
     return classes.select("doc_id", "class_id", "class_key")
+
+
+def benchmark_leaks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark items found in documents: doc_id, item_id, similarity, first_word."""
+    leaks = decontamination.find_leaks(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+    return leaks.drop("text_key")
