@@ -67,6 +67,16 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
+def _summed(rows: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
+    """A table of ``size`` rows, each the sum of the ``rows`` whose number in ``at`` is its own."""
+    order = np.argsort(at, kind="stable")
+    first = np.flatnonzero(np.r_[True, np.diff(at[order]) > 0][: len(at)])
+    out = np.zeros((size, rows.shape[1]), np.float32)
+    if len(at):
+        out[at[order[first]]] = np.add.reduceat(rows[order], first)
+    return out
+
+
 @dataclass
 class Network:
     """Weights of the network; ``forward`` and ``backward`` work on batches of windows."""
@@ -145,7 +155,7 @@ class Network:
         d_vectors = np.zeros_like(vectors)
         for side, part in (("back", slice(STATES, None)), ("ahead", slice(0, STATES))):
             inner = w[f"{side}_own"]
-            d_given = np.zeros((len(vectors), 3 * STATES), np.float32)
+            d_steps = np.zeros((*ids.shape, 3 * STATES), np.float32)
             d_inner = np.zeros_like(inner)
             dh = np.zeros((ids.shape[1], STATES), np.float32)
             for _, t, before, stay, reset, new, own_new in reversed([k for k in kept if k[0] == side]):
@@ -157,13 +167,14 @@ class Network:
                 d_inner += before.T @ into
                 dh = dh * stay + into @ inner.T
                 into[:, 2 * STATES :] = d_new
-                np.add.at(d_given, local[t], into)
+                d_steps[t] = into
+            d_given = _summed(d_steps.reshape(-1, 3 * STATES), local.reshape(-1), len(vectors))
             g[f"{side}_own"], g[f"{side}_in"], g[f"{side}_bias"] = d_inner, vectors.T @ d_given, d_given.sum(axis=0)
             d_vectors += d_given @ w[f"{side}_in"].T
         d_vectors[:, :WIDTH] *= shown
-        g["word"], g["chars"] = np.zeros_like(w["word"]), np.zeros_like(w["chars"])
-        np.add.at(g["word"], own[real], d_vectors[: len(real), :WIDTH])
-        np.add.at(g["chars"], slots[at], np.repeat(d_vectors[: len(real), WIDTH:] / np.sqrt(n)[:, None], n, axis=0))
+        g["word"] = _summed(d_vectors[: len(real), :WIDTH], own[real], FEATURES)
+        spread = np.repeat(d_vectors[: len(real), WIDTH:] / np.sqrt(n)[:, None], n, axis=0)
+        g["chars"] = _summed(spread, slots[at], FEATURES)
         self.steps += 1
         for name, grad in g.items():
             mean, square = self.moments.setdefault(name, (np.zeros_like(w[name]), np.zeros_like(w[name])))
