@@ -12,6 +12,7 @@ documents and not to windows, each pass trains on the window that currently scor
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from keyedlog.llm.words import Words, in_chunks, mix, split_words
 
 # Labelled documents to learn from, at most so many of each label.
-SAMPLE_PER_LABEL = 4000
+SAMPLE_PER_LABEL = 3000
 WINDOW = 32
 STRIDE = 24
 FEATURES = 1 << 16
@@ -217,6 +218,28 @@ def _highest(net: Network, features: tuple, number: np.ndarray, bounds: np.ndarr
     return logits[best], start[best]
 
 
+def _prepared_in_chunks(texts: pa.Array) -> tuple[tuple, np.ndarray, np.ndarray]:
+    """As ``_prepared``, holding the byte tables of a part of the texts at a time."""
+    batch = pa.RecordBatch.from_arrays([texts], ["text"])
+    hashes, parts, bounds = [], [], [np.zeros(1, np.int64)]
+    for part in in_chunks(batch):
+        words = split_words(part.column(0))
+        distinct, first = np.unique(words.hashes, return_index=True)
+        own, slots, count = _word_features(words, first)
+        hashes.append(words.hashes)
+        parts.append((distinct, own.astype(np.int32), slots.astype(np.int32), count))
+        bounds.append(bounds[-1][-1] + words.bounds[1:])
+    hashes = np.concatenate([np.zeros(0, np.uint64), *hashes])
+    distinct, own, slots, count = (
+        np.concatenate(x) if parts else np.zeros(0, np.int64) for x in (zip(*parts, strict=True) if parts else [()] * 4)
+    )
+    distinct, first = np.unique(distinct, return_index=True)
+    n = count[first]
+    at = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat((np.cumsum(count) - count)[first], n)
+    number = np.r_[np.searchsorted(distinct, hashes), np.full(WINDOW, len(distinct))]
+    return (own[first], slots[at], n), number, np.concatenate(bounds)
+
+
 def train(texts: pa.Array, toxic: np.ndarray, seed: int = 7) -> Network:
     """A network fitted to labelled texts; with one label only it scores every text alike."""
     net, rnd = Network.start(seed), np.random.default_rng(seed)
@@ -224,7 +247,7 @@ def train(texts: pa.Array, toxic: np.ndarray, seed: int = 7) -> Network:
     if not 0 < toxic.sum() < len(toxic):
         net.scale = (0.0, float(np.log((toxic.sum() + 0.5) / (len(toxic) - toxic.sum() + 0.5))))
         return net
-    features, number, bounds = _prepared(texts)
+    features, number, bounds = _prepared_in_chunks(texts)
     # A fifth of the rows is left for calibration.
     aside = np.arange(len(toxic)) % 5 == 4 if len(toxic) >= 50 else np.zeros(len(toxic), bool)
     used = np.flatnonzero(~aside)
@@ -286,7 +309,7 @@ def _scorer(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBa
 
 
 def train_on_sample(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> Network:
-    """Train on at most ``per_label`` documents of each label of ``labels(doc_id, toxic)``.
+    """Train on at most ``per_label`` documents of each label of ``labels(doc_id, toxic)``, in one task.
 
     Rows without an id or a label of 0 or 1 don't count. The sample is the same in each run.
     """
@@ -296,8 +319,18 @@ def train_on_sample(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_
     picked = F.broadcast(picked[0].unionByName(picked[1]))
     texts = docs.select("doc_id", "text").join(picked, F.col("doc_id") == F.col("id"))
     # Ids that stand on several rows could bring more than was picked.
-    texts = texts.orderBy("turn", "id", F.xxhash64("text")).limit(2 * per_label).select("text", "toxic").toArrow()
-    return train(texts["text"].combine_chunks(), texts["toxic"].to_numpy())
+    texts = texts.orderBy("turn", "id", F.xxhash64("text")).limit(2 * per_label).select("text", "toxic")
+    trained = texts.coalesce(1).mapInArrow(_trainer, "network binary").first()
+    return pickle.loads(trained.network) if trained else train(pa.array([], pa.string()), np.zeros(0))
+
+
+def _trainer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row with the network trained on all rows (text, toxic), which one task can hold."""
+    rows = [batch for batch in batches if batch.num_rows]
+    if rows:
+        table = pa.Table.from_batches(rows).combine_chunks()
+        net = train(table["text"].combine_chunks(), table["toxic"].to_numpy())
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(net)], pa.binary())], ["network"])
 
 
 def score_toxicity(docs: DataFrame, net: Network) -> DataFrame:
