@@ -178,9 +178,9 @@ def _open_pairs(pairs: DataFrame, groups: DataFrame, items: DataFrame) -> DataFr
     """Pairs of nodes that met in a bucket, aren't in one group yet and can still be alike.
 
     Both have been compared with the bucket's first node. The items of each are put in an order
-    that both share, those the first node lacks before the others. Alike multisets must
-    then have a common item early on, with enough items after it; copies that differ
-    from the first node in places of their own don't, however many they are.
+    that all share, rare ones first. Alike multisets must then have a common item early on,
+    with enough items after it; copies that differ in places of their own don't, however
+    many they are.
     """
     known = groups.select(F.col("node").alias("a"), F.col("component").alias("a_group"))
     met = pairs.join(known, "a", "left").withColumn("a_group", F.coalesce("a_group", "a"))
@@ -188,36 +188,30 @@ def _open_pairs(pairs: DataFrame, groups: DataFrame, items: DataFrame) -> DataFr
     met = met.join(known, "b", "left").withColumn("b_group", F.coalesce("b_group", "b"))
     met = cut_lineage(met.withColumn("stray", F.col("a_group") != F.col("b_group")))
     heads = met.groupBy("a").agg(F.max("stray").alias("open"), F.count("*").alias("n")).where("open and n > 1").select("a")
-    met = met.join(heads, "a")
-    met = met.join(items.select(F.col("node").alias("a"), F.col("items").alias("a_items")), "a")
-    met = met.join(items.select(F.col("node").alias("b"), F.col("items").alias("b_items")), "b")
+    nodes = met.join(heads, "a").groupBy("b", "b_group").agg(F.max("stray").alias("stray"))
+    listed = nodes.join(items.select(F.col("node").alias("b"), "items"), "b").select("b", "b_group", "stray", F.explode("items").alias("item"))
+    listed = cut_lineage(listed)
+    common = listed.groupBy("item").agg(F.count("*").alias("nodes"))
     size = F.size("ordered")
     early = (
-        met.select(
-            "a", "b", "b_group", "stray",
-            F.concat(
-                F.array_sort(F.array_except("b_items", "a_items")), F.array_sort(F.array_intersect("b_items", "a_items"))
-            ).alias("ordered"),
-        )
+        listed.join(common, "item")
+        .groupBy("b", "b_group", "stray")
+        .agg(F.array_sort(F.collect_list(F.struct("nodes", "item"))).alias("ordered"))
         .select(
-            "a", "b", "b_group", "stray", size.alias("size"),
-            F.posexplode(F.slice("ordered", F.lit(1), size - F.ceil(size * SIMILARITY).cast("int") + 1)).alias("place", "item"),
+            "b", "b_group", "stray", size.alias("size"),
+            F.posexplode(F.slice("ordered", F.lit(1), size - F.ceil(size * SIMILARITY).cast("int") + 1)).alias("place", "entry"),
         )
-        .withColumn("left", F.col("size") - F.col("place"))
+        .select("b", "b_group", "stray", "size", F.col("entry.item").alias("item"), (F.col("size") - F.col("place")).alias("left"))
     )
+    early = cut_lineage(early)
     x, y = early.where("stray").alias("x"), early.alias("y")
     needed = (F.col("x.size") + F.col("y.size")) * (SIMILARITY / (1 + SIMILARITY)) - 1e-6
-    return (
-        x.join(
-            y,
-            (F.col("x.a") == F.col("y.a"))
-            & (F.col("x.item") == F.col("y.item"))
-            & (F.col("x.b_group") != F.col("y.b_group"))
-            & (F.least("x.left", "y.left") >= needed),
-        )
-        .select(F.least("x.b", "y.b").alias("a"), F.greatest("x.b", "y.b").alias("b"))
-        .distinct()
+    alike = (
+        (F.col("x.item") == F.col("y.item"))
+        & (F.col("x.b_group") != F.col("y.b_group"))
+        & (F.least("x.left", "y.left") >= needed)
     )
+    return x.join(y, alike).select(F.least("x.b", "y.b").alias("a"), F.greatest("x.b", "y.b").alias("b")).distinct()
 
 
 def near_copy_classes(docs: DataFrame) -> DataFrame:
