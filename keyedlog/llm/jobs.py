@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyedlog.llm import decontamination, mixing, near_copies, token_files, toxicity
+from keyedlog.llm import context_mixing, decontamination, mixing, near_copies, token_files, toxicity
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -57,3 +57,10 @@ def benchmark_leaks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark items found in documents: doc_id, item_id, similarity, first_word."""
     leaks = decontamination.find_leaks(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
     return leaks.drop("text_key")
+
+
+def text_probability_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability of every document by models of the documents outside fold 0 of 10."""
+    docs = _table(spark, tables_dir, "documents")
+    scored = context_mixing.score_texts(docs, docs.where(_fold(10) != 0))
+    return scored.select("doc_id", (_fold(10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

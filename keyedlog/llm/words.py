@@ -54,6 +54,7 @@ class _Powers:
 
 
 _POWERS = _Powers()
+powers = _POWERS.to
 
 
 @dataclass
