@@ -7,7 +7,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyedlog.llm import context_mixing, decontamination, mixing, near_copies, token_files, toxicity
+from keyedlog.llm import (
+    context_mixing,
+    decontamination,
+    licence_scan,
+    mixing,
+    near_copies,
+    page_text,
+    token_files,
+    top_matches,
+    toxicity,
+)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -64,3 +74,22 @@ def text_probability_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents")
     scored = context_mixing.score_texts(docs, docs.where(_fold(10) != 0))
     return scored.select("doc_id", (_fold(10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def licence_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence phrases and notices of every document."""
+    found = licence_scan.scan_licences(_table(spark, tables_dir, "documents"))
+    return found.select(
+        "doc_id", "n_words", F.col("n_phrases").alias("n_base"), "first_word", "last_word",
+        F.col("phrase_labels").alias("base_labels"), "labels", "score",
+    )
+
+
+def top_matches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth vector."""
+    return top_matches.top_matches(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def page_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return page_text.extract_text(_table(spark, tables_dir, "pages"))
