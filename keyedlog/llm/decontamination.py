@@ -118,7 +118,8 @@ def leaks_in(hashes: np.ndarray, hits: np.ndarray, benchmark: Benchmark) -> dict
     """item -> (similarity, first shingle) of the best window of one document for each leaked item."""
     found: dict[int, tuple[float, int]] = {}
     for size in benchmark.by_length:
-        if 5 * len(hashes) < 4 * size:
+        # An alike window has most of its shingles in the benchmark.
+        if len(hits) < SIMILARITY * size:
             continue
         for start, stop in _runs(hits, size, len(hashes)):
             stop = max(stop, start + 1)

@@ -8,11 +8,13 @@ Files are in ascending doc_id order: the first file holds the smallest ids.
 
 from __future__ import annotations
 
+import functools
 import os
 import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,19 +28,23 @@ END_ID = 0
 STRIPE_BYTES = 64 << 20
 ROWS_PER_INDEX = 1000
 # Encoded pieces that a task remembers before it starts afresh.
-KNOWN_PIECES = 400_000
+KNOWN_PIECES = 1_500_000
 
 # A space before one of these bytes may belong to a run of white space.
 _UNSAFE = np.zeros(256, dtype=bool)
 _UNSAFE[[*range(0, 33), 0xC2, 0xE1, 0xE2, 0xE3]] = True
 _ALL = np.ones(256, dtype=bool)
+_LETTER = np.zeros(256, dtype=bool)
+_LETTER[[*range(65, 91), *range(97, 123)]] = True
+_STOP = np.zeros(256, dtype=bool)
+_STOP[list(b".,;:!?\n")] = True
 
 
 class PieceEncoder:
     """Encodes texts by their distinct pieces.
 
-    Byte-level BPE of this kind cuts a text before any space that precedes a word, and encodes what
-    lies between two cuts on its own. Each different piece is therefore encoded once and its
+    Byte-level BPE of this kind cuts a text before any space that precedes a word and between a letter and a
+    punctuation mark, and encodes what lies between two cuts on its own. Each different piece is therefore encoded once and its
     ids are reused wherever it occurs.
     """
 
@@ -59,11 +65,17 @@ class PieceEncoder:
         if not len(data):
             return np.zeros(0, np.uint32), np.zeros(len(texts) + 1, np.int64)
         cut = np.flatnonzero((data[:-1] == 32) & ~_UNSAFE[data[1:]])
-        starts = np.union1d(cut, offsets[:-1][np.diff(offsets) > 0])
+        stop = np.flatnonzero(_LETTER[data[:-1]] & _STOP[data[1:]]) + 1
+        first = np.zeros(len(data), bool)
+        for at in (cut, stop, offsets[:-1][np.diff(offsets) > 0]):
+            first[at] = True
+        starts = np.flatnonzero(first)
         ends = np.r_[starts[1:], len(data)]
         whole = split_words(texts, _ALL, lower=False)
         hashes = whole.of_bytes(starts, ends)
-        distinct, first, number = np.unique(hashes, return_index=True, return_inverse=True)
+        number, distinct = pd.factorize(hashes)
+        first = np.full(len(distinct), len(hashes))
+        first[number[::-1]] = np.arange(len(hashes))[::-1]
         at = self._known(distinct, starts[first], ends[first], data)
         begin, n = self.ends[at], self.ends[at + 1] - self.ends[at]
         n, begin = n[number], begin[number]
@@ -80,7 +92,7 @@ class PieceEncoder:
         if new.any():
             raw = data.tobytes()
             pieces = [raw[a:b].decode("utf-8") for a, b in zip(starts[new].tolist(), ends[new].tolist(), strict=True)]
-            found = [e.ids for e in self.tokenizer.encode_batch(pieces, add_special_tokens=False)]
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
             more = np.fromiter((i for ids in found for i in ids), np.uint32)
             places = np.arange(new.sum()) + len(self.ends) - 1
             self.ends = np.r_[self.ends, self.ends[-1] + np.cumsum([len(ids) for ids in found], dtype=np.int64)]
@@ -92,11 +104,15 @@ class PieceEncoder:
         return self.place[at]
 
 
+# One per Python worker, which keeps its pieces from task to task.
+_shared_encoder = functools.lru_cache(maxsize=1)(PieceEncoder)
+
+
 def _encoder(path: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Rows (doc_id, tokens, tokens_crc32) from rows (doc_id, text)."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(path)
+        encoder = _shared_encoder(path)
         for batch in batches:
             for part in in_chunks(batch):
                 ids, bounds = encoder.encode(part.column(1))

@@ -15,7 +15,7 @@ PATH = os.path.join(os.environ.get("TOKENIZER_DIR", ""), token_files.TOKENIZER)
 TEXTS = [
     "Plain words, and  two spaces.", " leading", "trailing ", "   ", "\n\n new\n line\t tab   hard 　 wide",
     "don't we'll I'd 've 's", "été à  la plage 12 345", "", None, "日本語 テスト 🙂 🙂", "a\r\n b\x1c c", "x" * 5000, "of the of the " * 3000,
-    "<|endoftext|> inside <|endoftext|>",
+    "Stop.Go, now;\nthen: a!? b.\n\nC ...d' x's,y.z\n \n e.g. No.5 a\u00a0b, c\n\n\n", "a,<|endoftext|>.b", "<|endoftext|> inside <|endoftext|>",
 ]
 
 
