@@ -7,8 +7,8 @@ windows as long as the item, and a window is a leak when its multiset overlaps t
 Windows get 64-bit SimHash fingerprints. Two multisets with that overlap differ in about ten
 of the 64 bits, with a standard deviation of three, and all fingerprints within ``RADIUS``
 bits are looked up: cut into ``RADIUS + 1`` blocks, two such fingerprints agree in one block at least.
-Candidates are then compared exactly. Windows that share no shingle with any item have
-similarity zero, so fingerprints are only made where a document has a shingle of the benchmark.
+Candidates are then compared exactly. Fingerprints are only made around shingles of the benchmark, and in
+the sizes of items that the document's shingles can cover; all other windows fall short of 0.8 for certain.
 """
 
 from __future__ import annotations
@@ -64,7 +64,14 @@ class Benchmark:
         # Items under five words are one shingle of all their words and match only as a whole.
         self.short = sorted({int(n) for n in self.words if 0 < n < SHINGLE_WORDS})
         self.by_length: dict[int, _Length] = {}
-        sizes = np.diff(ends)
+        sizes = self.sizes = np.diff(ends)
+        # Each known shingle's items, and how often it stands in them.
+        parts = [np.unique(bag, return_counts=True) for bag in self.bags]
+        shingle = np.searchsorted(self.known, np.concatenate([np.zeros(0, np.uint64), *(v for v, _ in parts)]))
+        order = np.argsort(shingle, kind="stable")
+        self.holders = np.repeat(np.arange(len(parts)), [len(v) for v, _ in parts])[order]
+        self.held = np.concatenate([np.zeros(0, np.int64), *(n for _, n in parts)])[order]
+        self.holder_bounds = np.searchsorted(shingle[order], np.arange(len(self.known) + 1))
         for size in np.unique(sizes[self.words >= SHINGLE_WORDS]):
             items = np.flatnonzero((sizes == size) & (self.words >= SHINGLE_WORDS))
             prints = _packed(np.stack([_votes(self.bags[i]).sum(axis=0) for i in items]))
@@ -83,6 +90,14 @@ class Benchmark:
             found.append((int(low), mask, order, starts[:-1], starts[1:]))
         return found
 
+    def possible_sizes(self, known: np.ndarray) -> np.ndarray:
+        """Sizes of the items that ``known`` shingles cover far enough for an alike window."""
+        first, n = self.holder_bounds[known], np.diff(self.holder_bounds)[known]
+        at = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(first, n)
+        covered = np.bincount(self.holders[at], self.held[at], minlength=len(self.sizes))
+        possible = (covered >= SIMILARITY * self.sizes) & (self.words >= SHINGLE_WORDS)
+        return np.unique(self.sizes[possible])
+
     def near(self, size: int, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All (window, item) with fingerprints at most ``RADIUS`` bits apart."""
         own = self.by_length[size]
@@ -114,13 +129,10 @@ def _runs(hits: np.ndarray, reach: int, total: int) -> list[tuple[int, int]]:
     return [(max(0, int(a) - reach + 1), max(1, min(int(b), total - reach) + 1)) for a, b in zip(first, last, strict=True)]
 
 
-def leaks_in(hashes: np.ndarray, hits: np.ndarray, benchmark: Benchmark) -> dict[int, tuple[float, int]]:
+def leaks_in(hashes: np.ndarray, hits: np.ndarray, sizes: np.ndarray, benchmark: Benchmark) -> dict[int, tuple[float, int]]:
     """item -> (similarity, first shingle) of the best window of one document for each leaked item."""
     found: dict[int, tuple[float, int]] = {}
-    for size in benchmark.by_length:
-        # An alike window has most of its shingles in the benchmark.
-        if len(hits) < SIMILARITY * size:
-            continue
+    for size in sizes.tolist():
         for start, stop in _runs(hits, size, len(hashes)):
             stop = max(stop, start + 1)
             part = hashes[start : stop + size - 1]
@@ -151,7 +163,8 @@ def _finder(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBa
                     starts = np.searchsorted(owner, np.arange(part.num_rows + 1))
                     for doc in np.unique(owner[hit]):
                         own = hit[np.searchsorted(hit, starts[doc]) : np.searchsorted(hit, starts[doc + 1])] - starts[doc]
-                        leaks = leaks_in(hashes[starts[doc] : starts[doc + 1]], own, benchmark)
+                        sizes = benchmark.possible_sizes(np.unique(at[own + starts[doc]]))
+                        leaks = leaks_in(hashes[starts[doc] : starts[doc + 1]], own, sizes, benchmark)
                         rows += [(doc, item, alike, first) for item, (alike, first) in leaks.items()]
                     rows += _short_leaks(words, benchmark)
                 doc, item, alike, first = zip(*rows, strict=True) if rows else ((), (), (), ())

@@ -104,8 +104,10 @@ class PieceEncoder:
         return self.place[at]
 
 
-# One per Python worker, which keeps its pieces from task to task.
-_shared_encoder = functools.lru_cache(maxsize=1)(PieceEncoder)
+@functools.lru_cache(maxsize=1)
+def _shared_encoder(path: str) -> PieceEncoder:
+    """One encoder per Python worker, which keeps its pieces from task to task."""
+    return PieceEncoder(path)
 
 
 def _encoder(path: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
