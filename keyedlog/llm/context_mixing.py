@@ -184,13 +184,15 @@ def _symbol_counts(code: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Ite
         total = np.zeros((TABLES, size), np.int32)
         some = False
         for batch in batches:
-            for part in in_chunks(batch, size=1 << 22):
+            for part in in_chunks(batch):
                 some = True
                 symbols, bounds = _symbols(part.column(0), code)
                 for k, context in enumerate(_contexts(symbols, bounds, code)):
-                    total[k] += np.bincount(context * SYMBOLS + symbols, minlength=size).astype(np.int32)
+                    np.add.at(total[k], context * SYMBOLS + symbols, np.int32(1))
         if some:
-            yield _packed(np.arange(total.size // _PIECE), total.reshape(-1, _PIECE))
+            pieces = total.reshape(-1, _PIECE)
+            for start in range(0, len(pieces), 64):
+                yield _packed(np.arange(start, min(start + 64, len(pieces))), pieces[start : start + 64])
 
     return count
 
@@ -245,7 +247,7 @@ def train(texts: DataFrame) -> Model:
 def _word_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows (word, n) from rows (text): words as hashes, white space apart, each text with an end."""
     for batch in batches:
-        for part in in_chunks(batch, size=1 << 22):
+        for part in in_chunks(batch, size=1 << 21):
             word, n = np.unique(split_words(part.column(0), NON_SPACE).hashes, return_counts=True)
             word, n = np.r_[word, np.uint64(0)], np.r_[n, part.num_rows]
             yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(n)], ["word", "n"])
