@@ -18,6 +18,10 @@ from keyedlog.functions.times import parse_instant, truncate_to_millis
 OBJECT_START = r"^[ \t\r\n]*\{"
 OBJECT_END = r"\}[ \t\r\n]*$"
 
+# Text that counts as a number, and the whole part of one without an exponent.
+DECIMAL_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
+WHOLE_PART = r"^\s*([+-]?[0-9]+)(?:\.[0-9]*)?\s*\z"
+
 # Reasons a transaction is set aside, in the order they are checked.
 REJECT_REASONS = ["null_key", "null_value", "bad_json", "missing_amount", "missing_time", "bad_time"]
 
@@ -25,12 +29,19 @@ REJECT_REASONS = ["null_key", "null_value", "bad_json", "missing_amount", "missi
 def json_object(value: Column) -> Column:
     """VARIANT of a value that is one JSON object, else null."""
     is_object_text = value.rlike(OBJECT_START) & value.rlike(OBJECT_END)
-    return F.when(is_object_text, F.try_parse_json(value))
+    # The parser stops after the first value; inside brackets, anything after it is an error.
+    whole = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]"))).isNotNull()
+    document = F.try_variant_get(F.try_parse_json(F.concat(F.lit('{"d":'), value, F.lit("}"))), "$.d", "variant")
+    return F.when(is_object_text & whole, document)
 
 
 def lenient_long(field: Column) -> Column:
     """BIGINT of a VARIANT field under the lenient amount rules (field must be present)."""
+    text = F.try_variant_get(field, "$", "string")
+    is_text = F.schema_of_variant(field) == "STRING"
     return F.coalesce(
+        F.when(is_text & ~text.rlike(DECIMAL_TEXT), F.lit(0).cast("bigint")),
+        F.regexp_extract(text, WHOLE_PART, 1).try_cast("bigint"),
         F.try_variant_get(field, "$", "bigint"),
         F.try_variant_get(field, "$", "double").try_cast("bigint"),
         F.lit(0).cast("bigint"),
@@ -87,4 +98,4 @@ def classify_transactions(log: DataFrame) -> DataFrame:
 
 def wrap_int32(n: Column) -> Column:
     """Reduce a 64-bit integer to 32-bit two's complement, as if every addition wrapped."""
-    return (F.pmod(n + F.lit(2**31), F.lit(2**32)) - F.lit(2**31)).cast("int")
+    return (F.pmod(F.pmod(n, F.lit(2**32)) + F.lit(2**31), F.lit(2**32)) - F.lit(2**31)).cast("int")

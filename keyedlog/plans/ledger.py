@@ -65,9 +65,12 @@ def balance_text(df: DataFrame, count: str = "count", balance: str = "balance",
 
 
 def balances(log: DataFrame) -> DataFrame:
-    """Final balance per account: count, balance, time text and JSON value."""
+    """Final balance per account: count, balance, time text and JSON value.
+
+    An account whose sum leaves 64 bits has a null balance; the others are unaffected.
+    """
     totals = usable_amounts(log).groupBy("key").agg(
-        F.count(F.lit(1)).alias("count"), F.sum("amount").alias("balance"), F.max("ms").alias("last_ms")
+        F.count(F.lit(1)).alias("count"), F.try_sum("amount").alias("balance"), F.max("ms").alias("last_ms")
     )
     return balance_text(totals).select("key", "count", "balance", "time", "value")
 

@@ -24,11 +24,9 @@ TEXT_LOG = "text_lines"
 # hold fewer records than in per-record scans to keep each buffered block small.
 TOKEN_BLOCK_OFFSETS = 1 << 15
 
-# Size of the distinct-word HyperLogLog sketch: 2**16 registers, a relative
-# standard error near 0.4%, so 2% is about five standard errors.
+# Size of the distinct-word theta sketch: exact up to 2**16 words, with a relative standard
+# error near 0.4% beyond.
 DISTINCT_SKETCH_LG_K = 16
-# Below this estimate the distinct words are few, and are counted exactly.
-EXACT_DISTINCT_BELOW = 10_000
 
 
 def pipe(log: DataFrame) -> DataFrame:
@@ -102,16 +100,13 @@ def word_count_per_record(log: DataFrame) -> DataFrame:
 def distinct_words_estimate(log: DataFrame) -> float:
     """Estimated number of distinct words (the empty word included).
 
-    HyperLogLog sketches are built per task and merged, so no words are
-    shuffled; when the estimate shows few distinct words, they are counted
-    exactly instead.
+    Sketches are built per task and merged, so no words are shuffled. Landed copies of a
+    record stay in, as they can't change the number.
     """
-    words = lower_words(log)
-    sketch = F.hll_sketch_agg("word", DISTINCT_SKETCH_LG_K)
-    estimate = words.agg(F.hll_sketch_estimate(sketch).alias("n")).first()["n"]
-    if estimate < EXACT_DISTINCT_BELOW:
-        return float(words.distinct().count())
-    return float(estimate)
+    words = log.select(F.explode(tokenize(lower_case(F.col("value")))).alias("word"))
+    # Sketches skip empty strings, so each word gets a first character.
+    sketch = F.theta_sketch_agg(F.concat(F.lit("w"), F.col("word")), DISTINCT_SKETCH_LG_K)
+    return float(words.agg(F.theta_sketch_estimate(sketch).alias("n")).first()["n"])
 
 
 # Jobs over a folder of landed tables -------------------------------------------------

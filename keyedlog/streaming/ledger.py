@@ -61,7 +61,7 @@ def start_balances(
     usable = classified_stream(stream).where(F.col("reason").isNull())
     totals = usable.groupBy("key").agg(
         F.count(F.lit(1)).alias("count"),
-        F.sum("amount").alias("balance"),
+        F.try_sum("amount").alias("balance"),
         F.max(epoch_millis(F.col("time"))).alias("last_ms"),
     )
     writer = totals.writeStream.outputMode("update").foreachBatch(

@@ -19,7 +19,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from keyedlog.session import new_run_dir, use_rocksdb_state
 
-DEFAULT_TIMEOUT_S = 900
+# Seconds between looks at whether one of several queries has failed.
+POLL_S = 1
 
 
 @dataclass(frozen=True)
@@ -59,16 +60,19 @@ def start_options(writer, checkpoint: str, trigger: dict | None, name: str | Non
     return writer.queryName(name) if name else writer
 
 
-def await_done(*queries: StreamingQuery, timeout_s: int = DEFAULT_TIMEOUT_S) -> None:
-    """Wait for queries started with an available-now trigger; re-raise their failures."""
-    for query in queries:
-        finished = query.awaitTermination(timeout_s)
-        if not finished:
+def await_done(*queries: StreamingQuery) -> None:
+    """Wait until all queries have ended, however long they take.
+
+    If one fails, the others are stopped and its failure is raised.
+    """
+    try:
+        waiting = list(queries)
+        while waiting:
+            waiting = [query for query in waiting if not query.awaitTermination(POLL_S)]
+    except Exception:
+        for query in queries:
             query.stop()
-            raise TimeoutError(f"streaming query {query.name or query.id} did not finish in {timeout_s}s")
-        error = query.exception()
-        if error is not None:
-            raise error
+        raise
 
 
 def batch_folder_writer(path: str, transform=None):

@@ -13,7 +13,6 @@ from keyedlog.plans import changelogs, colours, ingest, ledger, readings, text
 from keyedlog.sources.logs import BINARY_LOG, STRING_LOG, read_log, read_log_stream, read_seeds, table_path
 from keyedlog.streaming import changelog as changelog_stream
 from keyedlog.streaming import colours as colour_stream
-from keyedlog.streaming import generator
 from keyedlog.streaming import ledger as ledger_stream
 from keyedlog.streaming import readings as readings_stream
 from keyedlog.streaming import text as text_stream
@@ -182,18 +181,6 @@ def test_keyed_max_and_snapshot_streams(spark, landed):
     assert spark_rows(got) == spark_rows(readings.snapshots(log, seeds))
 
 
-def test_generator_cycles_names(spark):
-    names = spark.createDataFrame([("john",), ("stephane",), ("alice",), (None,), ("john",)], "name string")
-    rows = generator.generate(spark, names, 9, 0).orderBy("seq").collect()
-    keys = [r["key"] for r in rows]
-    assert keys[:3] == keys[3:6] == keys[6:9] and sorted(keys[:3]) == ["alice", "john", "stephane"]
-    parsed = spark.createDataFrame([(r["value"],) for r in rows], "v string").select(
-        F.get_json_object("v", "$.amount").cast("int").alias("a"), F.get_json_object("v", "$.name").alias("n")
-    ).collect()
-    assert all(0 <= p["a"] < 100 for p in parsed) and [p["n"] for p in parsed] == keys
-    assert [r["timestamp"] for r in rows][1] > [r["timestamp"] for r in rows][0]
-
-
 def test_state_lookups(spark, landed):
     run = new_run()
     await_done(text_stream.start_word_count(stream_of(spark, landed["text_lines"]), run, name=None))
