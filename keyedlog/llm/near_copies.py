@@ -13,8 +13,9 @@ connected components of these pairs.
    probability equal to their similarity.
 3. Signatures are cut into bands; nodes that share a band's value meet in a bucket and are
    compared exactly with the bucket's first node, never all with all.
-4. Links between two later nodes of a bucket are found through the items in which they
-   differ from the first node (see ``_open_pairs``).
+4. Links between two later nodes of a bucket are found through rare items that they share: first
+   with one central node for each item, which joins most of a large group, then between
+   all nodes that are still in different groups and can be alike.
 """
 
 from __future__ import annotations
@@ -174,13 +175,18 @@ def _compared(pairs: DataFrame, items: DataFrame) -> DataFrame:
     return pairs.join(first, "a").join(second, "b").select("a", "b", (both / whole).alias("similarity"))
 
 
-def _open_pairs(pairs: DataFrame, groups: DataFrame, items: DataFrame) -> DataFrame:
-    """Pairs of nodes that met in a bucket, aren't in one group yet and can still be alike.
+def _linked(pairs: DataFrame, items: DataFrame) -> DataFrame:
+    """Those of ``pairs(a, b)`` that are near copies."""
+    return cut_lineage(_compared(pairs, items).where(F.col("similarity") >= SIMILARITY).select("a", "b"))
 
-    Both have been compared with the bucket's first node. The items of each are put in an order
-    that all share, rare ones first. Alike multisets must then have a common item early on,
-    with enough items after it; copies that differ in places of their own don't, however
-    many they are.
+
+def _early_items(pairs: DataFrame, groups: DataFrame, items: DataFrame) -> DataFrame:
+    """The items by which nodes of open buckets can still find copies outside their group.
+
+    A bucket is open if a node differs from its first node and isn't in its group. The items of each node
+    are put in an order that all share, rare ones first. Alike multisets must then have a common
+    item early on, with enough items after it; copies that differ in places of their own
+    don't, however many they are. ``left`` counts the items from this one to the last.
     """
     known = groups.select(F.col("node").alias("a"), F.col("component").alias("a_group"))
     met = pairs.join(known, "a", "left").withColumn("a_group", F.coalesce("a_group", "a"))
@@ -203,15 +209,37 @@ def _open_pairs(pairs: DataFrame, groups: DataFrame, items: DataFrame) -> DataFr
         )
         .select("b", "b_group", "stray", "size", F.col("entry.item").alias("item"), (F.col("size") - F.col("place")).alias("left"))
     )
-    early = cut_lineage(early)
-    x, y = early.where("stray").alias("x"), early.alias("y")
+    return cut_lineage(early)
+
+
+def _can_be_alike() -> Column:
+    """Whether early items x and y are the same one and leave nodes of two groups enough other items to share."""
     needed = (F.col("x.size") + F.col("y.size")) * (SIMILARITY / (1 + SIMILARITY)) - 1e-6
-    alike = (
+    return (
         (F.col("x.item") == F.col("y.item"))
         & (F.col("x.b_group") != F.col("y.b_group"))
         & (F.least("x.left", "y.left") >= needed)
     )
-    return x.join(y, alike).select(F.least("x.b", "y.b").alias("a"), F.greatest("x.b", "y.b").alias("b")).distinct()
+
+
+def _central_pairs(early: DataFrame) -> DataFrame:
+    """At most one pair for each node and other group, with a node that many others are likely to be near.
+
+    An item's centre is the node that has it earliest, as it can match the most others. Of a
+    group's centres a node meets the one with which it shares most early items.
+    """
+    earliest = F.struct(F.col("left") / F.col("size"), F.col("b"))
+    centres = early.groupBy("item").agg(F.max_by(F.struct("b", "b_group", "size", "left"), earliest).alias("centre"))
+    centres = centres.select("item", "centre.*")
+    met = early.alias("x").join(centres.alias("y"), _can_be_alike())
+    met = met.groupBy(F.col("x.b").alias("a"), F.col("y.b").alias("b"), F.col("y.b_group").alias("b_group")).agg(F.count("*").alias("n"))
+    return met.groupBy("a", "b_group").agg(F.max_by("b", F.struct("n", "b")).alias("b")).select("a", "b")
+
+
+def _open_pairs(early: DataFrame) -> DataFrame:
+    """All pairs of a node that differs from a bucket's first one and a node of another group that can be alike."""
+    x, y = early.where("stray").alias("x"), early.alias("y")
+    return x.join(y, _can_be_alike()).select(F.least("x.b", "y.b").alias("a"), F.greatest("x.b", "y.b").alias("b")).distinct()
 
 
 def near_copy_classes(docs: DataFrame) -> DataFrame:
@@ -248,12 +276,17 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
     items = items.join(members.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"])
     items = cut_lineage(items)
 
-    links = cut_lineage(_compared(pairs, items).where(F.col("similarity") >= SIMILARITY).select("a", "b"))
+    links = _linked(pairs, items)
     groups = components(links)
-    rest = _open_pairs(pairs, groups, items)
-    more = cut_lineage(_compared(rest, items).where(F.col("similarity") >= SIMILARITY).select("a", "b"))
-    if not more.isEmpty():
-        groups = components(links.unionByName(more))
+    early = _early_items(pairs, groups, items)
+    # Pairs with central nodes join most groups, so that few pairs are left to compare one by one.
+    for candidates in (_central_pairs, _open_pairs):
+        more = _linked(candidates(early), items)
+        if not more.isEmpty():
+            links = links.unionByName(more)
+            groups = components(links)
+            joined = groups.select(F.col("node").alias("b"), "component")
+            early = early.join(joined, "b", "left").withColumn("b_group", F.coalesce("component", "b")).drop("component")
 
     rows = signed.select("doc_id", "text_key", "node").join(groups, "node", "left")
     rows = rows.withColumn("class_key", F.hex(F.coalesce("component", "node")))
