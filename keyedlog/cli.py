@@ -33,6 +33,8 @@ JOBS = {
     "transaction_rejects": ledger.transaction_rejects_job,
     "bank_balance_int32": ledger.bank_balance_int32_job,
     "late_transactions": ledger.late_transactions_job,
+    "account_statements": ledger.account_statements_job,
+    "producer_resends": ledger.producer_resends_job,
     "custom_fold_by_key": ledger.custom_fold_by_key_job,
     "decode_readings": readings.decode_readings_job,
     "reading_rejects": readings.reading_rejects_job,

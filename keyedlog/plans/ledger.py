@@ -8,7 +8,7 @@ is not used. See :mod:`keyedlog.functions.transactions` for what is usable.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyedlog.functions.times import epoch_millis, millis_to_text, parse_instant, truncate_to_millis
@@ -137,6 +137,52 @@ def late_transactions(log: DataFrame) -> DataFrame:
     )
 
 
+def account_statements(log: DataFrame) -> DataFrame:
+    """One statement per account and UTC day with usable transactions.
+
+    A transaction belongs to the day of its payload time, however late it arrived. ``opening`` is the
+    sum of all earlier days and ``closing`` adds the day's total. Amounts are summed per day
+    first, so the running sum only reads an account's days. Sums that leave 64 bits are null.
+    """
+    day = F.date_from_unix_date(F.floor(F.col("ms") / F.lit(86_400_000)).cast("int"))
+    days = usable_amounts(log).groupBy("key", day.alias("day")).agg(
+        F.count(F.lit(1)).alias("count"), F.sum(F.col("amount").cast("decimal(38,0)")).alias("total")
+    )
+    upto = Window.partitionBy("key").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    closing = F.sum("total").over(upto)
+    return days.withColumn("closing", closing).select(
+        "key",
+        "day",
+        (F.col("closing") - F.col("total")).try_cast("bigint").alias("opening"),
+        "count",
+        F.col("total").try_cast("bigint").alias("total"),
+        F.col("closing").try_cast("bigint").alias("closing"),
+    )
+
+
+def producer_resends(log: DataFrame) -> DataFrame:
+    """Transactions that the producer sent again: an earlier record of the partition has equal key, value and timestamp.
+
+    Each resend carries the lowest offset of its equals; nulls are equal. Balances count resends, unlike
+    landed copies, which repeat an offset. Records are grouped by a hash of their
+    content, and only groups with several offsets are compared in full, so few values are shuffled.
+    """
+    records = log.select("key", "value", "partition", "offset", "timestamp")
+    content = F.xxhash64("key", "value", F.col("key").isNull(), F.col("value").isNull())
+    hashed = records.withColumn("content", content)
+    same = ["partition", "timestamp", "content"]
+    repeated = hashed.groupBy(*same).agg(F.min("offset").alias("low"), F.max("offset").alias("high")).where("low < high")
+    sent = hashed.join(repeated.select(*same), same, "left_semi").distinct()
+    first = sent.groupBy(*same, "key", "value").agg(F.min("offset").alias("first_offset"))
+    first = first.withColumnsRenamed({"key": "first_key", "value": "first_value"})
+    equal = F.col("key").eqNullSafe(F.col("first_key")) & F.col("value").eqNullSafe(F.col("first_value"))
+    return (
+        sent.join(first, same)
+        .where(equal & (F.col("offset") > F.col("first_offset")))
+        .select("key", "partition", "offset", "timestamp", "first_offset")
+    )
+
+
 def _integer(v):
     """BIGINT of a VARIANT holding a JSON integer, else null."""
     return F.when(F.schema_of_variant(v) == "BIGINT", F.try_variant_get(v, "$", "bigint"))
@@ -266,6 +312,16 @@ def late_transactions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return late_transactions(read_named_log(spark, tables_dir, LEDGER_LOG))
 
 
+def account_statements_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily statements of every account."""
+    return account_statements(read_named_log(spark, tables_dir, LEDGER_LOG))
+
+
+def producer_resends_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions sent more than once by the producer."""
+    return producer_resends(read_named_log(spark, tables_dir, LEDGER_LOG))
+
+
 def bank_balance_from_changelog_job(spark: SparkSession, tables_dir: str, group: str = DEFAULT_GROUP) -> DataFrame:
     """Balances after restoring the store changelog and reading past committed offsets."""
     return balances_after_restart(

@@ -50,10 +50,12 @@ def publish(log: DataFrame, partitions: int = DEFAULT_PARTITIONS) -> DataFrame:
 
 
 def write_published(published: DataFrame, path: str) -> None:
-    """Write a published log as one folder per partition, each sorted by offset."""
-    published.repartition("partition").sortWithinPartitions("partition", "offset").write.mode("overwrite").partitionBy(
-        "partition"
-    ).parquet(path)
+    """Write a published log as one folder per partition, in files of consecutive offsets.
+
+    Ranges of offsets go to different tasks, so that a large partition isn't written by one.
+    """
+    ranges = published.repartitionByRange("partition", "offset").sortWithinPartitions("partition", "offset")
+    ranges.write.mode("overwrite").partitionBy("partition").parquet(path)
 
 
 def publish_records_job(spark: SparkSession, tables_dir: str, partitions: int = DEFAULT_PARTITIONS) -> DataFrame:
