@@ -77,7 +77,7 @@ def run_colour_job(votes: DataFrame, side_log_path: str, counts_path: str) -> di
     """Run the vote job once: write the side log and the counts, and return stage counts.
 
     The stage counts are gathered by an observation on the single pass that
-    feeds both outputs; the classified votes are kept for the second write.
+    writes the side log; the colours are then counted from that log.
     """
     observation = Observation("colour_stages")
     classified = classified_votes(votes)
@@ -89,15 +89,11 @@ def run_colour_job(votes: DataFrame, side_log_path: str, counts_path: str) -> di
         F.count(F.when(F.col("stage") == "parsed", 1)).alias("parsed"),
         F.count(F.when(F.col("clean"), 1)).alias("clean"),
         F.count(F.when((F.col("stage") == "parsed") & ~F.col("clean"), 1)).alias("other_colour"),
-    ).persist()
-    try:
-        clean = traced.where("clean")
-        clean.select("user", "colour", "partition", "offset").write.mode("overwrite").parquet(side_log_path)
-        counts = clean.groupBy("colour").agg(F.count(F.lit(1)).alias("count"))
-        counts.write.mode("overwrite").parquet(counts_path)
-        metrics = observation.get
-    finally:
-        traced.unpersist()
+    )
+    traced.where("clean").select("user", "colour", "partition", "offset").write.mode("overwrite").parquet(side_log_path)
+    metrics = observation.get
+    clean = votes.sparkSession.read.schema("colour string").parquet(side_log_path)
+    clean.groupBy("colour").agg(F.count(F.lit(1)).alias("count")).write.mode("overwrite").parquet(counts_path)
     return {stage: int(metrics.get(stage, 0)) for stage in STAGES}
 
 
