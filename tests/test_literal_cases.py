@@ -197,3 +197,23 @@ def test_time_text_ignores_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert other == utc
     assert other_times == utc_times
+
+
+def test_resends_compare_nulls_and_skip_landed_copies(spark):
+    # Made-up records (key, value, offset, second): sent three times, landed twice, null keys and values.
+    rows = [("a", "x", 0, 1), ("a", "x", 2, 1), ("a", "x", 5, 1), ("a", "x", 5, 1), ("a", "x", 6, 2), ("b", "y", 7, 1), ("b", "y", 7, 1)]
+    rows += [(None, "x", 8, 1), (None, "x", 9, 1), ("a", None, 10, 1), ("a", None, 11, 1), ("", None, 12, 1)]
+    log = spark.createDataFrame(rows, "key string, value string, offset bigint, second bigint").selectExpr(
+        "key", "value", "0 AS partition", "offset", "timestamp_seconds(second) AS timestamp"
+    )
+    found = ledger.producer_resends(log).select("offset", "first_offset").collect()
+    assert sorted(map(tuple, found)) == [(2, 0), (5, 0), (9, 8), (11, 10)]
+
+
+def test_statements_open_with_the_previous_closing_balance(spark):
+    # Made-up transactions of one account, the earliest day arriving last.
+    times = [("1970-01-02T00:00:00Z", 5), ("1970-01-02T23:59:59.999Z", 7), ("1969-12-31T23:59:59Z", -2)]
+    rows = [("a", f'{{"amount":{n},"time":"{t}"}}', "t", 0, i) for i, (t, n) in enumerate(times)]
+    log = spark.createDataFrame(rows, "key string, value string, topic string, partition int, offset bigint")
+    found = ledger.account_statements(log).orderBy("day").selectExpr("string(day)", "opening", "count", "total", "closing")
+    assert [tuple(r) for r in found.collect()] == [("1969-12-31", 0, 1, -2, -2), ("1970-01-02", -2, 2, 12, 10)]
