@@ -297,7 +297,7 @@ def _calibrated(logits: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
 
 def _scorer(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        net = shared.value
+        net = Network(*shared.value)
         for batch in batches:
             at = batch.schema.get_field_index("text")
             for part in in_chunks(batch):
@@ -321,16 +321,16 @@ def train_on_sample(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_
     # Ids that stand on several rows could bring more than was picked.
     texts = texts.orderBy("turn", "id", F.xxhash64("text")).limit(2 * per_label).select("text", "toxic")
     trained = texts.coalesce(1).mapInArrow(_trainer, "network binary").first()
-    return pickle.loads(trained.network) if trained else train(pa.array([], pa.string()), np.zeros(0))
+    return Network(*pickle.loads(trained.network)) if trained else train(pa.array([], pa.string()), np.zeros(0))
 
 
 def _trainer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row with the network trained on all rows (text, toxic), which one task can hold."""
+    """One row with the weights and scale learned from all rows (text, toxic), which one task can hold."""
     rows = [batch for batch in batches if batch.num_rows]
     if rows:
         table = pa.Table.from_batches(rows).combine_chunks()
         net = train(table["text"].combine_chunks(), table["toxic"].to_numpy())
-        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(net)], pa.binary())], ["network"])
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps((net.weights, net.scale))], pa.binary())], ["network"])
 
 
 def score_toxicity(docs: DataFrame, net: Network) -> DataFrame:
@@ -338,6 +338,6 @@ def score_toxicity(docs: DataFrame, net: Network) -> DataFrame:
 
     Whole texts are read. Null, empty and wordless texts are scored as an empty window.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(net)
+    shared = docs.sparkSession.sparkContext.broadcast((net.weights, net.scale))
     schema = docs.drop("toxicity").withColumn("toxicity", F.lit(0.0)).schema
     return docs.drop("toxicity").mapInArrow(_scorer(shared), schema)

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 from keyedlog.llm import toxicity
+from keyedlog.tasks import ship_package
 
 
 def made_up_corpus(n: int, seed: int) -> tuple[list[str], np.ndarray]:
@@ -44,6 +45,15 @@ def test_gradient_lowers_the_loss():
     assert loss() < before / 2
 
 
+def test_trains_in_a_task_that_gets_the_package_by_value(spark):
+    ship_package()
+    texts, labels = made_up_corpus(60, 4)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    known = spark.createDataFrame([(i, int(k)) for i, k in enumerate(labels)], "doc_id long, toxic int")
+    net = toxicity.train_on_sample(docs, known)
+    assert toxicity.score_toxicity(docs, net).where("toxicity between 0 and 1").count() == 60
+
+
 def test_odd_rows_get_scores(spark):
     rows = [(1, None), (2, ""), (3, "!!"), (4, "word " * 20000), (None, "no id"), (1, None)]
     docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, toxicity string")
