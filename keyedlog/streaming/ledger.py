@@ -1,28 +1,26 @@
 """Streaming balance jobs: exactly-once balances, per-transaction updates and ingest.
 
 Balances are a streaming aggregate without a watermark, so late transactions
-count and the time never moves back. Per-transaction updates need each
-account's transactions of a micro-batch applied in log order, which a grouped
-stateful Python function does, keeping (count, balance, time) per account.
+count and the time never moves back. Per-transaction updates scan each micro-batch in
+log order and carry (count, balance, time) per account from batch to batch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from keyedlog.functions.times import epoch_millis
 from keyedlog.functions.transactions import classify_transactions
+from keyedlog.operators.scan import Running, running_aggregates
 from keyedlog.plans.ledger import balance_text
+from keyedlog.session import cut_lineage
 from keyedlog.sources.logs import STRING_LOG, read_log_stream, table_path
 from keyedlog.streaming.runner import (
     RunDirs,
     await_done,
+    batch_folder,
     batch_folder_writer,
     fresh_run,
     latest_per_key,
@@ -32,9 +30,6 @@ from keyedlog.streaming.runner import (
     stream_path,
 )
 from keyedlog.streaming.text import distinct_records
-from keyedlog.tasks import ship_package
-
-ship_package()
 
 LEDGER_LOG = "bank_transactions"
 BALANCE_COLUMNS = ["key", "count", "balance", "time", "value"]
@@ -91,47 +86,48 @@ def balance_state_lookup(spark: SparkSession, run: RunDirs, accounts: list[str])
     return found.join(F.broadcast(requested), on="key", how="right").select(*BALANCE_COLUMNS)
 
 
-RUNNING_SCHEMA = "key string, partition int, offset bigint, count bigint, balance bigint, last_ms bigint"
-RUNNING_STATE = "count bigint, balance bigint, last_ms bigint"
-
-
-def _apply_in_order(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Apply one account's transactions of a micro-batch in (partition, offset) order."""
-    rows = pd.concat(list(batches), ignore_index=True).sort_values(["partition", "offset"], kind="stable")
-    count, balance, last_ms = state.get if state.exists else (0, 0, None)
-    counts = count + pd.Series(range(1, len(rows) + 1), dtype="int64")
-    balances = balance + rows["amount"].astype("int64").cumsum().reset_index(drop=True)
-    times = rows["ms"].astype("int64").cummax().reset_index(drop=True)
-    if last_ms is not None:
-        times = times.clip(lower=last_ms)
-    state.update((int(counts.iloc[-1]), int(balances.iloc[-1]), int(times.iloc[-1])))
-    yield pd.DataFrame(
-        {
-            "key": key[0],
-            "partition": rows["partition"].astype("int32").to_numpy(),
-            "offset": rows["offset"].astype("int64").to_numpy(),
-            "count": counts.to_numpy(),
-            "balance": balances.to_numpy(),
-            "last_ms": times.to_numpy(),
-        }
-    )
+TOTALS = "key string, count bigint, balance bigint, last_ms bigint"
 
 
 def start_running_balances(stream: DataFrame, run: RunDirs, trigger: dict | None = None) -> StreamingQuery:
-    """Append one balance update per usable transaction, exactly once.
+    """Write one balance update per usable transaction, exactly once.
 
-    Within a micro-batch an account's transactions are sorted by (partition,
-    offset) before they are applied; the rows one account brings to a
-    micro-batch are bounded by the trigger's input limit.
+    A micro-batch applies its transactions in (partition, offset) order by a blocked
+    scan, so that a busy account spreads over many tasks, and adds the totals that the
+    batch before it left. A replayed batch starts from the same totals and replaces what it wrote.
     """
     usable = classified_stream(stream).where(F.col("reason").isNull()).select(
         "key", "partition", "offset", "amount", epoch_millis(F.col("time")).alias("ms")
     )
-    running = usable.groupBy("key").applyInPandasWithState(
-        _apply_in_order, RUNNING_SCHEMA, RUNNING_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    writer = running.writeStream.format("parquet").option("path", run.output("running")).outputMode("append")
-    return start_options(writer, run.checkpoint("running"), trigger, None).start()
+    totals = run.output("totals")
+    stream.sparkSession.createDataFrame([], TOTALS).write.mode("overwrite").parquet(batch_folder(totals, -1))
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        rows = cut_lineage(batch)
+        before = batch.sparkSession.read.schema(TOTALS).parquet(batch_folder(totals, batch_id - 1))
+        running = running_aggregates(
+            rows,
+            keys=["key"],
+            order=["partition", "offset"],
+            split_on="offset",
+            measures=[Running("n", "count"), Running("added", "sum", "amount"), Running("newest", "max", "ms")],
+        )
+        updates = running.join(before, on="key", how="left").select(
+            "key",
+            "partition",
+            "offset",
+            (F.col("n") + F.coalesce("count", F.lit(0))).alias("count"),
+            (F.col("added") + F.coalesce("balance", F.lit(0))).alias("balance"),
+            F.greatest("newest", "last_ms").alias("last_ms"),
+        )
+        updates.write.mode("overwrite").parquet(batch_folder(run.output("running"), batch_id))
+        new = rows.select("key", F.lit(1).cast("long").alias("count"), F.col("amount").alias("balance"), F.col("ms").alias("last_ms"))
+        merged = before.unionByName(new).groupBy("key").agg(
+            F.sum("count").alias("count"), F.sum("balance").alias("balance"), F.max("last_ms").alias("last_ms")
+        )
+        merged.write.mode("overwrite").parquet(batch_folder(totals, batch_id))
+
+    return start_options(usable.writeStream.foreachBatch(apply), run.checkpoint("running"), trigger, None).start()
 
 
 def start_ingest(stream: DataFrame, run: RunDirs, trigger: dict | None = None) -> StreamingQuery:
@@ -158,7 +154,7 @@ def bank_balance_per_record_stream_job(spark: SparkSession, tables_dir: str) ->
     """Streamed per-transaction balance updates."""
     run = fresh_run(spark, "running-balance-stream")
     await_done(start_running_balances(ledger_stream(spark, tables_dir), run))
-    out = spark.read.parquet(run.output("running"))
+    out = read_batches(spark, run.output("running"))
     return balance_text(out).select("key", "partition", "offset", "count", "balance", "time", "value")
 
 

@@ -75,12 +75,17 @@ def await_done(*queries: StreamingQuery) -> None:
         raise
 
 
+def batch_folder(path: str, batch_id: int) -> str:
+    """Where the micro-batch ``batch_id`` writes below ``path``; -1 is the state before the first."""
+    return f"{path}/batch_id={batch_id}"
+
+
 def batch_folder_writer(path: str, transform=None):
     """foreachBatch function writing each micro-batch to ``path/batch_id=N``, replacing a replay."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         out = transform(batch) if transform else batch
-        out.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        out.write.mode("overwrite").parquet(batch_folder(path, batch_id))
 
     return write
 

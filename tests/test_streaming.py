@@ -170,7 +170,8 @@ def test_keyed_max_and_snapshot_streams(spark, landed):
     log = batch_log(spark, "number_readings", BINARY_LOG)
     seeds = read_seeds(spark, table_path(data_dir("sf0.001"), "initial_maxima"))
     run = new_run()
-    await_done(readings_stream.start_keyed_max(stream_of(spark, landed["number_readings"], BINARY_LOG), seeds, run))
+    seed_rows = readings_stream.seed_stream(spark, table_path(data_dir("sf0.001"), "initial_maxima"))
+    await_done(readings_stream.start_keyed_max(stream_of(spark, landed["number_readings"], BINARY_LOG), seed_rows, run))
     assert spark_rows(readings_stream.keyed_max_state(spark, run)) == spark_rows(readings.keyed_max(log, seeds))
     run = new_run()
     query = readings_stream.start_snapshots(
