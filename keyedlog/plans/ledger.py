@@ -8,7 +8,7 @@ is not used. See :mod:`keyedlog.functions.transactions` for what is usable.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyedlog.functions.times import epoch_millis, millis_to_text, parse_instant, truncate_to_millis
@@ -17,6 +17,7 @@ from keyedlog.operators.changelog import restore_table
 from keyedlog.operators.fold import fold_by_key
 from keyedlog.operators.records import drop_copies, sized_broadcast
 from keyedlog.operators.scan import Running, running_aggregates
+from keyedlog.operators.transforms import RecordFn, filter_records, map_records
 from keyedlog.plans.consumers import resume_positions
 from keyedlog.sources.logs import read_commits, read_named_log, table_path
 
@@ -42,6 +43,24 @@ def transaction_rejects(log: DataFrame) -> DataFrame:
     return classified(log).where(F.col("reason").isNotNull()).select("key", "value", "partition", "offset", "reason")
 
 
+def refile_transactions(
+    log: DataFrame,
+    picked: Column | RecordFn | None = None,
+    key: Column | RecordFn | None = None,
+    value: Column | RecordFn | None = None,
+) -> DataFrame:
+    """Usable transactions that ``picked`` selects, with a new key and value; ``filed_under`` is the old key.
+
+    By default these are the transactions whose payload names another account than their
+    key, and they move to that account with their value unchanged. The test and the mapping may use
+    the parsed fields ``name``, ``amount`` and ``time`` too.
+    """
+    typed = classified(log).where(F.col("reason").isNull()).withColumn("filed_under", F.col("key"))
+    found = filter_records(typed, F.col("name") != F.col("key") if picked is None else picked)
+    moved = map_records(found, F.col("name") if key is None else key, value)
+    return moved.select("key", "value", "filed_under", "partition", "offset", "timestamp")
+
+
 def typed_amounts(log: DataFrame) -> DataFrame:
     """(key, topic, partition, offset, amount, ms) of each usable transaction, copies included."""
     typed = classify_transactions(log.select("key", "value", "topic", "partition", "offset"))
@@ -281,6 +300,11 @@ def parse_transactions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_transactions(read_named_log(spark, tables_dir, LEDGER_LOG))
 
 
+def misfiled_transactions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions filed under another account than their payload names, moved to that account."""
+    return refile_transactions(read_named_log(spark, tables_dir, LEDGER_LOG))
+
+
 def transaction_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantined transactions with reasons."""
     return transaction_rejects(read_named_log(spark, tables_dir, LEDGER_LOG))

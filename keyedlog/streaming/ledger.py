@@ -52,11 +52,14 @@ def start_rejects(stream: DataFrame, run: RunDirs, trigger: dict | None = None)
 def start_balances(
     stream: DataFrame, run: RunDirs, trigger: dict | None = None, name: str | None = None
 ) -> StreamingQuery:
-    """Keep (count, balance, last time) per account as named state; log changed balances."""
+    """Keep (count, balance, last time) per account as named state; log changed balances.
+
+    An account whose sum leaves 64 bits gets a null balance; the others are unaffected.
+    """
     usable = classified_stream(stream).where(F.col("reason").isNull())
     totals = usable.groupBy("key").agg(
         F.count(F.lit(1)).alias("count"),
-        F.sum("amount").alias("balance"),
+        F.try_sum("amount").alias("balance"),
         F.max(epoch_millis(F.col("time"))).alias("last_ms"),
     )
     writer = totals.writeStream.outputMode("update").foreachBatch(
@@ -74,7 +77,8 @@ def balances_from_state(spark: SparkSession, run: RunDirs) -> DataFrame:
     """Current balances read from the streaming aggregate's state."""
     state = read_state(spark, run.checkpoint("balances"))
     fields = state.select(F.col("key.key").alias("key"), "value.*")
-    renamed = fields.toDF("key", "count", "balance", "last_ms")
+    # The sum keeps beside it whether it is still without amounts.
+    renamed = fields.toDF("key", "count", "balance", "unused", "last_ms")
     return balance_text(renamed).select(*BALANCE_COLUMNS)
 
 
@@ -150,6 +154,13 @@ def bank_balance_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return balances_from_log(spark, run)
 
 
+def ledger_rejects_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quarantine log that the streaming balance job writes next to its balances."""
+    run = fresh_run(spark, "balance-stream")
+    await_done(start_balances(ledger_stream(spark, tables_dir), run), start_rejects(ledger_stream(spark, tables_dir), run))
+    return spark.read.parquet(run.output("rejects")).select("key", "value", "partition", "offset", "reason")
+
+
 def bank_balance_per_record_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streamed per-transaction balance updates."""
     run = fresh_run(spark, "running-balance-stream")

@@ -217,3 +217,17 @@ def test_statements_open_with_the_previous_closing_balance(spark):
     log = spark.createDataFrame(rows, "key string, value string, topic string, partition int, offset bigint")
     found = ledger.account_statements(log).orderBy("day").selectExpr("string(day)", "opening", "count", "total", "closing")
     assert [tuple(r) for r in found.collect()] == [("1969-12-31", 0, 1, -2, -2), ("1970-01-02", -2, 2, 12, 10)]
+
+
+def test_refile_with_own_test_and_mapping(spark):
+    # Made-up transactions: the second is filed under another account than it names.
+    body = '{{"name":"{}","amount":{},"time":"2024-01-01T00:00:00Z"}}'
+    rows = [("a", body.format("a", 5)), ("a", body.format("b", 7)), ("c", "no json")]
+    log = spark.createDataFrame(
+        [(k, v, "t", 0, i, None) for i, (k, v) in enumerate(rows)],
+        "key string, value string, topic string, partition int, offset bigint, timestamp timestamp",
+    )
+    moved = ledger.refile_transactions(log).collect()
+    assert [(r.key, r.filed_under, r.offset, r.value) for r in moved] == [("b", "a", 1, rows[1][1])]
+    own = ledger.refile_transactions(log, F.col("amount") < 6, key=lambda k, v: F.upper(k), value=F.lit("x")).collect()
+    assert [(r.key, r.filed_under, r.offset, r.value) for r in own] == [("A", "a", 0, "x")]

@@ -114,6 +114,33 @@ def test_word_count_restart_after_lost_commit(spark):
     assert spark_rows(text_stream.word_counts_from_log(spark, run)) == spark_rows(text.word_counts(log))
 
 
+def lose_last_commit(checkpoint):
+    """Remove the last commit (and its checksum) that this test's run wrote, as if the run died before it."""
+    commits = f"{checkpoint}/commits"
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(f"{commits}/{name}"):
+            os.remove(f"{commits}/{name}")
+
+
+def test_carried_totals_and_stores_survive_a_replayed_batch(spark, landed):
+    log = batch_log(spark, "number_readings", BINARY_LOG)
+    seeds = read_seeds(spark, table_path(data_dir(DATASET), "initial_maxima"))
+    run = new_run()
+    columns = ["partition", "tick_offset", "tick_time", "key", "value"]
+    for _ in range(2):
+        stream = stream_of(spark, landed["number_readings"], BINARY_LOG)
+        await_done(readings_stream.start_snapshots(stream, seeds, log_partitions(log), run))
+        lose_last_commit(run.checkpoint("snapshots"))
+    assert spark_rows(spark.read.parquet(run.output("snapshots")).select(*columns)) == spark_rows(readings.snapshots(log, seeds))
+    totals = []
+    for _ in range(2):
+        await_done(ledger_stream.start_running_balances(stream_of(spark, landed["bank_transactions"]), run))
+        totals.append(spark_rows(spark.read.parquet(run.output("running"))))
+        lose_last_commit(run.checkpoint("running"))
+    assert totals[0] == totals[1]
+
+
 def test_colour_stream(spark, landed):
     run = new_run()
     await_done(
