@@ -1,9 +1,10 @@
-"""A compression-style language model: online logistic mixing of hashed-context bit predictors.
+"""A compression-style language model: online logistic mixing of bit predictors by context.
 
 Texts are read as lower-cased bytes. A byte is one of the 62 most frequent ones, the text's end, or an escape
 with the byte written out evenly, and is spelled as decisions in a Huffman tree, so a common letter takes two or
 three. For each decision several predictors, one per length of the preceding
-context and one for the word so far, look up how it went in the training texts. Their log-odds are weighted and summed; the weights
+context and one for the word so far, look up how it went in the training texts. Every context that occurs there has
+counts of its own, so the table grows with the training texts. Their log-odds are weighted and summed; the weights
 depend on how much the word so far has been seen, start equal for every text and follow
 its errors as it is read. A last table corrects log-odds that turn out too high or too low.
 The total cost of all decisions in bits gives the text's probability.
@@ -27,8 +28,6 @@ END, ESCAPE = 62, 63
 # Lengths of the contexts in bytes; one more context is the word so far.
 ORDERS = (2, 4, 5)
 TABLES = len(ORDERS) + 1
-CONTEXT_BITS = 17
-CONTEXTS = 1 << CONTEXT_BITS
 SEGMENT = 1024
 # First weights of each table, by how often the word so far was seen (from never to very often).
 START_WEIGHTS = np.array(
@@ -46,72 +45,127 @@ PRIOR = 0.15
 LEVELS = 24
 # Word counts that tasks hold; the counts of rarer words are joined.
 FREQUENT_WORDS = 1 << 19
-_PIECE = 1 << 16
+# Parts of the context table, by the first bits of the hash.
+_PIECE_BITS = 8
+# Counts that a task holds before it merges or passes them on.
+_HELD = 1 << 23
+_SYMBOL = np.uint64(SYMBOLS - 1)
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
+# The end of a text stands after the byte values.
+_TEXT_END = 256
+_IN_WORD = np.r_[LETTERS, False]
 
 
-def _contexts(data: np.ndarray, offsets: np.ndarray, code: np.ndarray) -> list[np.ndarray]:
-    """Hashed context of each symbol, one array per table; texts start from empty contexts."""
+def _contexts(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
+    """Hashes of each byte's contexts, one array per predictor, with the last six bits free; texts start from empty contexts."""
     place = np.arange(len(data)) - np.repeat(offsets[:-1], np.diff(offsets))
-    found, state = [], np.zeros(len(data), np.uint32)
+    found, key = [], np.zeros(len(data), np.uint64)
     for k in range(1, max(ORDERS) + 1):
-        before = np.zeros(len(data), np.uint32)
-        before[k:] = data[:-k]
-        state = (state + np.where(place >= k, before + np.uint32(1), np.uint32(0))) * np.uint32(0x9E3779B1)
-        state ^= state >> np.uint32(15)
+        before = np.zeros(len(data), np.uint64)
+        before[k:] = data[:-k] + np.uint64(1)
+        before[place < k] = 0
+        key |= before << np.uint64(9 * (k - 1))
         if k in ORDERS:
-            found.append(((state * np.uint32(0x85EBCA6B)) >> np.uint32(32 - CONTEXT_BITS)).astype(np.int64))
-    # The word so far: the symbols since the last one that isn't part of a word.
-    in_word = np.zeros(SYMBOLS, bool)
-    in_word[code[LETTERS]] = True
-    in_word[END] = False
+            found.append(mix(key | np.uint64(k << 56)) & ~_SYMBOL)
+    # The word so far: the bytes since the last one that isn't part of a word.
     at = np.arange(len(data))
     start = np.zeros(len(data), np.int64)
-    start[1:] = np.maximum.accumulate(np.where(in_word[data], 0, at + 1))[:-1]
+    start[1:] = np.maximum.accumulate(np.where(_IN_WORD[data], 0, at + 1))[:-1]
     up, down = powers(len(data) + 1)
     sums = np.r_[np.uint64(0), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[: len(data)])]
-    found.append((mix((sums[at] - sums[start]) * down[start]) >> np.uint64(64 - CONTEXT_BITS)).astype(np.int64))
+    found.append(mix((sums[at] - sums[start]) * down[start]) & ~_SYMBOL)
     return found
 
 
-def _symbols(texts: pa.Array, code: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(symbols of all texts with their ends, bounds)."""
+def _bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """(lower-cased bytes of all texts with their ends, bounds)."""
     data, offsets = utf8(texts)
     rows = len(offsets) - 1
     bounds = offsets + np.arange(rows + 1)
-    out = np.full(len(data) + rows, END, np.uint8)
+    out = np.full(len(data) + rows, _TEXT_END, np.uint16)
     keep = np.ones(len(out), bool)
     keep[bounds[1:] - 1] = False
-    out[keep] = code[_LOWER[data]]
+    out[keep] = _LOWER[data]
     return out, bounds
 
 
+def _merged(pairs: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted different pairs with the sums of their counts, from runs that are sorted themselves."""
+    pair, n = np.concatenate([np.zeros(0, np.uint64), *pairs]), np.concatenate([np.zeros(0, np.int64), *counts])
+    if len(pairs) > 1:
+        order = np.argsort(pair, kind="stable")
+        pair, n = pair[order], n[order]
+    first = np.flatnonzero(np.diff(pair, prepend=~pair[:1]))
+    return pair[first], np.add.reduceat(n, first) if len(first) else n
+
+
+class Contexts:
+    """What was learned about each context of the training texts, found by its hash.
+
+    A context keeps log-odds only for the decisions that were met in it: ``nodes`` has a bit for each, and
+    their log-odds follow each other in ``odds`` from ``first`` on. An empty context stands at the end
+    for all that never occurred.
+    """
+
+    def __init__(self, parts: list[tuple[np.ndarray, ...]]) -> None:
+        """``parts`` are (hashes, nodes, times seen, log-odds) in the order of the hashes."""
+        end = (np.array([~np.uint64(0)]), np.zeros(1, np.uint64), np.zeros(1, np.uint8), np.zeros(1, np.float16))
+        self.hashes, self.nodes, self.seen, self.odds = (np.concatenate(x) for x in zip(*parts, end, strict=True))
+        size = np.bitwise_count(self.nodes).astype(np.int64)
+        self.first = np.cumsum(size) - size
+        bits = max(1, len(self.hashes).bit_length())
+        self.shift = np.uint64(64 - bits)
+        self.starts = np.searchsorted(self.hashes, np.arange(1 << bits, dtype=np.uint64) << self.shift)
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """The place of each context."""
+        at = self.starts[hashes >> self.shift]
+        found = self.hashes[at]
+        low = np.flatnonzero(found < hashes)
+        while len(low):
+            at[low] += 1
+            found[low] = self.hashes[at[low]]
+            low = low[found[low] < hashes[low]]
+        at[found != hashes] = len(self.hashes) - 1
+        return at
+
+
 class Model:
-    """Log-odds of each context's decisions, filled in piece by piece from counts of symbols."""
+    """The spelling of symbols as decisions, and the log-odds of these decisions by context."""
 
     def __init__(self, code: np.ndarray, weights: np.ndarray) -> None:
         """``code`` gives each byte's symbol and ``weights`` how common the symbols are."""
-        self.code = code
+        self.code = np.r_[code, np.uint8(END)]
         self.escaped = float(np.log2(max(1, (code == ESCAPE).sum())))
         paths = self._tree(weights)
         self.length = np.array([len(p) for p in paths])
         self.first = np.cumsum(self.length) - self.length
         self.node = np.array([n for p in paths for n, _ in p])
         self.bit = np.array([b for p in paths for _, b in p], np.float32)
-        self.odds = np.zeros((0, 0), np.float16)
-        self.seen = np.zeros(0, np.uint8)
+        self.here = np.uint64(1) << self.node.astype(np.uint64)
+        self.contexts = Contexts([])
 
-    def learned(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(log-odds, how often seen) of contexts from their counts of symbols (contexts x symbols)."""
+    def learned(self, pairs: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, ...]:
+        """A part of ``Contexts`` from sorted pairs of context and symbol with their counts."""
         side = np.zeros((2, SYMBOLS, SYMBOLS), np.float32)
         for symbol in range(SYMBOLS):
             path = slice(self.first[symbol], self.first[symbol] + self.length[symbol])
             side[self.bit[path].astype(int), symbol, self.node[path]] = 1
-        counts = counts.astype(np.float32)
-        odds = np.log((counts @ side[1] + PRIOR) / (counts @ side[0] + PRIOR))
-        return odds.astype(np.float16), np.minimum(7, np.log2(counts.sum(axis=1) + 1.0) / 2).astype(np.uint8)
+        hashes, row = np.unique(pairs & ~_SYMBOL, return_inverse=True)
+        nodes, seen, odds = np.zeros(len(hashes), np.uint64), np.zeros(len(hashes), np.uint8), [np.zeros(0, np.float16)]
+        for start in range(0, len(hashes), 1 << 14):
+            a, b = np.searchsorted(row, [start, start + (1 << 14)])
+            counts = np.zeros((min(1 << 14, len(hashes) - start), SYMBOLS), np.float32)
+            counts[row[a:b] - start, (pairs[a:b] & _SYMBOL).astype(int)] = n[a:b]
+            zero, one = counts @ side[0], counts @ side[1]
+            met = zero + one > 0
+            odds.append(np.log((one[met] + PRIOR) / (zero[met] + PRIOR)).astype(np.float16))
+            part = slice(start, start + len(counts))
+            nodes[part] = np.packbits(met, axis=1, bitorder="little").view("<u8")[:, 0]
+            seen[part] = np.minimum(7, np.log2(counts.sum(axis=1) + 1.0) / 2)
+        return hashes, nodes, seen, np.concatenate(odds)
 
     @staticmethod
     def _tree(weights: np.ndarray) -> list[list[tuple[int, int]]]:
@@ -129,14 +183,14 @@ class Model:
 
     def bits(self, texts: pa.Array) -> np.ndarray:
         """The cost of each text in bits."""
-        symbols, bounds = _symbols(texts, self.code)
+        data, bounds = _bytes(texts)
+        symbols = self.code[data]
         rows = len(bounds) - 1
         cost = np.bincount(np.searchsorted(bounds, np.flatnonzero(symbols == ESCAPE), "right") - 1, minlength=rows) * self.escaped
         if not rows:
             return cost
-        if self.odds.dtype != np.float32:
-            self.odds = self.odds.astype(np.float32)
-        contexts = _contexts(symbols, bounds, self.code)
+        known = self.contexts
+        contexts = [known.find(hashes) for hashes in _contexts(data, bounds)]
         place = np.arange(len(symbols)) - np.repeat(bounds[:-1], np.diff(bounds))
         owner = np.repeat(np.arange(rows, dtype=np.int32), np.diff(bounds))
         turn = place // SEGMENT
@@ -149,10 +203,15 @@ class Model:
             length = self.length[symbols[at]]
             which = np.repeat(np.arange(len(at)), length)
             step = np.arange(len(which)) - np.repeat(np.cumsum(length) - length - self.first[symbols[at]], length)
-            node, wanted = self.node[step], self.bit[step]
+            wanted = self.bit[step]
             text = owner[at]
-            gate = (text * 8 + self.seen[contexts[-1][at]])[which]
-            inputs = [self.odds[k][(contexts[k][at] * SYMBOLS)[which] + node] for k in range(TABLES)]
+            gate = (text * 8 + known.seen[contexts[-1][at]])[which]
+            here, inputs = self.here[step], []
+            for context in contexts:
+                nodes = known.nodes[context[at]][which]
+                place_of = known.first[context[at]][which] + np.bitwise_count(nodes & (here - np.uint64(1)))
+                place_of[(nodes & here) == 0] = len(known.odds) - 1
+                inputs.append(known.odds[place_of].astype(np.float32))
             mixed = sum(w[gate] * x for w, x in zip(weights, inputs, strict=True))
             level = text[which] * LEVELS + np.clip(mixed + LEVELS / 2, 0, LEVELS - 1).astype(np.int32)
             sign = 2 * wanted - 1
@@ -176,47 +235,64 @@ def _byte_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(np.arange(256)), pa.array(total)], ["byte", "n"])
 
 
-def _symbol_counts(code: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Rows (piece, counts) of the table tables x contexts x symbols, compressed, from rows (text)."""
+def _symbol_counts(model: Model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Rows (piece, pairs, counts) from rows (text): how often each symbol follows each context."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        size = CONTEXTS * SYMBOLS
-        total = np.zeros((TABLES, size), np.int32)
-        some = False
+        pairs, counts = [], []
         for batch in batches:
-            for part in in_chunks(batch):
-                some = True
-                symbols, bounds = _symbols(part.column(0), code)
-                for k, context in enumerate(_contexts(symbols, bounds, code)):
-                    np.add.at(total[k], context * SYMBOLS + symbols, np.int32(1))
-        if some:
-            pieces = total.reshape(-1, _PIECE)
-            for start in range(0, len(pieces), 64):
-                yield _packed(np.arange(start, min(start + 64, len(pieces))), pieces[start : start + 64])
+            for part in in_chunks(batch, size=1 << 22):
+                data, bounds = _bytes(part.column(0))
+                symbols = model.code[data].astype(np.uint64)
+                for context in _contexts(data, bounds):
+                    pair = np.sort(context | symbols)
+                    first = np.flatnonzero(np.diff(pair, prepend=~pair[:1]))
+                    pairs.append(pair[first])
+                    counts.append(np.diff(first, append=len(pair)))
+                if sum(map(len, pairs)) > _HELD:
+                    yield _packed(*_merged(pairs, counts))
+                    pairs, counts = [], []
+        if pairs:
+            yield _packed(*_merged(pairs, counts))
 
     return count
 
 
-def _packed(pieces: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    data = [pa.compress(c.astype("<i8").tobytes(), codec="zstd", asbytes=True) for c in counts]
-    return pa.RecordBatch.from_arrays([pa.array(pieces, pa.int64()), pa.array(data, pa.binary())], ["piece", "counts"])
+def _packed(pairs: np.ndarray, counts: np.ndarray, only: int | None = None) -> pa.RecordBatch:
+    """Sorted pairs and their counts, cut into all pieces of the table or within ``only`` one."""
+    piece = np.arange(1 << _PIECE_BITS) if only is None else np.array([only])
+    cuts = [*np.searchsorted(pairs, piece.astype(np.uint64) << np.uint64(64 - _PIECE_BITS)).tolist(), len(pairs)]
+    steps = np.diff(pairs, prepend=np.uint64(0))
+    steps[[c for c in cuts if c < len(pairs)]] = pairs[[c for c in cuts if c < len(pairs)]]
+    columns = [
+        pa.array([pa.compress(x[a:b].tobytes(), codec="zstd", asbytes=True) for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary())
+        for x in (steps.astype("<u8"), counts.astype("<i8"))
+    ]
+    return pa.RecordBatch.from_arrays([pa.array(piece), pa.array(np.diff(cuts)), *columns], ["piece", "size", "pairs", "counts"])
+
+
+_PACKED = "piece long, size long, pairs binary, counts binary"
 
 
-def _summed(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-    total = np.zeros(_PIECE, np.int64)
+def _summed(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+    pairs, counts = [], []
     for batch in batches:
-        for data in batch.column(batch.schema.get_field_index("counts")):
-            total += np.frombuffer(pa.decompress(data.as_py(), 8 * _PIECE, codec="zstd"), "<i8")
-    return total
+        for row in batch.select(["size", "pairs", "counts"]).to_pylist():
+            unpacked = [pa.decompress(row[x], 8 * row["size"], codec="zstd", asbytes=True) for x in ("pairs", "counts")]
+            pairs.append(np.cumsum(np.frombuffer(unpacked[0], "<u8")))
+            counts.append(np.frombuffer(unpacked[1], "<i8"))
+            if len(pairs) > 1 and sum(map(len, pairs[1:])) > max(_HELD // 8, len(pairs[0])):
+                pairs, counts = ([x] for x in _merged(pairs, counts))
+    return _merged(pairs, counts)
 
 
 def _added(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The sum of one piece's counts."""
-    yield _packed(np.array([key[0].as_py()]), _summed(batches)[None])
+    yield _packed(*_summed(batches), key[0].as_py())
 
 
 def train(texts: DataFrame) -> Model:
-    """A model of all rows of ``texts(text)``. Its tables have a fixed size, however many texts there are."""
+    """A model of all rows of ``texts(text)``, with an entry for every context that occurs in them."""
     rows = texts.select(F.coalesce("text", F.lit("")).alias("text"))
     found = rows.mapInArrow(_byte_counts, "byte long, n long").groupBy("byte").agg(F.sum("n").alias("n")).where("n > 0").collect()
     code, weights = np.full(256, ESCAPE, np.uint8), np.ones(SYMBOLS)
@@ -227,20 +303,18 @@ def train(texts: DataFrame) -> Model:
     model = Model(code, weights)
 
     def finished(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        odds, seen = model.learned(_summed(batches).reshape(-1, SYMBOLS))
-        columns = [pa.array([key[0].as_py()]), pa.array([odds.tobytes()], pa.binary()), pa.array([seen.tobytes()], pa.binary())]
-        yield pa.RecordBatch.from_arrays(columns, ["piece", "odds", "seen"])
+        part = model.learned(*_summed(batches))
+        columns = [pa.array([key[0].as_py()]), *(pa.array([x.tobytes()], pa.binary()) for x in part)]
+        yield pa.RecordBatch.from_arrays(columns, ["piece", "hashes", "nodes", "seen", "odds"])
 
-    pieces = rows.mapInArrow(_symbol_counts(code), "piece long, counts binary")
-    # Two levels of sums, so that no task adds up the tables of all others.
+    pieces = rows.mapInArrow(_symbol_counts(model), _PACKED)
+    # Two levels of sums, so that no task adds up the counts of all others.
     pieces = pieces.withColumn("salt", F.pmod(F.spark_partition_id(), F.lit(16)))
-    pieces = pieces.groupBy("piece", "salt").applyInArrow(_added, "piece long, counts binary")
-    pieces = pieces.groupBy("piece").applyInArrow(finished, "piece long, odds binary, seen binary")
-    odds = np.zeros((TABLES * CONTEXTS * SYMBOLS // _PIECE, _PIECE), np.float16)
-    seen = np.zeros((len(odds), _PIECE // SYMBOLS), np.uint8)
-    for row in pieces.toLocalIterator():
-        odds[row.piece], seen[row.piece] = np.frombuffer(row.odds, np.float16), np.frombuffer(row.seen, np.uint8)
-    model.odds, model.seen = odds.reshape(TABLES, -1), seen.reshape(TABLES, -1)[-1]
+    pieces = pieces.groupBy("piece", "salt").applyInArrow(_added, _PACKED)
+    pieces = pieces.groupBy("piece").applyInArrow(finished, "piece long, hashes binary, nodes binary, seen binary, odds binary")
+    kinds = {"hashes": np.uint64, "nodes": np.uint64, "seen": np.uint8, "odds": np.float16}
+    parts = {row.piece: tuple(np.frombuffer(row[x], kind) for x, kind in kinds.items()) for row in pieces.toLocalIterator()}
+    model.contexts = Contexts([parts[piece] for piece in sorted(parts)])
     return model
 
 

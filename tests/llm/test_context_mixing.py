@@ -47,8 +47,10 @@ def test_probabilities_of_all_next_symbols_sum_to_one():
     code = np.full(256, cm.ESCAPE, np.uint8)
     code[97:130] = np.arange(33)
     model = cm.Model(code, rnd.random(cm.SYMBOLS))
-    learned = [model.learned(rnd.integers(0, 3, (cm.CONTEXTS, cm.SYMBOLS))) for _ in range(cm.TABLES)]
-    model.odds, model.seen = np.stack([odds.reshape(-1) for odds, _ in learned]), learned[-1][1]
+    data, bounds = cm._bytes(pa.array(["", "abc", "z" * 5000]))
+    contexts = np.unique(np.concatenate(cm._contexts(data, bounds)))
+    pairs = (contexts[:, None] | np.arange(cm.SYMBOLS, dtype=np.uint64)).reshape(-1)
+    model.contexts = cm.Contexts([model.learned(pairs, rnd.integers(0, 3, len(pairs)))])
     spelled = 2.0 ** -model.length
     assert spelled.sum() == pytest.approx(1)
     cost = model.bits(pa.array(["", "abc", "z" * 5000]))
@@ -67,3 +69,26 @@ def test_training_texts_make_similar_texts_likelier(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     total = lambda seen: sum(r.score for r in cm.score_texts(docs, spark.createDataFrame([(t,) for t in seen], "text string")).collect())
     assert total(made_up_texts(300, 10)) > 0.6 * total(["zzz 123"])
+
+
+def test_every_context_keeps_its_own_counts(spark):
+    rnd = random.Random(3)
+    texts = ["".join(rnd.choice("abcdefghijklmnop ") for _ in range(2000)) for _ in range(150)]
+    model = cm.train(spark.createDataFrame([(t,) for t in texts], "text string").repartition(3))
+    met = {(k, t[max(0, i - k) : i], i < k and i) for t in texts for i in range(len(t) + 1) for k in cm.ORDERS}
+    met |= {("word", t[t.rfind(" ", 0, i) + 1 : i]) for t in texts for i in range(len(t) + 1)}
+    assert len(met) > 1 << 18
+    # One more entry stands for contexts that never occurred.
+    assert len(model.contexts.hashes) == len(met) + 1
+    data, bounds = cm._bytes(pa.array(texts))
+    follows = Counter((t[i - 4 : i], t[i]) for t in texts for i in range(4, len(t)))
+    at = model.contexts.find(cm._contexts(data, bounds)[cm.ORDERS.index(4)])
+    root = lambda symbol: int(model.bit[model.first[symbol]])
+    for i in range(4, 30):
+        context, sides = texts[0][i - 4 : i], [0, 0]
+        for (before, after), n in follows.items():
+            sides[root(model.code[ord(after)])] += n * (before == context)
+        sides[root(cm.END)] += sum(t.endswith(context) for t in texts)
+        # The root has the highest number of all decisions.
+        odds = model.contexts.odds[model.contexts.first[at[i] + 1] - 1]
+        assert odds == pytest.approx(math.log((sides[1] + cm.PRIOR) / (sides[0] + cm.PRIOR)), abs=0.01)
