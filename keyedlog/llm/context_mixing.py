@@ -1,8 +1,8 @@
 """A compression-style language model: online logistic mixing of bit predictors by context.
 
-Texts are read as lower-cased bytes. A byte is one of the 62 most frequent ones, the text's end, or an escape
-with the byte written out evenly, and is spelled as decisions in a Huffman tree, so a common letter takes two or
-three. For each decision several predictors, one per length of the preceding
+Texts are read as lower-cased bytes. One of the 59 most frequent bytes or the text's end is one symbol, and any
+other byte is one of four escapes and a second symbol. Symbols are spelled as decisions in a Huffman tree, so a common
+letter takes two or three. For each decision several predictors, one per length of the preceding
 context and one for the word so far, look up how it went in the training texts. Every context that occurs there has
 counts of its own, so the table grows with the training texts. Their log-odds are weighted and summed; the weights
 depend on how much the word so far has been seen, start equal for every text and follow
@@ -24,7 +24,8 @@ from keyedlog.llm.words import LETTERS, NON_SPACE, in_chunks, mix, powers, split
 from keyedlog.session import cut_lineage
 
 SYMBOLS = 64
-END, ESCAPE = 62, 63
+# Smaller symbols are bytes, and the end's and larger ones are escapes.
+END, ESCAPE = 59, 60
 # Lengths of the contexts in bytes; one more context is the word so far.
 ORDERS = (2, 4, 5)
 TABLES = len(ORDERS) + 1
@@ -48,7 +49,7 @@ FREQUENT_WORDS = 1 << 19
 # Parts of the context table, by the first bits of the hash.
 _PIECE_BITS = 8
 # Counts that a task holds before it merges or passes them on.
-_HELD = 1 << 23
+_HELD = 1 << 22
 _SYMBOL = np.uint64(SYMBOLS - 1)
 
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -91,6 +92,25 @@ def _bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return out, bounds
 
 
+def _read(texts: pa.Array, code: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """(symbols of all texts with their ends, bounds, contexts of each symbol).
+
+    ``code`` has each byte's symbol and its second one. The second symbol's contexts are those of the byte with the escape.
+    """
+    data, bounds = _bytes(texts)
+    symbols, contexts = code[0, data], _contexts(data, bounds)
+    escaped = symbols >= ESCAPE
+    if escaped.any():
+        at = np.repeat(np.arange(len(data)), 1 + escaped)
+        second = np.flatnonzero(np.diff(at, prepend=-1) == 0)
+        symbols, contexts = symbols[at], [c[at] for c in contexts]
+        for context in contexts:
+            context[second] = mix(context[second] | symbols[second]) & ~_SYMBOL
+        symbols[second] = code[1, data[at[second]]]
+        bounds = bounds + np.r_[0, np.cumsum(escaped)][bounds]
+    return symbols, bounds, contexts
+
+
 def _merged(pairs: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Sorted different pairs with the sums of their counts, from runs that are sorted themselves."""
     pair, n = np.concatenate([np.zeros(0, np.uint64), *pairs]), np.concatenate([np.zeros(0, np.int64), *counts])
@@ -119,6 +139,11 @@ class Contexts:
         self.shift = np.uint64(64 - bits)
         self.starts = np.searchsorted(self.hashes, np.arange(1 << bits, dtype=np.uint64) << self.shift)
 
+    def __reduce__(self) -> tuple:
+        """Sent compressed and without what follows from the rest."""
+        parts = [np.diff(self.hashes[:-1], prepend=np.uint64(0)), self.nodes[:-1], self.seen[:-1], self.odds[:-1]]
+        return _unpacked, tuple((x.dtype.str, x.nbytes, pa.compress(x.tobytes(), codec="zstd", asbytes=True)) for x in parts)
+
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """The place of each context."""
         at = self.starts[hashes >> self.shift]
@@ -132,13 +157,31 @@ class Contexts:
         return at
 
 
+def _unpacked(*parts: tuple[str, int, bytes]) -> Contexts:
+    steps, *others = (np.frombuffer(pa.decompress(data, size, codec="zstd", asbytes=True), kind) for kind, size, data in parts)
+    return Contexts([(np.cumsum(steps), *others)])
+
+
+def spelling(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(the two symbols of each byte and of the end, how common each symbol is) from the counts of all bytes."""
+    order = np.argsort(-counts, kind="stable")
+    code = np.zeros((2, _TEXT_END + 1), np.uint8)
+    code[0, order[:END]], code[0, _TEXT_END] = np.arange(END), END
+    rare = np.arange(256 - END)
+    code[0, order[END:]], code[1, order[END:]] = ESCAPE + rare // SYMBOLS, rare % SYMBOLS
+    weights = np.ones(SYMBOLS)
+    np.add.at(weights, code[0, :256], counts)
+    np.add.at(weights, code[1, order[END:]], counts[order[END:]])
+    weights[END] += weights.sum() / 1000
+    return code, weights
+
+
 class Model:
     """The spelling of symbols as decisions, and the log-odds of these decisions by context."""
 
     def __init__(self, code: np.ndarray, weights: np.ndarray) -> None:
-        """``code`` gives each byte's symbol and ``weights`` how common the symbols are."""
-        self.code = np.r_[code, np.uint8(END)]
-        self.escaped = float(np.log2(max(1, (code == ESCAPE).sum())))
+        """``code`` gives the two symbols of each byte and of the end, and ``weights`` how common the symbols are."""
+        self.code = code
         paths = self._tree(weights)
         self.length = np.array([len(p) for p in paths])
         self.first = np.cumsum(self.length) - self.length
@@ -183,14 +226,13 @@ class Model:
 
     def bits(self, texts: pa.Array) -> np.ndarray:
         """The cost of each text in bits."""
-        data, bounds = _bytes(texts)
-        symbols = self.code[data]
+        symbols, bounds, contexts = _read(texts, self.code)
         rows = len(bounds) - 1
-        cost = np.bincount(np.searchsorted(bounds, np.flatnonzero(symbols == ESCAPE), "right") - 1, minlength=rows) * self.escaped
+        cost = np.zeros(rows)
         if not rows:
             return cost
         known = self.contexts
-        contexts = [known.find(hashes) for hashes in _contexts(data, bounds)]
+        contexts = [known.find(hashes) for hashes in contexts]
         place = np.arange(len(symbols)) - np.repeat(bounds[:-1], np.diff(bounds))
         owner = np.repeat(np.arange(rows, dtype=np.int32), np.diff(bounds))
         turn = place // SEGMENT
@@ -207,11 +249,12 @@ class Model:
             text = owner[at]
             gate = (text * 8 + known.seen[contexts[-1][at]])[which]
             here, inputs = self.here[step], []
+            below = here - np.uint64(1)
             for context in contexts:
-                nodes = known.nodes[context[at]][which]
-                place_of = known.first[context[at]][which] + np.bitwise_count(nodes & (here - np.uint64(1)))
-                place_of[(nodes & here) == 0] = len(known.odds) - 1
-                inputs.append(known.odds[place_of].astype(np.float32))
+                row = context[at]
+                nodes = np.repeat(known.nodes[row], length)
+                odds = known.odds[np.repeat(known.first[row], length) + np.bitwise_count(nodes & below)].astype(np.float32)
+                inputs.append(odds * ((nodes & here) != 0))
             mixed = sum(w[gate] * x for w, x in zip(weights, inputs, strict=True))
             level = text[which] * LEVELS + np.clip(mixed + LEVELS / 2, 0, LEVELS - 1).astype(np.int32)
             sign = 2 * wanted - 1
@@ -241,10 +284,9 @@ def _symbol_counts(model: Model) -> Callable[[Iterator[pa.RecordBatch]], Iterato
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, counts = [], []
         for batch in batches:
-            for part in in_chunks(batch, size=1 << 22):
-                data, bounds = _bytes(part.column(0))
-                symbols = model.code[data].astype(np.uint64)
-                for context in _contexts(data, bounds):
+            for part in in_chunks(batch):
+                symbols, _, contexts = _read(part.column(0), model.code)
+                for context in contexts:
                     pair = np.sort(context | symbols)
                     first = np.flatnonzero(np.diff(pair, prepend=~pair[:1]))
                     pairs.append(pair[first])
@@ -295,11 +337,10 @@ def train(texts: DataFrame) -> Model:
     """A model of all rows of ``texts(text)``, with an entry for every context that occurs in them."""
     rows = texts.select(F.coalesce("text", F.lit("")).alias("text"))
     found = rows.mapInArrow(_byte_counts, "byte long, n long").groupBy("byte").agg(F.sum("n").alias("n")).where("n > 0").collect()
-    code, weights = np.full(256, ESCAPE, np.uint8), np.ones(SYMBOLS)
-    for place, row in enumerate(sorted(found, key=lambda r: (-r.n, r.byte))):
-        code[row.byte] = min(place, END) if place < END else ESCAPE
-        weights[code[row.byte]] += row.n
-    weights[END] += weights.sum() / 1000
+    counts = np.zeros(256, np.int64)
+    for row in found:
+        counts[row.byte] = row.n
+    code, weights = spelling(counts)
     model = Model(code, weights)
 
     def finished(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

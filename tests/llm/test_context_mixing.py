@@ -44,11 +44,10 @@ def test_scores(spark, monkeypatch, frequent):
 
 def test_probabilities_of_all_next_symbols_sum_to_one():
     rnd = np.random.default_rng(0)
-    code = np.full(256, cm.ESCAPE, np.uint8)
-    code[97:130] = np.arange(33)
+    code, _ = cm.spelling(np.bincount(np.arange(97, 130), minlength=256))
+    assert len({(a, b) if a >= cm.ESCAPE else a for a, b in code.T.tolist()}) == 257
     model = cm.Model(code, rnd.random(cm.SYMBOLS))
-    data, bounds = cm._bytes(pa.array(["", "abc", "z" * 5000]))
-    contexts = np.unique(np.concatenate(cm._contexts(data, bounds)))
+    contexts = np.unique(np.concatenate(cm._read(pa.array(["", "abc", "z" * 5000]), code)[2]))
     pairs = (contexts[:, None] | np.arange(cm.SYMBOLS, dtype=np.uint64)).reshape(-1)
     model.contexts = cm.Contexts([model.learned(pairs, rnd.integers(0, 3, len(pairs)))])
     spelled = 2.0 ** -model.length
@@ -87,8 +86,20 @@ def test_every_context_keeps_its_own_counts(spark):
     for i in range(4, 30):
         context, sides = texts[0][i - 4 : i], [0, 0]
         for (before, after), n in follows.items():
-            sides[root(model.code[ord(after)])] += n * (before == context)
+            sides[root(model.code[0, ord(after)])] += n * (before == context)
         sides[root(cm.END)] += sum(t.endswith(context) for t in texts)
         # The root has the highest number of all decisions.
         odds = model.contexts.odds[model.contexts.first[at[i] + 1] - 1]
         assert odds == pytest.approx(math.log((sides[1] + cm.PRIOR) / (sides[0] + cm.PRIOR)), abs=0.01)
+
+
+def test_rare_bytes_are_learned(spark):
+    # Made-up texts: mostly Latin letters and signs that fill the frequent symbols, and a few Thai and Greek words.
+    rnd = random.Random(5)
+    signs = "abcdefghijklmnopqrstuvwxyz0123456789!#$%&()*+,-./:;<=>?@[]^_{|}~ "
+    latin = ["".join(rnd.choice(signs) for _ in range(3000)) for _ in range(60)]
+    words = ["สวัสดี", "ขอบคุณ", "ภาษา", "λόγος", "φύσις"]
+    other = [" ".join(rnd.choice(words) for _ in range(40)) for _ in range(50)]
+    model = cm.train(spark.createDataFrame([(t,) for t in latin + other[:40]], "text string"))
+    size = sum(len(t.encode()) for t in other[40:])
+    assert model.bits(pa.array(other[40:])).sum() / size < 1
