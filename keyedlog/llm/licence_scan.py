@@ -3,7 +3,7 @@
 The automaton holds every run of words of all templates. Streaming a text through it gives, at each
 word, the longest run ending there that some template has (matching statistics). Long
 runs of one template that follow each other are chained into a span, and a span that covers
-enough of the template earns its label. Fixed phrases are read off the same states wherever they stand.
+enough of the template, with the words that tell the licence and its version from others, earns its label. Fixed phrases are read off the same states wherever they stand.
 """
 
 from __future__ import annotations
@@ -22,18 +22,42 @@ PHRASES = {
     "apache license version 2": "apache-2",
     "cc by nc": "cc-by-nc",
 }
+_GNU_NOTICE = "you can redistribute it and or modify it under the terms of the %s public license as published by the free software foundation either %s of the license"
+_GNU = [
+    ("gpl-2", "GNU GENERAL", "2"),
+    ("gpl-3", "GNU GENERAL", "3"),
+    ("lgpl-2", "GNU LIBRARY general", "2"),
+    ("lgpl-2.1", "GNU LESSER general", "2 1"),
+    ("lgpl-3", "GNU LESSER general", "3"),
+    ("agpl-3", "GNU AFFERO general", "3"),
+]
+_CREATIVE_COMMONS = [
+    ("cc-by", "ATTRIBUTION"),
+    ("cc-by-sa", "ATTRIBUTION SHAREALIKE"),
+    ("cc-by-nc", "ATTRIBUTION NONCOMMERCIAL"),
+    ("cc-by-nd", "ATTRIBUTION NODERIVS"),
+    ("cc-by-nd", "ATTRIBUTION NODERIVATIVES"),
+    ("cc-by-nc-sa", "ATTRIBUTION NONCOMMERCIAL SHAREALIKE"),
+    ("cc-by-nc-nd", "ATTRIBUTION NONCOMMERCIAL NODERIVS"),
+    ("cc-by-nc-nd", "ATTRIBUTION NODERIVS NONCOMMERCIAL"),
+    ("cc-by-nc-nd", "ATTRIBUTION NONCOMMERCIAL NODERIVATIVES"),
+]
+# Neighbouring words in capitals tell a licence or its version from others: they must stand in the text together.
 TEMPLATES = [
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
-    ("apache-2", "licensed under the apache license version 2 0 you may not use this file except in compliance with the license"),
-    ("apache-2", "licensed under the apache license version 2 0"),
-    ("gpl-3", "this work is licensed under the gnu general public license version 3"),
-    ("gpl-3", "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license"),
-    ("gpl-2", "licensed under the gnu general public license version 2"),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby GRANTED PROVIDED THAT the above copyright notice and this permission notice appear in all copies"),
+    ("apache-2", "licensed under the APACHE LICENSE VERSION 2 0 you may not use this file except in compliance with the license"),
+    ("apache-2", "licensed under the APACHE LICENSE VERSION 2 0"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
-    ("cc-by", "this work is licensed under a creative commons attribution 4 0 international license"),
-    ("cc-by-nc", "licensed under a creative commons attribution noncommercial 4 0 international license"),
-    ("cc-by-sa", "licensed under a creative commons attribution sharealike 4 0 international license"),
-    ("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0"),
+    ("mpl-2", "this source code form is subject to the terms of the mozilla PUBLIC LICENSE V 2 0"),
+    *((label, _GNU_NOTICE % (name, f"VERSION {version}")) for label, name, version in _GNU),
+    *((label, f"under the {name} public LICENSE {v}{version}") for label, name, version in _GNU for v in ("VERSION ", "V")),
+    *(
+        (label, f"under {article} creative COMMONS {name} {version}")
+        for label, name in _CREATIVE_COMMONS
+        for version in ("1 0", "2 0", "2 5", "3 0", "4 0")
+        for article in ("a", "the")
+    ),
 ]
 LEAST_RUN = 3
 MOST_GAP = 5
@@ -45,7 +69,8 @@ class Automaton:
 
     def __init__(self, phrases: dict[str, str], templates: list[tuple[str, str]]) -> None:
         self.phrases = [(p.split(), label) for p, label in phrases.items()]
-        self.templates = [(t.split(), label) for label, t in templates]
+        self.templates = [(t.lower().split(), label) for label, t in templates]
+        self.needed = [self._capitals(t.split()) for _, t in templates]
         texts = [t for t, _ in self.templates] + [p for p, _ in self.phrases]
         vocabulary = sorted({w for t in texts for w in t})
         hashes = split_words(pa.array(vocabulary)).hashes
@@ -59,6 +84,7 @@ class Automaton:
             last = 0
             for word in text:
                 last = self._extend(last, word)
+        self.coded = coded[: len(self.templates)]
         self.ends: list[dict[int, int]] = [{} for _ in self.length]
         self.found: list[list[tuple[int, int]]] = [[] for _ in self.length]
         for template, text in enumerate(coded[: len(self.templates)]):
@@ -77,6 +103,16 @@ class Automaton:
         for state in sorted(range(1, len(self.length)), key=self.length.__getitem__):
             self.found[state] = self.found[state] + self.found[self.link[state]]
 
+    @staticmethod
+    def _capitals(words: list[str]) -> list[tuple[int, int]]:
+        """(start, end) of each run of words in capitals; digits belong to the run before them."""
+        runs: list[tuple[int, int]] = []
+        for i, word in enumerate(words):
+            follows = bool(runs) and runs[-1][1] == i
+            if word.isupper() or (follows and word.isdigit()):
+                runs = [*runs[:-1], (runs[-1][0], i + 1)] if follows else [*runs, (i, i + 1)]
+        return runs
+
     def _new(self, length: int, link: int, following: dict[int, int]) -> int:
         self.length.append(length)
         self.link.append(link)
@@ -140,8 +176,11 @@ class Automaton:
                 length = length + 1 if state else 0
                 places += [(place - n, phrase) for n, phrase in self.found[state] if n <= length]
                 follows = words[place - first] if place - first < len(words) else -1
-                if length >= LEAST_RUN and follows not in self.next[state]:
+                if length >= LEAST_RUN:
                     for template, end in self.ends[state].items():
+                        # A run ends where its own template goes on differently, though another may not.
+                        if self.coded[template][end : end + 1] == [follows]:
+                            continue
                         self._chain(chains, spans, template, (place - length, place, end, length))
         for template, chain in chains.items():
             self._close(spans, template, chain)
@@ -157,7 +196,7 @@ class Automaton:
     def _close(self, spans: list, template: int, chain: list[tuple[int, int, int, int]]) -> None:
         words, label = self.templates[template]
         covered = len({i for _, _, end, n in chain for i in range(end - n, end)}) / len(words)
-        if covered >= COVERED:
+        if covered >= COVERED and all(any(end - n <= a and b <= end for _, _, end, n in chain) for a, b in self.needed[template]):
             spans.append((chain[0][0], chain[-1][1], label, covered))
 
 

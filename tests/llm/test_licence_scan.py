@@ -5,10 +5,16 @@ from __future__ import annotations
 import random
 
 import pyarrow as pa
+import pytest
 
 from keyedlog.llm import licence_scan
 from keyedlog.llm.words import split_words
 
+GNU = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU %s Public License as "
+    "published by the Free Software Foundation, either version %s of the License, or (at your option) any later version."
+)
+
 
 def test_phrases_equal_a_plain_search(spark):
     rnd = random.Random(4)
@@ -42,6 +48,26 @@ def test_notices_with_changed_words_are_covered():
     assert automaton.scan(split_words(pa.array(["the terms of this license and the file"])).hashes) == ([], [])
 
 
+@pytest.mark.parametrize(
+    ("notice", "labels"),
+    [
+        (GNU % ("General", "2"), {"gpl-2"}),
+        (GNU % ("General", "3"), {"gpl-3"}),
+        (GNU % ("Lesser General", "2.1"), {"lgpl-2.1"}),
+        (GNU % ("Lesser General", "3"), {"lgpl-3"}),
+        (GNU % ("Affero General", "3"), {"agpl-3"}),
+        ("This work is licensed under the GNU General Public License, version 2.", {"gpl-2"}),
+        ("This work is licensed under a Creative Commons Attribution 3.0 Unported License.", {"cc-by"}),
+        ("licensed under the Creative Commons Attribution-NonCommercial-ShareAlike 2.5 License", {"cc-by-nc-sa"}),
+        ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.", {"isc"}),
+        ("Licensed under the Apache License, Version 1.1", set()),
+    ],
+)
+def test_licences_and_versions_are_told_apart(notice, labels):
+    automaton = licence_scan.Automaton(licence_scan.PHRASES, licence_scan.TEMPLATES)
+    assert {s[2] for s in automaton.scan(split_words(pa.array([notice])).hashes)[1]} == labels
+
+
 def test_automaton_knows_exactly_the_runs_of_its_texts():
     rnd = random.Random(8)
     texts = [" ".join(rnd.choice("abc") for _ in range(rnd.randrange(2, 14))) for _ in range(12)]
