@@ -23,7 +23,7 @@ TOP = 5
 SCALE = 256
 BLOCK = 4096
 QUERY_BLOCK = 1024
-DEPTHS = (0.25, 0.6)
+DEPTHS = (0.25, 0.6, 0.9)
 
 
 def _blocks(vectors: DataFrame, size: int) -> DataFrame:

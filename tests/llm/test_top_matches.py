@@ -30,3 +30,14 @@ def test_equals_brute_force(spark, monkeypatch, block):
     assert Counter(map(tuple, found.collect())) == expected
     assert top_matches.top_matches(table.limit(0), F.col("vec_id") % 10 == 0).count() == 0
     assert top_matches.top_matches(table.limit(1), F.lit(True)).count() == 0
+
+
+def test_lists_of_evenly_spread_vectors_are_not_read_to_their_ends(monkeypatch):
+    rnd = np.random.default_rng(6)
+    vectors = np.floor(rnd.normal(size=(2000, 64)) * 1000)
+    whole = vectors[:20] @ vectors.T
+    compared, products = [], top_matches.products
+    monkeypatch.setattr(top_matches, "products", lambda a, b: compared.append(len(a) * len(b)) or products(a, b))
+    found = {row: at.tolist() for row, at, _ in top_matches.best_in_block(vectors[:20], vectors, np.arange(2000), 6)}
+    assert found == {row: np.lexsort((np.arange(2000), -own))[:6].tolist() for row, own in enumerate(whole)}
+    assert sum(compared) < whole.size / 4
