@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from keyedlog.llm import (
     context_mixing,
     decontamination,
+    fill_in_middle,
     licence_scan,
     mixing,
     near_copies,
     page_text,
+    secret_scan,
     token_files,
     top_matches,
     toxicity,
@@ -93,3 +95,28 @@ def top_matches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every page."""
     return page_text.extract_text(_table(spark, tables_dir, "pages"))
+
+
+def secret_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credentials in every document: counts and a checksum of the common kinds, and all places."""
+    found = secret_scan.scan_secrets(_table(spark, tables_dir, "documents"))
+    common = ["assign", "access", "hex"]
+
+    def places(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    return found.select(
+        "doc_id",
+        *(F.size(F.filter("spans", lambda s, kind=kind: s.kind == kind)).cast("long").alias(f"n_{kind}") for kind in common),
+        F.sha2(places(F.filter("spans", lambda s: s.kind.isin(common))), 256).alias("base_sha256"),
+        places(F.col("spans")).alias("spans"),
+    )
+
+
+def fill_in_middle_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document rearranged for fill-in-the-middle training, with checksums of the result and of the text restored from it."""
+    both = fill_in_middle.restore(fill_in_middle.fill_in_middle(_table(spark, tables_dir, "documents")))
+    return both.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2("restored", 256).alias("restored_sha256"),
+    )
