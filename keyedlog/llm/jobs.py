@@ -105,9 +105,12 @@ def secret_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     def places(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
 
+    def number(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+
     return found.select(
         "doc_id",
-        *(F.size(F.filter("spans", lambda s, kind=kind: s.kind == kind)).cast("long").alias(f"n_{kind}") for kind in common),
+        *map(number, common),
         F.sha2(places(F.filter("spans", lambda s: s.kind.isin(common))), 256).alias("base_sha256"),
         places(F.col("spans")).alias("spans"),
     )
