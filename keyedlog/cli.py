@@ -14,8 +14,10 @@ import argparse
 from pyspark.sql import SparkSession
 
 from keyedlog.plans import changelogs, colours, consumers, ingest, ledger, publishing, readings, text
+from keyedlog.plans.strict import STRICT_JOBS, halt_points_job, run_strictly
 from keyedlog.session import build_session
 from keyedlog.sources.logs import read_named_log
+from keyedlog.streaming import readings as readings_stream
 
 # Batch jobs by name; each reads the landed tables it needs from TABLES_DIR.
 JOBS = {
@@ -39,7 +41,7 @@ JOBS = {
     "decode_readings": readings.decode_readings_job,
     "reading_rejects": readings.reading_rejects_job,
     "keyed_max_final": readings.keyed_max_final_job,
-    "max_store_scan": readings.max_store_scan_job,
+    "max_store_scan": readings_stream.max_store_scan_job,
     "out_of_order_records": readings.out_of_order_records_job,
     "max_snapshots": readings.max_snapshots_job,
     "latest_by_key": changelogs.latest_by_key_job,
@@ -50,6 +52,8 @@ JOBS = {
     "offset_audit": consumers.offset_audit_job,
     "hot_keys": consumers.hot_keys_job,
     "idempotent_ingest": ingest.idempotent_ingest_job,
+    "halt_points": halt_points_job,
+    "balance_reconciliation": ledger.balance_reconciliation_job,
 }
 
 
@@ -73,7 +77,7 @@ def run(spark: SparkSession, job: str, tables_dir: str, output_dir: str) -> None
         ledger.running_balances(log).write.mode("errorifexists").parquet(f"{out}/updates")
         ledger.transaction_rejects(log).write.mode("errorifexists").parquet(f"{out}/rejects")
     elif job == "bank_balance_from_changelog":
-        ledger.run_restart_from_changelog(spark, tables_dir, out)
+        ledger.bank_balance_from_changelog_job(spark, tables_dir, output_dir=out)
     elif job == "publish_records":
         publishing.write_published(publishing.publish_records_job(spark, tables_dir), out)
     else:
@@ -86,9 +90,15 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("tables_dir")
     parser.add_argument("output_dir")
     parser.add_argument("--master", default=None)
+    parser.add_argument("--strict", action="store_true", help=f"stop at the first unusable record of a partition ({', '.join(STRICT_JOBS)})")
     args = parser.parse_args(argv)
+    if args.strict and args.job not in STRICT_JOBS:
+        parser.error(f"{args.job} has no strict mode")
     spark = build_session(f"keyedlog-{args.job}", master=args.master)
     try:
-        run(spark, args.job, args.tables_dir, args.output_dir)
+        if args.strict:
+            run_strictly(spark, args.job, args.tables_dir, args.output_dir)
+        else:
+            run(spark, args.job, args.tables_dir, args.output_dir)
     finally:
         spark.stop()

@@ -99,3 +99,14 @@ def classify_transactions(log: DataFrame) -> DataFrame:
 def wrap_int32(n: Column) -> Column:
     """Reduce a 64-bit integer to 32-bit two's complement, as if every addition wrapped."""
     return (F.pmod(F.pmod(n, F.lit(2**32)) + F.lit(2**31), F.lit(2**32)) - F.lit(2**31)).cast("int")
+
+
+def halves(n: Column) -> tuple[Column, Column]:
+    """(high, low) 32 bits of a BIGINT, the low half without sign; either half can be summed 2**31 times."""
+    return F.shiftright(n, 32), n.bitwiseAND(F.lit(2**32 - 1))
+
+
+def from_halves(high: Column, low: Column) -> Column:
+    """The BIGINT whose high and low halves add up to these sums; null where it needs more than 64 bits."""
+    carried = high + F.shiftright(low, 32)
+    return F.when(carried.between(-(2**31), 2**31 - 1), F.shiftleft(carried, 32).bitwiseOR(low.bitwiseAND(F.lit(2**32 - 1))))

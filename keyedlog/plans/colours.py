@@ -90,10 +90,10 @@ def run_colour_job(votes: DataFrame, side_log_path: str, counts_path: str) -> di
         F.count(F.when(F.col("clean"), 1)).alias("clean"),
         F.count(F.when((F.col("stage") == "parsed") & ~F.col("clean"), 1)).alias("other_colour"),
     )
-    traced.where("clean").select("user", "colour", "partition", "offset").write.mode("overwrite").parquet(side_log_path)
+    traced.where("clean").select("user", "colour", "partition", "offset").write.mode("errorifexists").parquet(side_log_path)
     metrics = observation.get
     clean = votes.sparkSession.read.schema("colour string").parquet(side_log_path)
-    clean.groupBy("colour").agg(F.count(F.lit(1)).alias("count")).write.mode("overwrite").parquet(counts_path)
+    clean.groupBy("colour").agg(F.count(F.lit(1)).alias("count")).write.mode("errorifexists").parquet(counts_path)
     return {stage: int(metrics.get(stage, 0)) for stage in STAGES}
 
 

@@ -12,14 +12,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyedlog.functions.times import epoch_millis, millis_to_text, parse_instant, truncate_to_millis
-from keyedlog.functions.transactions import classify_transactions, parsed_once, wrap_int32
+from keyedlog.functions.transactions import classify_transactions, from_halves, halves, parsed_once, wrap_int32
 from keyedlog.operators.changelog import restore_table
 from keyedlog.operators.fold import fold_by_key
 from keyedlog.operators.records import drop_copies, sized_broadcast
 from keyedlog.operators.scan import Running, running_aggregates
 from keyedlog.operators.transforms import RecordFn, filter_records, map_records
 from keyedlog.plans.consumers import resume_positions
+from keyedlog.session import new_run_dir
 from keyedlog.sources.logs import read_commits, read_named_log, table_path
+from keyedlog.sources.tables import KeyedTable
 
 LEDGER_LOG = "bank_transactions"
 BALANCE_CHANGELOG = "store_changelog"
@@ -103,33 +105,49 @@ def balances_int32(log: DataFrame) -> DataFrame:
     return balance_text(wrapped).select("key", "count", "balance", "time", "value")
 
 
-def balance_lookup(spark: SparkSession, log: DataFrame, accounts: list[str]) -> DataFrame:
+BALANCES = "key string, count bigint, balance bigint, time string, value string"
+
+
+def balance_store(spark: SparkSession, path: str) -> KeyedTable:
+    """The current balance of every account, as a keyed table at ``path``."""
+    return KeyedTable(spark, path, BALANCES, ["key"])
+
+
+def balance_lookup(store: KeyedTable, accounts: list[str]) -> DataFrame:
     """Current balance of each requested account (exact match), all null when it has none.
 
-    Records are filtered to the requested keys before copies are dropped and
-    before anything is aggregated.
+    Only the store's buckets of these accounts are read.
     """
-    wanted = list(dict.fromkeys(accounts))
-    requested = spark.createDataFrame([(a,) for a in wanted], "key string")
-    found = balances(log.where(F.col("key").isin(wanted)))
-    return found.join(F.broadcast(requested), on="key", how="right").select("key", "count", "balance", "time", "value")
+    return store.lookup(store.spark.createDataFrame([(account,) for account in accounts], "key string"))
 
 
-def running_balances(log: DataFrame) -> DataFrame:
-    """One balance update per usable transaction, in (partition, offset) order per account."""
-    typed = classify_transactions(log.select("key", "value", "partition", "offset"))
-    usable = typed.where(F.col("reason").isNull()).select(
-        "key", "partition", "offset", "amount", epoch_millis(F.col("time")).alias("ms")
-    )
+def running_totals(usable: DataFrame) -> DataFrame:
+    """Add to each transaction (key, partition, offset, amount, ms) its account's ``count``, ``high``, ``low`` and ``last_ms`` so far.
+
+    ``high`` and ``low`` are the sums of both halves of the amounts, which stay exact whatever the balance.
+    """
+    high, low = halves(F.col("amount"))
     running = running_aggregates(
-        usable,
+        usable.select("key", "partition", "offset", "ms", high.alias("_high"), low.alias("_low")),
         keys=["key"],
         order=["partition", "offset"],
         split_on="offset",
-        measures=[Running("count", "count"), Running("balance", "sum", "amount"), Running("last_ms", "max", "ms")],
+        measures=[Running("count", "count"), Running("high", "sum", "_high"), Running("low", "sum", "_low"), Running("last_ms", "max", "ms")],
         distinct_on=["partition", "offset"],
     )
-    running = running.withColumn("count", F.col("count").cast("long"))
+    return running.select("key", "partition", "offset", F.col("count").cast("long"), "high", "low", "last_ms")
+
+
+def running_balances(log: DataFrame) -> DataFrame:
+    """One balance update per usable transaction, in (partition, offset) order per account.
+
+    While a balance needs more than 64 bits it is null.
+    """
+    typed = classify_transactions(log.select("key", "value", "partition", "offset"))
+    usable = typed.where(F.col("reason").isNull()).select(
+        "key", "partition", "offset", "amount", epoch_millis(F.col("time")).alias("ms")
+    )
+    running = running_totals(usable).withColumn("balance", from_halves(F.col("high"), F.col("low")))
     return balance_text(running).select("key", "partition", "offset", "count", "balance", "time", "value")
 
 
@@ -230,62 +248,95 @@ def restored_balances(changelog: DataFrame) -> DataFrame:
     return typed.where(F.col("count").isNotNull() & F.col("balance").isNotNull() & F.col("last_ms").isNotNull())
 
 
-def balances_after_restart(changelog: DataFrame, log: DataFrame, commits: DataFrame, group: str = DEFAULT_GROUP) -> DataFrame:
-    """Balances of a job restarted from its store changelog and committed positions.
+def add_transactions(stored: DataFrame, log: DataFrame, positions: DataFrame) -> DataFrame:
+    """Balances (key, count, balance, last_ms) after the transactions at or past each partition's position.
 
-    Each partition of the transaction log is read from the group's latest
-    commit (offset 0 if never committed); the new transactions are added to the
-    restored balances.
+    ``positions(topic, partition, position)`` holds the first offset to read; other partitions are read from 0.
+    Accounts without new transactions have no row. A balance that leaves 64 bits is null from then on.
     """
-    positions = resume_positions(commits.where(F.col("group_id") == group)).select(
-        "topic", "partition", F.col("committed_offset").alias("position")
-    )
     # Only records past the positions are shuffled to drop their copies.
     new = typed_amounts(log).join(sized_broadcast(positions), on=["topic", "partition"], how="left")
     new = drop_copies(new.where(F.col("offset") >= F.coalesce(F.col("position"), F.lit(0))).drop("position"))
+    high, low = halves(F.col("amount"))
     added = new.groupBy("key").agg(
-        F.count(F.lit(1)).alias("n_new"), F.sum("amount").alias("sum_new"), F.max("ms").alias("ms_new")
+        F.count(F.lit(1)).alias("n_new"), F.sum(high).alias("high"), F.sum(low).alias("low"), F.max("ms").alias("ms_new")
     )
-    restored = restored_balances(changelog)
-    merged = restored.join(added, on="key", how="full").select(
+    had_high, had_low = halves(F.col("balance"))
+    known = F.col("count").isNotNull()
+    balance = from_halves(
+        F.col("high") + F.when(known, had_high).otherwise(0), F.col("low") + F.when(known, had_low).otherwise(0)
+    )
+    return added.join(stored, on="key", how="left").select(
         "key",
-        (F.coalesce("count", F.lit(0)) + F.coalesce("n_new", F.lit(0))).alias("count"),
-        (F.coalesce("balance", F.lit(0)) + F.coalesce("sum_new", F.lit(0))).alias("balance"),
+        (F.col("n_new") + F.coalesce("count", F.lit(0))).alias("count"),
+        balance.alias("balance"),
         F.greatest("last_ms", "ms_new").alias("last_ms"),
     )
-    return balance_text(merged).select("key", "count", "balance", "time", "value")
 
 
-def next_positions(log: DataFrame, commits: DataFrame, group: str = DEFAULT_GROUP) -> DataFrame:
-    """The positions to commit with the output: per partition, one past the last offset read.
+def committed_positions(commits: DataFrame, group: str = DEFAULT_GROUP) -> DataFrame:
+    """The group's latest position in each partition: (topic, partition, position)."""
+    latest = resume_positions(commits.where(F.col("group_id") == group))
+    return latest.select("topic", "partition", F.col("committed_offset").alias("position"))
+
+
+def next_positions(log: DataFrame, positions: DataFrame) -> DataFrame:
+    """Per partition, one past the last offset read; partitions with nothing new keep their position."""
+    ends = log.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end"))
+    merged = ends.join(positions, on=["topic", "partition"], how="full")
+    return merged.select("topic", "partition", F.greatest("end", "position").alias("position"))
+
+
+def reconciliation(changelog: DataFrame, log: DataFrame, commits: DataFrame, group: str = DEFAULT_GROUP) -> DataFrame:
+    """Accounts whose stored balance isn't what the transactions below the group's positions add up to.
 
-    Partitions with nothing new keep their previous position.
+    A side without the account has null columns. Partitions that the group never committed count as unread.
     """
-    previous = resume_positions(commits.where(F.col("group_id") == group)).select(
-        "topic", "partition", F.col("committed_offset").alias("previous")
+    consumed = typed_amounts(log).join(sized_broadcast(committed_positions(commits, group)), ["topic", "partition"])
+    high, low = halves(F.col("amount"))
+    recomputed = drop_copies(consumed.where("offset < position").drop("position")).groupBy("key").agg(
+        F.count(F.lit(1)).alias("recomputed_count"), from_halves(F.sum(high), F.sum(low)).alias("recomputed_balance")
     )
-    ends = log.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end"))
-    merged = ends.join(previous, on=["topic", "partition"], how="full")
-    return merged.select(
-        F.lit(group).alias("group_id"),
-        "topic",
-        "partition",
-        F.greatest("end", "previous").alias("committed_offset"),
-        F.current_timestamp().alias("commit_time"),
+    stored = restored_balances(changelog).select("key", F.col("count").alias("stored_count"), F.col("balance").alias("stored_balance"))
+    same = F.col("stored_count").eqNullSafe(F.col("recomputed_count")) & F.col("stored_balance").eqNullSafe(F.col("recomputed_balance"))
+    return stored.join(recomputed, "key", "full").where(~same).select(
+        "key", "stored_count", "stored_balance", "recomputed_count", "recomputed_balance"
     )
 
 
-def run_restart_from_changelog(spark: SparkSession, tables_dir: str, output_dir: str, group: str = DEFAULT_GROUP) -> None:
-    """Write the merged balances (one row per account) and the new positions under ``output_dir``.
+POSITIONS = "topic string, partition int, position bigint"
+STORED = "key string, count bigint, balance bigint, last_ms bigint"
+
+
+def stored_balances(spark: SparkSession, path: str) -> KeyedTable:
+    """The balances that :func:`continue_balances` keeps at ``path``; its note holds the positions they cover."""
+    return KeyedTable(spark, path, STORED, ["key"])
+
 
-    Both are written by one job run; the positions file lands after the
-    balances, so a reader that finds positions finds the balances they cover.
+def continue_balances(changelog: DataFrame, log: DataFrame, commits: DataFrame, path: str, group: str = DEFAULT_GROUP) -> KeyedTable:
+    """Bring the balances at ``path`` up to the end of the transaction log.
+
+    A first run restores them from the store's changelog and starts at the group's committed positions. Each
+    version of the balances lists the positions up to which it has read, in the same file that makes it
+    appear. The next run starts from there, so no transaction counts twice or is left out, wherever a run stops.
     """
-    commits = read_commits(spark, table_path(tables_dir, "consumer_offsets"))
-    log = read_named_log(spark, tables_dir, LEDGER_LOG)
-    merged = balances_after_restart(read_named_log(spark, tables_dir, BALANCE_CHANGELOG), log, commits, group)
-    merged.write.mode("errorifexists").parquet(f"{output_dir}/balances")
-    next_positions(log, commits, group).write.mode("errorifexists").parquet(f"{output_dir}/positions")
+    spark = log.sparkSession
+    store = stored_balances(spark, path)
+    versions = store.versions()
+    if versions:
+        version, stored = versions[-1] + 1, store.read()
+        positions = spark.createDataFrame([tuple(row) for row in store.note()], POSITIONS)
+    else:
+        version, stored, positions = 0, restored_balances(changelog), committed_positions(commits, group)
+    # One row per log partition. Taken first, so that records that land meanwhile wait for the next run.
+    reached = [tuple(row) for row in next_positions(log, positions).collect()]
+    ends = spark.createDataFrame(reached, POSITIONS).withColumnRenamed("position", "end")
+    landed = log.join(F.broadcast(ends), ["topic", "partition"]).where("offset < end").drop("end")
+    changed = add_transactions(stored, landed, positions)
+    if not versions:
+        changed = changed.unionByName(stored.join(changed, "key", "left_anti").select(*changed.columns))
+    store.write(version, changed, note=reached)
+    return store
 
 
 # Jobs over a folder of landed tables -------------------------------------------------
@@ -321,9 +372,10 @@ def bank_balance_int32_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def balance_lookup_job(spark: SparkSession, tables_dir: str, accounts: list[str] | None = None) -> DataFrame:
-    """Balances of requested accounts."""
-    log = read_named_log(spark, tables_dir, LEDGER_LOG)
-    return balance_lookup(spark, log, DEFAULT_LOOKUP_ACCOUNTS if accounts is None else accounts)
+    """Build the balance store from the transaction log and look up requested accounts in it."""
+    store = balance_store(spark, new_run_dir(spark, "balance-store"))
+    store.write(0, balances(read_named_log(spark, tables_dir, LEDGER_LOG)))
+    return balance_lookup(store, DEFAULT_LOOKUP_ACCOUNTS if accounts is None else accounts)
 
 
 def bank_balance_per_record_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -346,9 +398,26 @@ def producer_resends_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return producer_resends(read_named_log(spark, tables_dir, LEDGER_LOG))
 
 
-def bank_balance_from_changelog_job(spark: SparkSession, tables_dir: str, group: str = DEFAULT_GROUP) -> DataFrame:
-    """Balances after restoring the store changelog and reading past committed offsets."""
-    return balances_after_restart(
+def bank_balance_from_changelog_job(
+    spark: SparkSession, tables_dir: str, group: str = DEFAULT_GROUP, output_dir: str | None = None
+) -> DataFrame:
+    """Balances after restoring the store changelog and reading past committed offsets.
+
+    They are kept in ``output_dir`` (by default a new folder), and a run over the same folder goes on from them.
+    """
+    store = continue_balances(
+        read_named_log(spark, tables_dir, BALANCE_CHANGELOG),
+        read_named_log(spark, tables_dir, LEDGER_LOG),
+        read_commits(spark, table_path(tables_dir, "consumer_offsets")),
+        output_dir or new_run_dir(spark, "restarted-balances"),
+        group,
+    )
+    return balance_text(store.read()).select("key", "count", "balance", "time", "value")
+
+
+def balance_reconciliation_job(spark: SparkSession, tables_dir: str, group: str = DEFAULT_GROUP) -> DataFrame:
+    """Differences between the stored balances and the consumed transactions."""
+    return reconciliation(
         read_named_log(spark, tables_dir, BALANCE_CHANGELOG),
         read_named_log(spark, tables_dir, LEDGER_LOG),
         read_commits(spark, table_path(tables_dir, "consumer_offsets")),

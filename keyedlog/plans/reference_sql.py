@@ -7,11 +7,13 @@ used by the tests to check the jobs.
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 _HERE = Path(__file__).parent
 
 
 def reference_sql() -> dict[str, str]:
-    """Map of result name to DuckDB SQL text."""
-    return {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}
+    """Map of result name to DuckDB SQL text; ``<<name>>`` in a file stands for the query of another file."""
+    texts = {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}
+    return {name: re.sub("<<([a-z_]+)>>", lambda m: f"(\n{texts[m[1]]}\n)", text) for name, text in texts.items()}

@@ -16,7 +16,9 @@ from keyedlog.operators.records import drop_copies
 from keyedlog.operators.scan import Running, running_aggregates
 from keyedlog.operators.topk import top_with_ties
 from keyedlog.operators.transforms import flat_map_values
+from keyedlog.session import new_run_dir
 from keyedlog.sources.logs import read_named_log
+from keyedlog.sources.tables import KeyedTable
 
 TEXT_LOG = "text_lines"
 
@@ -58,15 +60,17 @@ def top_words(log: DataFrame, k: int = 10) -> DataFrame:
     return top_with_ties(word_counts(log), "count", k).select("word", "count", "rank")
 
 
-def word_count_lookup(spark: SparkSession, log: DataFrame, words: list[str]) -> DataFrame:
+def word_store(spark: SparkSession, path: str) -> KeyedTable:
+    """The current count of every word, as a keyed table at ``path``."""
+    return KeyedTable(spark, path, "word string, count bigint", ["word"])
+
+
+def word_count_lookup(store: KeyedTable, words: list[str]) -> DataFrame:
     """Current count of each requested word (exact match), null when it never occurs.
 
-    The word filter is pushed below the aggregation, so only requested words are counted.
+    Only the store's buckets of these words are read.
     """
-    wanted = list(dict.fromkeys(words))
-    requested = spark.createDataFrame([(w,) for w in wanted], "word string")
-    counts = word_counts(log).where(F.col("word").isin(wanted))
-    return counts.join(F.broadcast(requested), on="word", how="right").select("word", "count")
+    return store.lookup(store.spark.createDataFrame([(word,) for word in words], "word string"))
 
 
 def encoded_word_counts(log: DataFrame) -> DataFrame:
@@ -137,9 +141,10 @@ DEFAULT_LOOKUP_WORDS = ["drur", "taezeinglu", "Drur", "streams", "", " drur"]
 
 
 def word_count_lookup_job(spark: SparkSession, tables_dir: str, words: list[str] | None = None) -> DataFrame:
-    """Counts of requested words in the text log."""
-    log = read_named_log(spark, tables_dir, TEXT_LOG)
-    return word_count_lookup(spark, log, DEFAULT_LOOKUP_WORDS if words is None else words)
+    """Build the word store from the text log and look up requested words in it."""
+    store = word_store(spark, new_run_dir(spark, "word-store"))
+    store.write(0, word_counts(read_named_log(spark, tables_dir, TEXT_LOG)))
+    return word_count_lookup(store, DEFAULT_LOOKUP_WORDS if words is None else words)
 
 
 def encode_word_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:

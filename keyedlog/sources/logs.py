@@ -35,6 +35,9 @@ def log_schema(value_type: T.DataType = T.StringType()) -> T.StructType:
 STRING_LOG = log_schema(T.StringType())
 BINARY_LOG = log_schema(T.BinaryType())
 
+# Readings copied by several writers; landed_file is the number of the file that brought the row.
+MIRRORED_LOG = T.StructType([*BINARY_LOG.fields, T.StructField("landed_file", T.LongType(), True)])
+
 SEED_SCHEMA = T.StructType(
     [T.StructField("key", T.StringType(), True), T.StructField("value", T.LongType(), True)]
 )
@@ -57,6 +60,7 @@ LOG_TABLES = {
     "bank_transactions": STRING_LOG,
     "number_readings": BINARY_LOG,
     "store_changelog": STRING_LOG,
+    "mirrored_readings": MIRRORED_LOG,
 }
 
 

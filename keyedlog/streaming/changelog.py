@@ -1,9 +1,9 @@
 """Keeping a key-value table current from a changelog stream.
 
-The table is the state of a streaming max_by per key over (partition,
-offset): a record only replaces a key's value if it is later in the log, so a
-late-arriving older record never overwrites a newer one. Each micro-batch's
-changed keys are written to an update log; tombstones delete on read.
+Each micro-batch merges its upserts and tombstones into a keyed table that holds one row per key. A
+record only replaces a key's row if it is later in the log, so a late-arriving older record never
+overwrites a newer one. For that the table remembers the position of a deleted key's tombstone, as a row
+without a value that readers don't see.
 """
 
 from __future__ import annotations
@@ -12,33 +12,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from keyedlog.operators.changelog import latest_per_key
 from keyedlog.sources.logs import STRING_LOG, read_log_stream, table_path
-from keyedlog.streaming.runner import (
-    RunDirs,
-    await_done,
-    batch_folder_writer,
-    fresh_run,
-    latest_per_key,
-    read_batches,
-    start_options,
-    stream_path,
-)
+from keyedlog.sources.tables import KeyedTable
+from keyedlog.streaming.runner import RunDirs, await_done, batch_folder, fresh_run, start_options, stream_path
 
 COLUMNS = ["key", "value", "partition", "offset", "timestamp"]
 
 
+def _store(spark: SparkSession, run: RunDirs) -> KeyedTable:
+    # One layer, so that every read finds one row per key.
+    schema = "key string, value string, partition int, offset bigint, timestamp timestamp"
+    return KeyedTable(spark, run.output("table"), schema, ["key"], layers=1)
+
+
 def start_table_updates(stream: DataFrame, run: RunDirs, trigger: dict | None = None) -> StreamingQuery:
-    """Merge upserts and tombstones per key each micro-batch; log the changed keys."""
-    latest = F.max_by(F.struct("value", "partition", "offset", "timestamp"), F.struct("partition", "offset"))
-    table = stream.where(F.col("key").isNotNull()).groupBy("key").agg(latest.alias("_r")).select("key", "_r.*")
-    writer = table.writeStream.outputMode("update").foreachBatch(batch_folder_writer(run.output()))
-    return start_options(writer, run.checkpoint(), trigger, None).start()
+    """Merge upserts and tombstones per key each micro-batch; log the changed keys.
+
+    Copies change nothing, so the log needs no cleaning first.
+    """
+    spark = stream.sparkSession
+    table = _store(spark, run)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        latest = latest_per_key(batch.select(*COLUMNS))
+        known = table.read(batch_id, near=latest).select("key", F.struct("partition", "offset").alias("known"))
+        later = F.col("known").isNull() | (F.struct("partition", "offset") > F.col("known"))
+        out = batch_folder(run.output(), batch_id)
+        latest.join(known, "key", "left").where(later).select(*COLUMNS).write.mode("overwrite").parquet(out)
+        table.write(batch_id, spark.read.schema(latest.schema).parquet(out))
+
+    return start_options(stream.writeStream.foreachBatch(merge), run.checkpoint(), trigger, run.name("table")).start()
 
 
 def current_table(spark: SparkSession, run: RunDirs) -> DataFrame:
-    """The table now: latest update per key, keys whose latest record is a tombstone left out."""
-    updates = read_batches(spark, run.output())
-    return latest_per_key(updates, ["key"], ["partition", "offset"]).where(F.col("value").isNotNull()).select(*COLUMNS)
+    """The table now, without deleted keys."""
+    return _store(spark, run).read().where(F.col("value").isNotNull()).select(*COLUMNS)
 
 
 def latest_by_key_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:

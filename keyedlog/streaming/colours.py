@@ -1,6 +1,6 @@
 """The streaming vote job: a side log of clean votes, rejects, and running colour counts.
 
-Two queries read the same stream, each with its own checkpoint: one appends
+Two queries read the same clean log, each with its own checkpoint: one appends
 clean votes (and the rejects) per micro-batch, the other keeps the counts as
 state and logs changed counts.
 """
@@ -13,24 +13,23 @@ from pyspark.sql.streaming import StreamingQuery
 
 from keyedlog.functions.votes import classify_votes, invalid_reason
 from keyedlog.sources.logs import STRING_LOG, read_log_stream, table_path
+from keyedlog.sources.tables import KeyedTable
+from keyedlog.streaming.ingest import ingested
 from keyedlog.streaming.runner import (
     RunDirs,
     await_done,
-    batch_folder_writer,
     fresh_run,
-    latest_per_key,
-    read_batches,
+    keep_updates,
     start_options,
     stream_path,
 )
-from keyedlog.streaming.text import distinct_records
 
 VOTE_LOG = "colour_votes"
 
 
-def start_vote_logs(stream: DataFrame, run: RunDirs, trigger: dict | None = None) -> StreamingQuery:
+def start_vote_logs(records: DataFrame, run: RunDirs, trigger: dict | None = None) -> StreamingQuery:
     """Append each micro-batch's clean votes to the side log and its invalid votes to rejects."""
-    votes = classify_votes(distinct_records(stream).select("value", "topic", "partition", "offset"))
+    votes = classify_votes(records.select("value", "topic", "partition", "offset"))
     votes = votes.withColumn("reason", invalid_reason(F.col("value")))
     side_log = run.output("votes")
     rejects = run.output("rejects")
@@ -48,15 +47,20 @@ def start_vote_logs(stream: DataFrame, run: RunDirs, trigger: dict | None = None
             batch.unpersist()
 
     writer = votes.writeStream.outputMode("append").foreachBatch(write)
-    return start_options(writer, run.checkpoint("votes"), trigger, None).start()
+    return start_options(writer, run.checkpoint("votes"), trigger, run.name("votes")).start()
 
 
-def start_colour_counts(stream: DataFrame, run: RunDirs, trigger: dict | None = None) -> StreamingQuery:
+def colour_store(spark: SparkSession, run: RunDirs) -> KeyedTable:
+    """The current count of every colour."""
+    return KeyedTable(spark, run.output("colours"), "colour string, count bigint", ["colour"], buckets=1)
+
+
+def start_colour_counts(records: DataFrame, run: RunDirs, trigger: dict | None = None) -> StreamingQuery:
     """Keep clean votes per colour as state and log changed counts per micro-batch."""
-    votes = classify_votes(distinct_records(stream).select("value", "topic", "partition", "offset"))
+    votes = classify_votes(records.select("value", "topic", "partition", "offset"))
     counts = votes.where("clean").groupBy("colour").count()
-    writer = counts.writeStream.outputMode("update").foreachBatch(batch_folder_writer(run.output("counts")))
-    return start_options(writer, run.checkpoint("counts"), trigger, None).start()
+    writer = counts.writeStream.outputMode("update").foreachBatch(keep_updates(run.output("counts"), colour_store(records.sparkSession, run)))
+    return start_options(writer, run.checkpoint("counts"), trigger, run.name("colour_counts")).start()
 
 
 def vote_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,6 +71,6 @@ def vote_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def colour_counts_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run both vote queries to the end of the input; return the latest count per colour."""
     run = fresh_run(spark, "colour-stream")
-    await_done(start_vote_logs(vote_stream(spark, tables_dir), run), start_colour_counts(vote_stream(spark, tables_dir), run))
-    updates = read_batches(spark, run.output("counts"))
-    return latest_per_key(updates, ["colour"]).select("colour", "count")
+    votes = ingested(vote_stream(spark, tables_dir), run)
+    await_done(start_vote_logs(votes, run), start_colour_counts(votes, run))
+    return colour_store(spark, run).read()

@@ -12,65 +12,60 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keyedlog.functions.times import epoch_millis
-from keyedlog.functions.transactions import classify_transactions
-from keyedlog.operators.scan import Running, running_aggregates
-from keyedlog.plans.ledger import balance_text
-from keyedlog.session import cut_lineage
+from keyedlog.functions.transactions import classify_transactions, from_halves
+from keyedlog.plans.ledger import balance_store, balance_text, running_totals
 from keyedlog.sources.logs import STRING_LOG, read_log_stream, table_path
+from keyedlog.sources.tables import KeyedTable
+from keyedlog.streaming.ingest import ingested, start_ingest
 from keyedlog.streaming.runner import (
     RunDirs,
     await_done,
     batch_folder,
-    batch_folder_writer,
     fresh_run,
-    latest_per_key,
+    keep_updates,
     read_batches,
     read_state,
     start_options,
     stream_path,
 )
-from keyedlog.streaming.text import distinct_records
 
 LEDGER_LOG = "bank_transactions"
 BALANCE_COLUMNS = ["key", "count", "balance", "time", "value"]
 
 
-def classified_stream(stream: DataFrame) -> DataFrame:
-    """Each transaction record once, classified and typed."""
-    return classify_transactions(distinct_records(stream.select("key", "value", "topic", "partition", "offset", "timestamp")))
+def classified_stream(records: DataFrame) -> DataFrame:
+    """Transaction records, each once, classified and typed."""
+    return classify_transactions(records.select("key", "value", "topic", "partition", "offset", "timestamp"))
 
 
-def start_rejects(stream: DataFrame, run: RunDirs, trigger: dict | None = None) -> StreamingQuery:
+def start_rejects(records: DataFrame, run: RunDirs, trigger: dict | None = None) -> StreamingQuery:
     """Append unusable transactions with their reasons to the quarantine log."""
-    rejects = classified_stream(stream).where(F.col("reason").isNotNull()).select(
+    rejects = classified_stream(records).where(F.col("reason").isNotNull()).select(
         "key", "value", "partition", "offset", "reason"
     )
     writer = rejects.writeStream.format("parquet").option("path", run.output("rejects")).outputMode("append")
-    return start_options(writer, run.checkpoint("rejects"), trigger, None).start()
+    return start_options(writer, run.checkpoint("rejects"), trigger, run.name("rejects")).start()
 
 
-def start_balances(
-    stream: DataFrame, run: RunDirs, trigger: dict | None = None, name: str | None = None
-) -> StreamingQuery:
-    """Keep (count, balance, last time) per account as named state; log changed balances.
+def balances(spark: SparkSession, run: RunDirs) -> KeyedTable:
+    """The balance store that a run keeps current."""
+    return balance_store(spark, run.output("current"))
+
+
+def start_balances(records: DataFrame, run: RunDirs, trigger: dict | None = None) -> StreamingQuery:
+    """Keep (count, balance, last time) per account as named state; log changed balances and merge them into the balance store.
 
     An account whose sum leaves 64 bits gets a null balance; the others are unaffected.
     """
-    usable = classified_stream(stream).where(F.col("reason").isNull())
+    usable = classified_stream(records).where(F.col("reason").isNull())
     totals = usable.groupBy("key").agg(
         F.count(F.lit(1)).alias("count"),
         F.try_sum("amount").alias("balance"),
         F.max(epoch_millis(F.col("time"))).alias("last_ms"),
     )
-    writer = totals.writeStream.outputMode("update").foreachBatch(
-        batch_folder_writer(run.output("balances"), lambda b: balance_text(b).select(*BALANCE_COLUMNS))
-    )
-    return start_options(writer, run.checkpoint("balances"), trigger, name).start()
-
-
-def balances_from_log(spark: SparkSession, run: RunDirs) -> DataFrame:
-    """Current balances: each account's latest update."""
-    return latest_per_key(read_batches(spark, run.output("balances")), ["key"]).select(*BALANCE_COLUMNS)
+    keep = keep_updates(run.output("balances"), balances(records.sparkSession, run), balance_text)
+    writer = totals.writeStream.outputMode("update").foreachBatch(keep)
+    return start_options(writer, run.checkpoint("balances"), trigger, run.name("balances")).start()
 
 
 def balances_from_state(spark: SparkSession, run: RunDirs) -> DataFrame:
@@ -82,64 +77,40 @@ def balances_from_state(spark: SparkSession, run: RunDirs) -> DataFrame:
     return balance_text(renamed).select(*BALANCE_COLUMNS)
 
 
-def balance_state_lookup(spark: SparkSession, run: RunDirs, accounts: list[str]) -> DataFrame:
-    """Current balance state of each requested account, all null when unseen."""
-    wanted = list(dict.fromkeys(accounts))
-    requested = spark.createDataFrame([(a,) for a in wanted], "key string")
-    found = balances_from_state(spark, run).where(F.col("key").isin(wanted))
-    return found.join(F.broadcast(requested), on="key", how="right").select(*BALANCE_COLUMNS)
-
+TOTALS = "key string, count bigint, high bigint, low bigint, last_ms bigint"
 
-TOTALS = "key string, count bigint, balance bigint, last_ms bigint"
 
-
-def start_running_balances(stream: DataFrame, run: RunDirs, trigger: dict | None = None) -> StreamingQuery:
+def start_running_balances(records: DataFrame, run: RunDirs, trigger: dict | None = None) -> StreamingQuery:
     """Write one balance update per usable transaction, exactly once.
 
     A micro-batch applies its transactions in (partition, offset) order by a blocked
     scan, so that a busy account spreads over many tasks, and adds the totals that the
-    batch before it left. A replayed batch starts from the same totals and replaces what it wrote.
+    batches before it left. Only the totals of its own accounts are written anew.
     """
-    usable = classified_stream(stream).where(F.col("reason").isNull()).select(
+    usable = classified_stream(records).where(F.col("reason").isNull()).select(
         "key", "partition", "offset", "amount", epoch_millis(F.col("time")).alias("ms")
     )
-    totals = run.output("totals")
-    stream.sparkSession.createDataFrame([], TOTALS).write.mode("overwrite").parquet(batch_folder(totals, -1))
+    spark = records.sparkSession
+    totals = KeyedTable(spark, run.output("totals"), TOTALS, ["key"])
+    earlier = {name: f"before_{name}" for name in totals.columns if name != "key"}
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = cut_lineage(batch)
-        before = batch.sparkSession.read.schema(TOTALS).parquet(batch_folder(totals, batch_id - 1))
-        running = running_aggregates(
-            rows,
-            keys=["key"],
-            order=["partition", "offset"],
-            split_on="offset",
-            measures=[Running("n", "count"), Running("added", "sum", "amount"), Running("newest", "max", "ms")],
-        )
-        updates = running.join(before, on="key", how="left").select(
-            "key",
-            "partition",
-            "offset",
-            (F.col("n") + F.coalesce("count", F.lit(0))).alias("count"),
-            (F.col("added") + F.coalesce("balance", F.lit(0))).alias("balance"),
-            F.greatest("newest", "last_ms").alias("last_ms"),
-        )
-        updates.write.mode("overwrite").parquet(batch_folder(run.output("running"), batch_id))
-        new = rows.select("key", F.lit(1).cast("long").alias("count"), F.col("amount").alias("balance"), F.col("ms").alias("last_ms"))
-        merged = before.unionByName(new).groupBy("key").agg(
-            F.sum("count").alias("count"), F.sum("balance").alias("balance"), F.max("last_ms").alias("last_ms")
-        )
-        merged.write.mode("overwrite").parquet(batch_folder(totals, batch_id))
-
-    return start_options(usable.writeStream.foreachBatch(apply), run.checkpoint("running"), trigger, None).start()
-
-
-def start_ingest(stream: DataFrame, run: RunDirs, trigger: dict | None = None) -> StreamingQuery:
-    """Append each record identity once, all columns unchanged, however late copies arrive."""
-    columns = ["key", "value", "topic", "partition", "offset", "timestamp"]
-    out = distinct_records(stream.select(*columns))
-    writer = out.writeStream.format("parquet").option("path", run.output("ingest")).outputMode("append")
-    return start_options(writer, run.checkpoint("ingest"), trigger, None).start()
+        before = totals.read(batch_id).withColumnsRenamed(earlier)
+        summed = {name: F.col(name) + F.coalesce(f"before_{name}", F.lit(0)) for name in ("count", "high", "low")}
+        updates = running_totals(batch).join(before, "key", "left").withColumns(summed)
+        updates = updates.withColumn("last_ms", F.greatest("last_ms", "before_last_ms")).drop(*earlier.values())
+        out = batch_folder(run.output("running"), batch_id)
+        updates.write.mode("overwrite").parquet(out)
+        last = F.max_by(F.struct("count", "high", "low", "last_ms"), "count").alias("last")
+        totals.write(batch_id, spark.read.schema(updates.schema).parquet(out).groupBy("key").agg(last).select("key", "last.*"))
+
+    return start_options(usable.writeStream.foreachBatch(apply), run.checkpoint("running"), trigger, run.name("running")).start()
+
+
+def running_updates(spark: SparkSession, run: RunDirs) -> DataFrame:
+    """All updates of :func:`start_running_balances`: key, partition, offset, count, balance, time and value."""
+    updates = read_batches(spark, run.output("running")).withColumn("balance", from_halves(F.col("high"), F.col("low")))
+    return balance_text(updates).select("key", "partition", "offset", "count", "balance", "time", "value")
 
 
 def ledger_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -147,30 +118,34 @@ def ledger_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: i
     return read_log_stream(spark, stream_path(table_path(tables_dir, LEDGER_LOG)), STRING_LOG, max_files_per_trigger)
 
 
-def bank_balance_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Streamed balances with quarantine, returned as the latest update per account."""
+def _balance_run(spark: SparkSession, tables_dir: str) -> RunDirs:
+    """The balance job with its quarantine, run to the end of the transaction log."""
     run = fresh_run(spark, "balance-stream")
-    await_done(start_balances(ledger_stream(spark, tables_dir), run), start_rejects(ledger_stream(spark, tables_dir), run))
-    return balances_from_log(spark, run)
+    records = ingested(ledger_stream(spark, tables_dir), run)
+    await_done(start_balances(records, run), start_rejects(records, run))
+    return run
+
+
+def bank_balance_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streamed balances, from the balance store; the quarantine is written beside it."""
+    return balances(spark, _balance_run(spark, tables_dir)).read()
 
 
 def ledger_rejects_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quarantine log that the streaming balance job writes next to its balances."""
-    run = fresh_run(spark, "balance-stream")
-    await_done(start_balances(ledger_stream(spark, tables_dir), run), start_rejects(ledger_stream(spark, tables_dir), run))
+    run = _balance_run(spark, tables_dir)
     return spark.read.parquet(run.output("rejects")).select("key", "value", "partition", "offset", "reason")
 
 
 def bank_balance_per_record_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streamed per-transaction balance updates."""
     run = fresh_run(spark, "running-balance-stream")
-    await_done(start_running_balances(ledger_stream(spark, tables_dir), run))
-    out = read_batches(spark, run.output("running"))
-    return balance_text(out).select("key", "partition", "offset", "count", "balance", "time", "value")
+    await_done(start_running_balances(ingested(ledger_stream(spark, tables_dir), run), run))
+    return running_updates(spark, run)
 
 
 def idempotent_ingest_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streamed ingest of the transaction log without copies."""
     run = fresh_run(spark, "ingest-stream")
     await_done(start_ingest(ledger_stream(spark, tables_dir), run))
-    return spark.read.parquet(run.output("ingest")).select("key", "value", "topic", "partition", "offset", "timestamp")
+    return spark.read.parquet(run.output("log")).select("key", "value", "topic", "partition", "offset", "timestamp")

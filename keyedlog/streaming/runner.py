@@ -11,6 +11,7 @@ replays that batch, which makes the write idempotent.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keyedlog.session import new_run_dir, use_rocksdb_state
+from keyedlog.sources.tables import KeyedTable
 
 # Seconds between looks at whether one of several queries has failed.
 POLL_S = 1
@@ -35,6 +37,10 @@ class RunDirs:
     def output(self, name: str = "main") -> str:
         return f"{self.root}/outputs/{name}"
 
+    def name(self, query: str) -> str:
+        """A query's name, which no other run shares: the run's folder and what the query keeps."""
+        return f"{self.root.rstrip('/').rsplit('/', 1)[-1]}/{query}"
+
 
 def fresh_run(spark: SparkSession, job: str) -> RunDirs:
     """Folders for a new run of ``job`` under the shared root; state stores in RocksDB."""
@@ -90,19 +96,22 @@ def batch_folder_writer(path: str, transform=None):
     return write
 
 
+def keep_updates(log: str, table: KeyedTable, transform: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> Callable[[DataFrame, int], None]:
+    """foreachBatch function that writes each micro-batch's changed rows to an update log and merges them into ``table``."""
+
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        changed = transform(batch).select(*table.columns)
+        changed.write.mode("overwrite").parquet(batch_folder(log, batch_id))
+        table.write(batch_id, table.spark.read.schema(changed.schema).parquet(batch_folder(log, batch_id)))
+
+    return keep
+
+
 def read_batches(spark: SparkSession, path: str) -> DataFrame:
     """All micro-batches written by :func:`batch_folder_writer`, with their ``batch_id``."""
     return spark.read.parquet(path)
 
 
-def latest_per_key(updates: DataFrame, keys: list[str], order: list[str] | None = None) -> DataFrame:
-    """Each key's latest update: greatest batch id, then greatest ``order`` columns."""
-    order_cols = ["batch_id", *(order or [])]
-    rest = [c for c in updates.columns if c not in keys and c != "batch_id"]
-    latest = F.max_by(F.struct(*rest), F.struct(*order_cols))
-    return updates.groupBy(*keys).agg(latest.alias("_u")).select(*keys, "_u.*")
-
-
 def state_operator_id(spark: SparkSession, checkpoint: str, operator_name: str) -> int:
     """Id of the first stateful operator called ``operator_name`` in a query's checkpoint."""
     meta = spark.read.format("state-metadata").load(checkpoint)

@@ -22,6 +22,7 @@ TABLES = [
     "store_changelog",
     "initial_maxima",
     "consumer_offsets",
+    "mirrored_readings",
 ]
 
 

@@ -3,11 +3,17 @@
 from __future__ import annotations
 
 import tempfile
+from collections import Counter
+
+import pytest
+from pyspark.errors import AnalysisException
 
 from keyedlog.cli import run
 from keyedlog.plans import ledger, text
+from keyedlog.plans.strict import UnusableRecordError, run_strictly
 from keyedlog.sources.logs import read_named_log
 from tests.conftest import data_dir, spark_rows
+from tests.logs import make_log
 
 
 def test_cli_writes_outputs(spark):
@@ -25,11 +31,32 @@ def test_cli_writes_outputs(spark):
     assert published.count() == lines.select("partition", "offset").distinct().count()
 
 
+def test_colour_job_never_overwrites(spark):
+    out = tempfile.mkdtemp(prefix="cli-") + "/colours"
+    run(spark, "colour_counts", data_dir("sf0.001"), out)
+    before = spark_rows(spark.read.parquet(f"{out}/votes"))
+    with pytest.raises(AnalysisException):
+        run(spark, "colour_counts", data_dir("sf0.001"), out)
+    assert spark_rows(spark.read.parquet(f"{out}/votes")) == before
+
+
+def test_strict_job_stops_at_the_first_unusable_record(spark):
+    tables, out = tempfile.mkdtemp(prefix="strict-"), tempfile.mkdtemp(prefix="cli-")
+    lines = [(None, "a b", 0, 0, 0), (None, "b", 0, 0, 2), (None, None, 0, 0, 5), (None, "never", 0, 0, 6), (None, "c", 0, 1, 0)]
+    make_log(spark, lines, topic="words").write.parquet(f"{tables}/text_lines.parquet")
+    with pytest.raises(UnusableRecordError, match="words, partition 0, offset 5: null_value"):
+        run_strictly(spark, "word_count", tables, f"{out}/words")
+    assert spark_rows(spark.read.parquet(f"{out}/words")) == Counter([("a", 1), ("b", 2), ("c", 1)])
+
+
 def test_block_size_setting_changes_nothing(spark):
-    lines = read_named_log(spark, data_dir("sf0.001"), "text_lines")
-    expected = spark_rows(text.word_count_per_record(lines))
+    """The setting reaches the plan and leaves the result as it is."""
+    log = read_named_log(spark, data_dir("sf0.001"), "bank_transactions")
+    expected = spark_rows(ledger.running_balances(log))
     spark.conf.set("keyedlog.scan.blockOffsets", "7")
     try:
-        assert spark_rows(text.word_count_per_record(lines)) == expected
+        found = ledger.running_balances(log)
+        assert "div 7" in found._jdf.queryExecution().toString()
+        assert spark_rows(found) == expected
     finally:
         spark.conf.unset("keyedlog.scan.blockOffsets")

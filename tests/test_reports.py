@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from keyedlog.operators.scan import Running, running_aggregates
 from keyedlog.operators.topk import top_with_ties
 from keyedlog.plans import colours, ledger, publishing, text
-from keyedlog.sources.logs import read_named_log
+from keyedlog.sources.logs import read_commits, read_named_log, table_path
 from tests.conftest import data_dir, spark_rows
 from tests.logs import make_log
 
@@ -113,17 +113,44 @@ def test_blocked_scan_equals_one_window(spark):
     assert spark_rows(got) == spark_rows(expected)
 
 
-def test_restart_from_changelog_writes_balances_and_positions(spark):
+def test_restarting_twice_counts_nothing_twice(spark):
+    """Each run starts at the positions that the one before left with its balances."""
     import tempfile
 
-    out = tempfile.mkdtemp(prefix="restart-out-") + "/job"
-    ledger.run_restart_from_changelog(spark, data_dir("sf0.001"), out)
-    balances = spark.read.parquet(f"{out}/balances")
-    assert spark_rows(balances) == spark_rows(ledger.bank_balance_from_changelog_job(spark, data_dir("sf0.001")))
-    positions = spark.read.parquet(f"{out}/positions").where("topic = 'ledger-transactions'")
     log = read_named_log(spark, data_dir("sf0.001"), "bank_transactions")
-    ends = {r["partition"]: r["e"] for r in log.groupBy("partition").agg((F.max("offset") + 1).alias("e")).collect()}
-    assert {r["partition"]: r["committed_offset"] for r in positions.collect()} == ends
+    changelog = read_named_log(spark, data_dir("sf0.001"), "store_changelog")
+    commits = read_commits(spark, table_path(data_dir("sf0.001"), "consumer_offsets"))
+    out = tempfile.mkdtemp(prefix="restart-out-") + "/job"
+    expected = spark_rows(ledger.bank_balance_from_changelog_job(spark, data_dir("sf0.001")))
+    ends = log.groupBy("partition").agg(F.max("offset").alias("last"))
+    part = log.join(F.broadcast(ends), "partition").where("offset <= last * 0.9").select(*log.columns)
+    for landed in (part, log, log):
+        store = ledger.continue_balances(changelog, landed, commits, out)
+    assert spark_rows(ledger.balance_text(store.read()).select("key", "count", "balance", "time", "value")) == expected
+    positions = {partition: position for topic, partition, position in store.note() if topic == "ledger-transactions"}
+    assert positions == {row["partition"]: row["last"] + 1 for row in ends.collect()}
+
+
+def test_running_balances_beyond_64_bits(spark):
+    """A balance is null while it needs more than 64 bits; other accounts and later updates are unaffected."""
+    big = 2**62
+    amounts = [("a", big), ("b", 1), ("a", big), ("a", -big), ("a", -big), ("a", -5), ("b", 2)]
+    log = make_log(spark, [(k, '{"amount":%d,"time":"2025-01-01T00:00:00Z"}' % n) for k, n in amounts])
+    found = {row["offset"]: row["balance"] for row in ledger.running_balances(log).collect()}
+    assert found == {0: big, 1: 1, 2: None, 3: big, 4: 0, 5: -5, 6: 3}
+
+
+def test_folds_with_a_merge_equal_those_without(spark):
+    from keyedlog.operators.fold import fold_by_key
+
+    log = spark.range(3000).selectExpr("if(id % 3 = 0, 'hot', cast(id % 50 as string)) key", "cast(id % 4 as int) partition", "id as offset")
+    # The order matters to this fold: it joins the last digits of the offsets.
+    how = {
+        "key": "key", "order": ["partition", "offset"], "initial": str, "step": lambda acc, row: acc + str(row["offset"] % 10),
+        "finish": lambda key, acc: (key, acc), "schema": "key string, digits string",
+    }
+    plain = spark_rows(fold_by_key(log, **how))
+    assert spark_rows(fold_by_key(log, **how, merge=lambda a, b: a + b, block_offsets=100)) == plain
 
 
 def test_compacting_the_balance_changelog_gives_final_balances(spark):

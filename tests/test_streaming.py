@@ -4,21 +4,25 @@ from __future__ import annotations
 
 import os
 import tempfile
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from keyedlog.operators.records import log_partitions
 from keyedlog.plans import changelogs, colours, ingest, ledger, readings, text
-from keyedlog.sources.logs import BINARY_LOG, STRING_LOG, read_log, read_log_stream, read_seeds, table_path
+from keyedlog.plans.reference_sql import reference_sql
+from keyedlog.sources.logs import BINARY_LOG, MIRRORED_LOG, STRING_LOG, read_log, read_log_stream, read_seeds, table_path
 from keyedlog.streaming import changelog as changelog_stream
 from keyedlog.streaming import colours as colour_stream
 from keyedlog.streaming import ledger as ledger_stream
+from keyedlog.streaming import ordering
 from keyedlog.streaming import readings as readings_stream
 from keyedlog.streaming import text as text_stream
+from keyedlog.streaming.ingest import distinct_records, ingested, start_ingest
 from keyedlog.streaming.runner import RunDirs, await_done
 from keyedlog.session import use_rocksdb_state
-from tests.conftest import data_dir, spark_rows
+from tests.conftest import assert_same_rows, data_dir, duck_views, spark_rows
+from tests.logs import be8, make_log
 
 PARTS = 3
 
@@ -62,33 +66,38 @@ def stream_of(spark, folder, schema=STRING_LOG):
     return read_log_stream(spark, folder, schema, max_files_per_trigger=1)
 
 
+def records_of(spark, folder, run, schema=STRING_LOG):
+    """The clean log of a landed folder, as a stream with several micro-batches."""
+    return ingested(stream_of(spark, folder, schema), run, max_files_per_trigger=2)
+
+
 def new_run():
     return RunDirs(tempfile.mkdtemp(prefix="stream-run-"))
 
 
 def test_pipe_and_ingest_drop_late_copies(spark, landed):
     run = new_run()
-    await_done(text_stream.start_pipe(stream_of(spark, landed["text_lines"]), run))
-    got = spark.read.parquet(run.output())
+    await_done(start_ingest(stream_of(spark, landed["text_lines"]), run))
+    got = spark.read.parquet(run.output("log"))
     assert spark_rows(got.select(*text_stream.PIPE_COLUMNS)) == spark_rows(text.pipe(batch_log(spark, "text_lines")))
     run = new_run()
-    await_done(ledger_stream.start_ingest(stream_of(spark, landed["bank_transactions"]), run))
-    got = spark.read.parquet(run.output("ingest")).select(*ingest.COLUMNS)
+    await_done(start_ingest(stream_of(spark, landed["bank_transactions"]), run))
+    got = spark.read.parquet(run.output("log")).select(*ingest.COLUMNS)
     assert spark_rows(got) == spark_rows(ingest.idempotent_ingest(batch_log(spark, "bank_transactions")))
 
 
 def test_line_split_stream(spark, landed):
     run = new_run()
-    await_done(text_stream.start_line_split(stream_of(spark, landed["text_lines"]), run))
+    await_done(text_stream.start_line_split(records_of(spark, landed["text_lines"], run), run))
     got = spark.read.parquet(run.output()).select("key", "token", "pos", "partition", "offset")
     assert spark_rows(got) == spark_rows(text.line_tokens(batch_log(spark, "text_lines")))
 
 
 def test_word_count_stream_log_and_state(spark, landed):
     run = new_run()
-    await_done(text_stream.start_word_count(stream_of(spark, landed["text_lines"]), run, name=None))
+    await_done(text_stream.start_word_count(records_of(spark, landed["text_lines"], run), run))
     expected = spark_rows(text.word_counts(batch_log(spark, "text_lines")))
-    assert spark_rows(text_stream.word_counts_from_log(spark, run)) == expected
+    assert spark_rows(text_stream.word_counts(spark, run).read()) == expected
     assert spark_rows(text_stream.word_counts_from_state(spark, run)) == expected
     batches = text_stream.word_count_updates(spark, run).select("batch_id").distinct().count()
     assert batches >= PARTS
@@ -102,7 +111,7 @@ def test_word_count_restart_after_lost_commit(spark):
     ends = log.groupBy("partition").agg((F.max("offset") + 1).alias("_end"))
     tagged = log.join(F.broadcast(ends), on="partition").withColumn("_slot", F.floor(F.col("offset") * 2 / F.col("_end")))
     tagged.where("_slot = 0").select(*log.columns).write.mode("append").parquet(folder)
-    await_done(text_stream.start_word_count(stream_of(spark, folder), run, name=None))
+    await_done(text_stream.start_word_count(records_of(spark, folder, run), run))
     commits = f"{run.checkpoint()}/commits"
     last = max(int(n) for n in os.listdir(commits) if n.isdigit())
     # Remove the commit (and its checksum) this test's run wrote, as if the run died before it.
@@ -110,8 +119,8 @@ def test_word_count_restart_after_lost_commit(spark):
         if os.path.exists(f"{commits}/{name}"):
             os.remove(f"{commits}/{name}")
     tagged.where("_slot = 1").select(*log.columns).write.mode("append").parquet(folder)
-    await_done(text_stream.start_word_count(stream_of(spark, folder), run, name=None))
-    assert spark_rows(text_stream.word_counts_from_log(spark, run)) == spark_rows(text.word_counts(log))
+    await_done(text_stream.start_word_count(records_of(spark, folder, run), run))
+    assert spark_rows(text_stream.word_counts(spark, run).read()) == spark_rows(text.word_counts(log))
 
 
 def lose_last_commit(checkpoint):
@@ -130,12 +139,12 @@ def test_carried_totals_and_stores_survive_a_replayed_batch(spark, landed):
     columns = ["partition", "tick_offset", "tick_time", "key", "value"]
     for _ in range(2):
         stream = stream_of(spark, landed["number_readings"], BINARY_LOG)
-        await_done(readings_stream.start_snapshots(stream, seeds, log_partitions(log), run))
+        await_done(readings_stream.start_snapshots(stream, seeds, run))
         lose_last_commit(run.checkpoint("snapshots"))
     assert spark_rows(spark.read.parquet(run.output("snapshots")).select(*columns)) == spark_rows(readings.snapshots(log, seeds))
     totals = []
     for _ in range(2):
-        await_done(ledger_stream.start_running_balances(stream_of(spark, landed["bank_transactions"]), run))
+        await_done(ledger_stream.start_running_balances(records_of(spark, landed["bank_transactions"], run), run))
         totals.append(spark_rows(spark.read.parquet(run.output("running"))))
         lose_last_commit(run.checkpoint("running"))
     assert totals[0] == totals[1]
@@ -144,8 +153,8 @@ def test_carried_totals_and_stores_survive_a_replayed_batch(spark, landed):
 def test_colour_stream(spark, landed):
     run = new_run()
     await_done(
-        colour_stream.start_vote_logs(stream_of(spark, landed["colour_votes"]), run),
-        colour_stream.start_colour_counts(stream_of(spark, landed["colour_votes"]), run),
+        colour_stream.start_vote_logs(records_of(spark, landed["colour_votes"], run), run),
+        colour_stream.start_colour_counts(records_of(spark, landed["colour_votes"], run), run),
     )
     votes = batch_log(spark, "colour_votes")
     side = spark.read.parquet(run.output("votes")).select("user", "colour", "partition", "offset")
@@ -160,12 +169,12 @@ def test_colour_stream(spark, landed):
 def test_balance_stream_log_state_and_rejects(spark, landed):
     run = new_run()
     await_done(
-        ledger_stream.start_balances(stream_of(spark, landed["bank_transactions"]), run),
-        ledger_stream.start_rejects(stream_of(spark, landed["bank_transactions"]), run),
+        ledger_stream.start_balances(records_of(spark, landed["bank_transactions"], run), run),
+        ledger_stream.start_rejects(records_of(spark, landed["bank_transactions"], run), run),
     )
     log = batch_log(spark, "bank_transactions")
     expected = spark_rows(ledger.balances(log))
-    assert spark_rows(ledger_stream.balances_from_log(spark, run)) == expected
+    assert spark_rows(ledger_stream.balances(spark, run).read()) == expected
     assert spark_rows(ledger_stream.balances_from_state(spark, run)) == expected
     rejects = spark.read.parquet(run.output("rejects")).select("key", "value", "partition", "offset", "reason")
     assert spark_rows(rejects) == spark_rows(ledger.transaction_rejects(log))
@@ -173,10 +182,8 @@ def test_balance_stream_log_state_and_rejects(spark, landed):
 
 def test_per_record_balance_stream(spark, landed):
     run = new_run()
-    await_done(ledger_stream.start_running_balances(stream_of(spark, landed["bank_transactions"]), run))
-    got = ledger.balance_text(spark.read.parquet(run.output("running"))).select(
-        "key", "partition", "offset", "count", "balance", "time", "value"
-    )
+    await_done(ledger_stream.start_running_balances(records_of(spark, landed["bank_transactions"], run), run))
+    got = ledger_stream.running_updates(spark, run)
     log = batch_log(spark, "bank_transactions")
     single = log.groupBy("key").agg(F.countDistinct("partition").alias("n")).where("n = 1").select("key")
     expected = ledger.running_balances(log)
@@ -202,7 +209,7 @@ def test_keyed_max_and_snapshot_streams(spark, landed):
     assert spark_rows(readings_stream.keyed_max_state(spark, run)) == spark_rows(readings.keyed_max(log, seeds))
     run = new_run()
     query = readings_stream.start_snapshots(
-        stream_of(spark, landed["number_readings"], BINARY_LOG), seeds, log_partitions(log), run
+        stream_of(spark, landed["number_readings"], BINARY_LOG), seeds, run
     )
     await_done(query)
     got = spark.read.parquet(run.output("snapshots")).select("partition", "tick_offset", "tick_time", "key", "value")
@@ -211,22 +218,25 @@ def test_keyed_max_and_snapshot_streams(spark, landed):
 
 def test_state_lookups(spark, landed):
     run = new_run()
-    await_done(text_stream.start_word_count(stream_of(spark, landed["text_lines"]), run, name=None))
+    await_done(text_stream.start_word_count(records_of(spark, landed["text_lines"], run), run))
     words = ["", "drur", "Drur", "nowhere-word"]
-    expected = text.word_count_lookup(spark, batch_log(spark, "text_lines"), words)
-    assert spark_rows(text_stream.word_count_state_lookup(spark, run, words)) == spark_rows(expected)
+    counts = {row["word"]: row["count"] for row in text.word_counts(batch_log(spark, "text_lines")).collect()}
+    found = text.word_count_lookup(text_stream.word_counts(spark, run), [*words, "Drur"])
+    assert spark_rows(found) == Counter((word, counts.get(word)) for word in words)
     run = new_run()
-    await_done(ledger_stream.start_balances(stream_of(spark, landed["bank_transactions"]), run))
+    await_done(ledger_stream.start_balances(records_of(spark, landed["bank_transactions"], run), run))
     accounts = ["acct-00-hq0001", "", "nobody"]
-    expected = ledger.balance_lookup(spark, batch_log(spark, "bank_transactions"), accounts)
-    assert spark_rows(ledger_stream.balance_state_lookup(spark, run, accounts)) == spark_rows(expected)
+    known = spark_rows(ledger.balances(batch_log(spark, "bank_transactions")).where(F.col("key").isin(accounts)))
+    found = ledger.balance_lookup(ledger_stream.balances(spark, run), accounts)
+    missing = set(accounts) - {row[0] for row in known}
+    assert spark_rows(found) == known + Counter((account, None, None, None, None) for account in missing)
 
 
 def test_stream_fold_equals_batch_balances(spark, landed):
     from keyedlog.streaming.fold import start_fold
 
     run = new_run()
-    stream = ledger_stream.classified_stream(stream_of(spark, landed["bank_transactions"]))
+    stream = ledger_stream.classified_stream(records_of(spark, landed["bank_transactions"], run))
     usable = stream.where(F.col("reason").isNull()).select(
         "key", "partition", "offset", "amount", F.unix_millis("time").alias("ms")
     )
@@ -251,19 +261,19 @@ def test_snapshot_store_is_readable_in_full(spark, landed):
     log = batch_log(spark, "number_readings", BINARY_LOG)
     seeds = read_seeds(spark, table_path(data_dir("sf0.001"), "initial_maxima"))
     run = new_run()
-    await_done(readings_stream.start_snapshots(stream_of(spark, landed["number_readings"], BINARY_LOG), seeds, log_partitions(log), run))
-    assert spark_rows(readings_stream.snapshot_stores(spark, run)) == spark_rows(readings.store_scan(log, seeds))
+    await_done(readings_stream.start_snapshots(stream_of(spark, landed["number_readings"], BINARY_LOG), seeds, run))
+    assert spark_rows(readings_stream.snapshot_stores(spark, run).read()) == spark_rows(readings.store_scan(log, seeds))
 
 
 def test_streams_on_dirty_tables(spark):
     """Null keys and values, repeated rows and repeated keys: streams still equal batch."""
     landed_odd = land_all(spark, "odd")
     run = new_run()
-    await_done(ledger_stream.start_balances(stream_of(spark, landed_odd["bank_transactions"]), run))
+    await_done(ledger_stream.start_balances(records_of(spark, landed_odd["bank_transactions"], run), run))
     expected = ledger.balances(batch_log(spark, "bank_transactions", dataset="odd"))
-    assert spark_rows(ledger_stream.balances_from_log(spark, run)) == spark_rows(expected)
+    assert spark_rows(ledger_stream.balances(spark, run).read()) == spark_rows(expected)
     run = new_run()
-    await_done(text_stream.start_word_count(stream_of(spark, landed_odd["text_lines"]), run, name=None))
+    await_done(text_stream.start_word_count(records_of(spark, landed_odd["text_lines"], run), run))
     expected = text.word_counts(batch_log(spark, "text_lines", dataset="odd"))
     assert spark_rows(text_stream.word_counts_from_state(spark, run)) == spark_rows(expected)
     run = new_run()
@@ -273,7 +283,7 @@ def test_streams_on_dirty_tables(spark):
     log = batch_log(spark, "number_readings", BINARY_LOG, dataset="odd")
     seeds = read_seeds(spark, table_path(data_dir("odd"), "initial_maxima"))
     run = new_run()
-    await_done(readings_stream.start_snapshots(stream_of(spark, landed_odd["number_readings"], BINARY_LOG), seeds, log_partitions(log), run))
+    await_done(readings_stream.start_snapshots(stream_of(spark, landed_odd["number_readings"], BINARY_LOG), seeds, run))
     got = spark.read.parquet(run.output("snapshots")).select("partition", "tick_offset", "tick_time", "key", "value")
     assert spark_rows(got) == spark_rows(readings.snapshots(log, seeds))
 
@@ -281,7 +291,7 @@ def test_streams_on_dirty_tables(spark):
 def test_bounded_copy_removal(spark, landed):
     """With a lateness bound that covers every copy, the bounded form drops them all too."""
     run = new_run()
-    stream = text_stream.distinct_records(stream_of(spark, landed["text_lines"]), copies_within="3650 days")
+    stream = distinct_records(stream_of(spark, landed["text_lines"]), copies_within="3650 days")
     out = stream.select(*text_stream.PIPE_COLUMNS)
     writer = out.writeStream.format("parquet").option("path", run.output()).outputMode("append")
     await_done(writer.option("checkpointLocation", run.checkpoint()).trigger(availableNow=True).start())
@@ -310,3 +320,79 @@ def test_wall_clock_snapshot_without_input(spark):
     finally:
         query.stop()
     assert [tuple(r) for r in rows] == [(0, "a", 21)]
+
+
+def test_seen_offsets_take_about_a_bit_each(spark):
+    """Late copies are dropped after a restart, and what the stream remembers stays small."""
+    folder, run = tempfile.mkdtemp(prefix="bits-"), new_run()
+    log = spark.range(200_000).selectExpr(
+        "cast(id as string) key", "'v' value", "'t' topic", "cast(id % 2 as int) partition", "id div 2 as offset", "timestamp_micros(id) timestamp"
+    )
+    log.where("offset % 3 != 0").write.mode("append").parquet(folder)
+    await_done(start_ingest(stream_of(spark, folder), run))
+    log.write.mode("append").parquet(folder)
+    log.where("offset % 7 = 0").write.mode("append").parquet(folder)
+    await_done(start_ingest(stream_of(spark, folder), run))
+    got = spark.read.parquet(run.output("log"))
+    assert (got.count(), got.distinct().count(), got.exceptAll(log).count()) == (200_000, 200_000, 0)
+    state = spark.read.format("statestore").load(run.checkpoint("log"))
+    kept = state.select(F.sum(F.length("value.groupState.seen"))).first()[0]
+    assert kept * 8 <= 200_000
+
+
+def test_balances_survive_a_lost_commit(spark, landed):
+    """The balance stream and its store are the same after a batch was written but not committed."""
+    log = batch_log(spark, "bank_transactions")
+    run = new_run()
+    for _ in range(2):
+        await_done(ledger_stream.start_balances(records_of(spark, landed["bank_transactions"], run), run))
+        lose_last_commit(run.checkpoint("balances"))
+        lose_last_commit(run.checkpoint("log"))
+    await_done(ledger_stream.start_balances(records_of(spark, landed["bank_transactions"], run), run))
+    assert spark_rows(ledger_stream.balances(spark, run).read()) == spark_rows(ledger.balances(log))
+    assert spark_rows(ledger_stream.balances_from_state(spark, run)) == spark_rows(ledger.balances(log))
+
+
+def test_update_batches_hold_changed_keys_only(spark):
+    folder, run = tempfile.mkdtemp(prefix="changed-"), new_run()
+    for first, lines in ((0, ["one two", "two"]), (2, ["two", "three"]), (4, ["three"])):
+        make_log(spark, [(None, line) for line in lines], first_offset=first).coalesce(1).write.mode("append").parquet(folder)
+        await_done(text_stream.start_word_count(ingested(stream_of(spark, folder), run), run))
+    found = spark_rows(text_stream.word_count_updates(spark, run))
+    assert found == Counter([(0, "one", 1), (0, "two", 2), (1, "two", 3), (1, "three", 1), (2, "three", 2)])
+
+    folder, run = tempfile.mkdtemp(prefix="changed-"), new_run()
+    batches = ([("a", "1", 0, 0, 5), ("b", "1", 0, 0, 6)], [("a", "0", 0, 0, 3), ("b", None, 0, 0, 7)], [("b", "late", 0, 0, 2), ("c", "1", 0, 0, 8)])
+    for records in batches:
+        make_log(spark, records).coalesce(1).write.mode("append").parquet(folder)
+        await_done(changelog_stream.start_table_updates(stream_of(spark, folder), run))
+    updates = spark_rows(spark.read.parquet(run.output()).select("batch_id", "key", "value"))
+    assert updates == Counter([(0, "a", "1"), (0, "b", "1"), (1, "b", None), (2, "c", "1")])
+    assert spark_rows(changelog_stream.current_table(spark, run).select("key", "value")) == Counter([("a", "1"), ("c", "1")])
+
+
+def test_partition_that_appears_after_a_restart_has_its_seeds(spark):
+    folder, run = tempfile.mkdtemp(prefix="late-partition-"), new_run()
+    seeds = spark.createDataFrame([("a", 21), ("s", 5)], "key string, value bigint")
+    for records in ([("a", be8(1), 100, 0, 0)], [("b", be8(2), 100, 1, 0), (None, be8(2), 100, 2, 0)]):
+        make_log(spark, records, binary=True).coalesce(1).write.mode("append").parquet(folder)
+        await_done(readings_stream.start_snapshots(stream_of(spark, folder, BINARY_LOG), seeds, run))
+    got = spark.read.parquet(run.output("snapshots")).select("partition", "key", "value")
+    assert spark_rows(got) == Counter([(0, "a", 21), (0, "s", 5), (1, "a", 21), (1, "b", 2), (1, "s", 5)])
+    stores = spark_rows(readings_stream.snapshot_stores(spark, run).read().where("partition = 2"))
+    assert stores == Counter([(2, "a", 21), (2, "s", 5)])
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 3])
+def test_ordered_release_over_splits_restarts_and_lost_commits(spark, files_per_batch):
+    log = batch_log(spark, "mirrored_readings", MIRRORED_LOG)
+    folder, run = tempfile.mkdtemp(prefix="mirrored-"), new_run()
+    landed_by = F.pmod("landed_file", F.lit(2))
+    for part in range(2):
+        for piece in range(3):
+            log.where((landed_by == part) & (F.col("landed_file") % 3 == piece)).coalesce(1).write.mode("append").parquet(folder)
+        for _ in range(2):
+            await_done(ordering.start_ordered_release(read_log_stream(spark, folder, MIRRORED_LOG, files_per_batch), run))
+            lose_last_commit(run.checkpoint("release"))
+    got = spark.read.parquet(run.output("released")).select(*ordering.RELEASED.names)
+    assert_same_rows(got, duck_views(data_dir(DATASET)), reference_sql()["ordered_release"])
