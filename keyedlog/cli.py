@@ -1,6 +1,7 @@
-"""Command line: run one batch job over a folder of landed tables and write its output.
+"""Command line: run one job over a folder of landed tables and write its output.
 
-    python -m keyedlog JOB TABLES_DIR OUTPUT_DIR [--master local[8]]
+    python -m keyedlog JOB TABLES_DIR OUTPUT_DIR [--strict] [--master local[8]]
+    python -m keyedlog stream JOB LANDING_DIR RUN_DIR [--every "30 seconds"] [--master local[8]]
 
 Jobs with a set-aside output write it next to the main one (``rejects``); the
 vote job also writes its side log; a published log is written one folder per
@@ -10,6 +11,7 @@ partition.
 from __future__ import annotations
 
 import argparse
+import sys
 
 from pyspark.sql import SparkSession
 
@@ -18,6 +20,8 @@ from keyedlog.plans.strict import STRICT_JOBS, halt_points_job, run_strictly
 from keyedlog.session import build_session
 from keyedlog.sources.logs import read_named_log
 from keyedlog.streaming import readings as readings_stream
+from keyedlog.streaming.jobs import STREAMS, start_job
+from keyedlog.streaming.runner import RunDirs, await_done
 
 # Batch jobs by name; each reads the landed tables it needs from TABLES_DIR.
 JOBS = {
@@ -84,7 +88,27 @@ def run(spark: SparkSession, job: str, tables_dir: str, output_dir: str) -> None
         JOBS[job](spark, tables_dir).write.mode("errorifexists").parquet(out)
 
 
+def stream(arguments: list[str]) -> None:
+    """Run a streaming job, until it is stopped if ``--every`` is given."""
+    parser = argparse.ArgumentParser(prog="keyedlog stream", description=stream.__doc__)
+    parser.add_argument("job", choices=sorted(STREAMS))
+    parser.add_argument("landing", help="folder in which the log's files land")
+    parser.add_argument("run_dir", help="folder for checkpoints and outputs; the same one continues a run")
+    parser.add_argument("--every", default=None, help='time between micro-batches, e.g. "30 seconds"')
+    parser.add_argument("--master", default=None)
+    args = parser.parse_args(arguments)
+    spark = build_session(f"keyedlog-{args.job}-stream", master=args.master)
+    try:
+        trigger = {"processingTime": args.every} if args.every else None
+        await_done(*start_job(spark, args.job, args.landing, RunDirs(args.run_dir), trigger))
+    finally:
+        spark.stop()
+
+
 def main(argv: list[str] | None = None) -> None:
+    argv = sys.argv[1:] if argv is None else argv
+    if argv[:1] == ["stream"]:
+        return stream(argv[1:])
     parser = argparse.ArgumentParser(prog="keyedlog", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=sorted([*JOBS, *SPECIAL]))
     parser.add_argument("tables_dir")

@@ -9,8 +9,6 @@ from keyedlog.sources.logs import IDENTITY
 
 # Upper bound on rows for a side that is broadcast after its size is checked.
 BROADCAST_ROW_LIMIT = 200_000
-# Upper bound on the partition count of one topic, which is topic configuration.
-MAX_LOG_PARTITIONS = 100_000
 
 
 def drop_copies(log: DataFrame, identity: list[str] | None = None) -> DataFrame:
@@ -29,11 +27,6 @@ def drop_copies(log: DataFrame, identity: list[str] | None = None) -> DataFrame:
     return log.dropDuplicates([c for c in cols if c in log.columns])
 
 
-def split_by_reason(df: DataFrame, reason: str = "reason") -> tuple[DataFrame, DataFrame]:
-    """(usable rows, set-aside rows) of a frame with a null-when-usable reason column."""
-    return df.where(F.col(reason).isNull()), df.where(F.col(reason).isNotNull())
-
-
 def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast ``df`` if it has at most ``max_rows`` rows, else leave it to a shuffle join."""
     if df.limit(max_rows + 1).count() <= max_rows:
@@ -44,10 +37,7 @@ def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataF
 def log_partitions(log: DataFrame) -> list[int]:
     """The partition numbers present in a log: topic metadata, a few per topic."""
     rows = log.select("partition").where(F.col("partition").isNotNull()).distinct()
-    found = [r["partition"] for r in rows.limit(MAX_LOG_PARTITIONS + 1).collect()]
-    if len(found) > MAX_LOG_PARTITIONS:
-        raise ValueError(f"more than {MAX_LOG_PARTITIONS} partitions in one log")
-    return sorted(found)
+    return sorted(row["partition"] for row in rows.collect())
 
 
 def per_partition(table: DataFrame, partitions: list[int]) -> DataFrame:

@@ -76,14 +76,13 @@ def running_aggregates(
     split_on: str,
     measures: list[Running],
     block_offsets: int | None = None,
-    distinct_on: list[str] | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
     """Add each measure as a column, computed per ``keys`` over rows sorted by ``order``.
 
     ``split_on`` is the integer order column cut into blocks (the offset); the
     order columns before it (the log partition) are part of the block. Keys must
-    not be null. With ``distinct_on``, rows equal in those columns count once;
-    such rows must be equal in every column, as landed copies are.
+    not be null. With ``distinct``, equal rows count once, as landed copies do.
     ``block_offsets`` defaults to the session setting ``keyedlog.scan.blockOffsets``,
     else 2**20; it changes how work is spread, never the result.
     """
@@ -100,7 +99,7 @@ def running_aggregates(
     # Landed copies are identical rows and share a block, so distinct rows on the
     # hashed blocks drop them without another shuffle or a sort. Both branches
     # below read these rows: one window buffers each block once.
-    rows_once = blocked.distinct() if distinct_on else blocked
+    rows_once = blocked.distinct() if distinct else blocked
     upto = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = in_block.rowsBetween(Window.unboundedPreceding, -1)
     within = rows_once.withColumns(

@@ -68,7 +68,7 @@ def colour_counts_per_record(log: DataFrame) -> DataFrame:
         order=["partition", "offset"],
         split_on="offset",
         measures=[Running("count", "count")],
-        distinct_on=["partition", "offset"],
+        distinct=True,
     )
     return counted.select("colour", "partition", "offset", F.col("count").cast("long"))
 

@@ -133,7 +133,7 @@ def running_totals(usable: DataFrame) -> DataFrame:
         order=["partition", "offset"],
         split_on="offset",
         measures=[Running("count", "count"), Running("high", "sum", "_high"), Running("low", "sum", "_low"), Running("last_ms", "max", "ms")],
-        distinct_on=["partition", "offset"],
+        distinct=True,
     )
     return running.select("key", "partition", "offset", F.col("count").cast("long"), "high", "low", "last_ms")
 
@@ -161,7 +161,7 @@ def late_transactions(log: DataFrame) -> DataFrame:
         order=["partition", "offset"],
         split_on="offset",
         measures=[Running("before_ms", "max", "ms", inclusive=False)],
-        distinct_on=["partition", "offset"],
+        distinct=True,
     )
     late = scanned.where(F.col("ms") < F.col("before_ms"))
     return late.select(

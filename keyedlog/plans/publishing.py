@@ -36,7 +36,7 @@ def publish(log: DataFrame, partitions: int = DEFAULT_PARTITIONS) -> DataFrame:
         order=["source_partition", "source_offset"],
         split_on="source_offset",
         measures=[Running("position", "count")],
-        distinct_on=["source_partition", "source_offset"],
+        distinct=True,
     )
     return numbered.select(
         "key",

@@ -96,7 +96,7 @@ def word_count_per_record(log: DataFrame) -> DataFrame:
         split_on="offset",
         measures=[Running("count", "count")],
         block_offsets=TOKEN_BLOCK_OFFSETS,
-        distinct_on=["partition", "offset", "pos"],
+        distinct=True,
     )
     return counted.select("word", "partition", "offset", "pos", F.col("count").cast("long"))
 

@@ -13,8 +13,11 @@ operators whose result does not change under repetition (max, latest) skip that.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from keyedlog.functions.codecs import decode_long
+
 IDENTITY = ["topic", "partition", "offset"]
 
 
@@ -102,14 +105,29 @@ def read_commits(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(COMMIT_SCHEMA).parquet(path)
 
 
+def decode_envelope(raw: DataFrame, value_type: T.DataType = T.StringType()) -> DataFrame:
+    """Records with binary key and value, as Kafka delivers them, in the envelope.
+
+    Keys are UTF-8 text. Values become text, 8-byte integers (``LongType``; null if they have another
+    length) or stay as they are (``BinaryType``), which keeps unusable ones for a job that sets them aside.
+    """
+    value = F.col("value")
+    if isinstance(value_type, T.LongType):
+        value = decode_long(value)
+    elif not isinstance(value_type, T.BinaryType):
+        value = value.cast(value_type)
+    return raw.select(F.col("key").cast("string"), value.alias("value"), "topic", "partition", "offset", "timestamp")
+
+
 def read_kafka_stream(
     spark: SparkSession,
     bootstrap_servers: str,
     topic: str,
+    value_type: T.DataType = T.StringType(),
     starting_offsets: str = "earliest",
     max_offsets_per_trigger: int | None = None,
 ) -> DataFrame:
-    """A Kafka topic as a stream in the envelope, key and value decoded as UTF-8 text.
+    """A Kafka topic as a stream in the envelope, its values decoded by :func:`decode_envelope`.
 
     A first run starts from ``starting_offsets`` (the whole history by
     default); a restarted query continues from its checkpoint. Needs Spark's
@@ -123,13 +141,4 @@ def read_kafka_stream(
     )
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
-    raw = reader.load()
-    return raw.selectExpr(
-        "CAST(key AS STRING) AS key",
-        "CAST(value AS STRING) AS value",
-        "topic",
-        "partition",
-        "offset",
-        "timestamp",
-    )
-
+    return decode_envelope(reader.load(), value_type)

@@ -57,7 +57,7 @@ def start_ordered_release(stream: DataFrame, run: RunDirs, trigger: dict | None
             order=["offset"],
             split_on="offset",
             measures=[Running("below", "count", inclusive=False), Running("newest", "max", "landed_file")],
-            distinct_on=[*PARTITION, "offset"],
+            distinct=True,
         )
         released = counted.where("offset - next = below").withColumn("released_file", F.greatest("newest", "file"))
         out = batch_folder(run.output("released"), batch_id)

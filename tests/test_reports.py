@@ -98,7 +98,7 @@ def test_blocked_scan_equals_one_window(spark):
             Running("lo", "min", "v"),
         ],
         block_offsets=37,
-        distinct_on=["partition", "offset"],
+        distinct=True,
     ).select("key", "partition", "offset", "n", "s", "m", "lo")
     distinct = rows.distinct()
     expected = distinct.selectExpr(
