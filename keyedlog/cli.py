@@ -15,7 +15,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from keyedlog.plans import changelogs, colours, consumers, ingest, ledger, publishing, readings, text
+from keyedlog.plans import account_history, changelogs, colours, consumers, ingest, ledger, publishing, readings, text
 from keyedlog.plans.strict import STRICT_JOBS, halt_points_job, run_strictly
 from keyedlog.session import build_session
 from keyedlog.sources.logs import read_named_log
@@ -56,6 +56,12 @@ JOBS = {
     "offset_audit": consumers.offset_audit_job,
     "hot_keys": consumers.hot_keys_job,
     "idempotent_ingest": ingest.idempotent_ingest_job,
+    "overdraft_periods": account_history.overdraft_periods_job,
+    "transactions_with_balance": account_history.transactions_with_balance_job,
+    "restated_statements": account_history.restated_statements_job,
+    "store_history": account_history.store_history_job,
+    "replay_audit": consumers.replay_audit_job,
+    "colour_lead_changes": colours.colour_lead_changes_job,
     "halt_points": halt_points_job,
     "balance_reconciliation": ledger.balance_reconciliation_job,
 }

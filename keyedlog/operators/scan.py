@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 # Offsets per block: bounds the rows of one key that a single task scans in order.
 # A window buffers each block, so scans with many rows per offset (tokens) pass less.
 DEFAULT_BLOCK_OFFSETS = 1 << 20
+# Scans in order of time pass microseconds instead, and cut them into hours.
+BLOCK_MICROS = 3_600_000_000
 # Session setting that overrides the block size for every scan.
 BLOCK_OFFSETS_CONF = "keyedlog.scan.blockOffsets"
 

@@ -6,12 +6,15 @@ key carries no meaning. Every clean vote counts, not only a user's latest.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from keyedlog.functions.votes import classify_votes, invalid_reason
+from keyedlog.functions.votes import COLOURS, classify_votes, invalid_reason
 from keyedlog.operators.records import drop_copies
-from keyedlog.operators.scan import Running, running_aggregates
+from keyedlog.operators.scan import BLOCK_MICROS, Running, running_aggregates
 from keyedlog.session import new_run_dir
 from keyedlog.sources.logs import read_named_log
 
@@ -73,6 +76,41 @@ def colour_counts_per_record(log: DataFrame) -> DataFrame:
     return counted.select("colour", "partition", "offset", F.col("count").cast("long"))
 
 
+def lead_changes(log: DataFrame, colours: list[str] | None = None) -> DataFrame:
+    """Every vote after which a colour leads that wasn't the last to lead, in order of time over all partitions.
+
+    A colour leads with more votes than each other one; while the top is tied, none does. The votes so far are
+    counted in blocks of time. Few votes change who leads, and only those are looked at again.
+    """
+    colours = colours or COLOURS
+    clean = classify_votes(log.select("value", "partition", "offset", "timestamp"), colours).where("clean")
+    votes = clean.select("partition", "offset", "timestamp", "colour", F.unix_micros("timestamp").alias("micros"))
+    order = ["micros", "partition", "offset"]
+    votes = votes.withColumns({f"is_{i}": (F.col("colour") == colour).cast("long") for i, colour in enumerate(colours)})
+    counted = running_aggregates(
+        votes, keys=[], order=order, split_on="micros", block_offsets=BLOCK_MICROS, distinct=True,
+        measures=[Running(f"n_{i}", "sum", f"is_{i}") for i in range(len(colours))],
+    )
+    after = [F.col(f"n_{i}") for i in range(len(colours))]
+
+    def leader(counts: list[Column]) -> Column:
+        lead = [
+            F.when(reduce(and_, (n > other for j, other in enumerate(counts) if j != i), F.lit(True)), colours[i]) for i, n in enumerate(counts)
+        ]
+        return F.coalesce(*lead)
+
+    before = leader([n - F.col(f"is_{i}") for i, n in enumerate(after)])
+    ahead = counted.select(*order, "timestamp", leader(after).alias("leader"), before.alias("before"), F.greatest(*after).alias("votes"))
+    taken = ahead.where("leader is not null and not leader <=> before").withColumn("lead", F.struct(*order, "leader"))
+    known = running_aggregates(
+        taken, keys=[], order=order, split_on="micros", block_offsets=BLOCK_MICROS, measures=[Running("last", "max", "lead", inclusive=False)]
+    )
+    changed = known.where("not leader <=> last.leader")
+    return changed.select(
+        "partition", "offset", "timestamp", F.col("leader").alias("colour"), F.col("last.leader").alias("previous_colour"), "votes"
+    )
+
+
 def run_colour_job(votes: DataFrame, side_log_path: str, counts_path: str) -> dict[str, int]:
     """Run the vote job once: write the side log and the counts, and return stage counts.
 
@@ -125,6 +163,11 @@ def colour_counts_per_record_job(spark: SparkSession, tables_dir: str) -> DataFr
     return colour_counts_per_record(read_named_log(spark, tables_dir, VOTE_LOG))
 
 
+def colour_lead_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Votes that put another colour in the lead."""
+    return lead_changes(read_named_log(spark, tables_dir, VOTE_LOG))
+
+
 def stage_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the vote job into a fresh run folder and report its per-stage record counts."""
     run = new_run_dir(spark, "colour-job")

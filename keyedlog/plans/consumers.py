@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyedlog.operators.records import drop_copies, sized_broadcast
+from keyedlog.operators.scan import Running, running_aggregates
 from keyedlog.sources.logs import LOG_TABLES, read_commits, read_named_log, table_path
 
 COMMITS = "consumer_offsets"
@@ -39,6 +40,41 @@ def log_ends(logs: DataFrame) -> DataFrame:
     return logs.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
 
 
+def replay_audit(commits: DataFrame, logs: DataFrame) -> DataFrame:
+    """Per committed (group, topic, partition): rewinds, and the records read, read again, and read beyond the first time.
+
+    A group reads from each position to the next, starting at 0; a rewind reads nothing itself. Its positions cut a partition into
+    stretches that were read equally often. The records below each position are counted in
+    blocks of offsets, as a log may lack some.
+    """
+    part = ["group_id", "topic", "partition"]
+    moves = Window.partitionBy(*part).orderBy("commit_time", "committed_offset")
+    distinct = commits.select(*part, "commit_time", "committed_offset").distinct()
+    steps = distinct.withColumn("start", F.coalesce(F.lag("committed_offset").over(moves), F.lit(0)))
+    rewinds = steps.groupBy(*part).agg(F.count_if(F.col("committed_offset") < F.col("start")).alias("rewinds"))
+    read = steps.where("committed_offset > start")
+    ends = F.explode(F.array(F.struct(F.col("start").alias("at"), F.lit(1).alias("more")), F.struct(F.col("committed_offset").alias("at"), F.lit(-1).alias("more"))))
+    cuts = read.select(*part, ends.alias("end")).groupBy(*part, "end.at").agg(F.sum("end.more").alias("more"))
+    # How many records lie below each position: positions come before the record at their offset.
+    records = logs.select("topic", "partition", F.col("offset").alias("at")).distinct().withColumn("record", F.lit(1).cast("long"))
+    places = cuts.select("topic", "partition", "at").distinct().withColumn("record", F.lit(0).cast("long"))
+    counted = running_aggregates(
+        records.unionByName(places), keys=["topic", "partition"], order=["at", "record"], split_on="at", measures=[Running("below", "sum", "record")]
+    ).where("record = 0")
+    along = Window.partitionBy(*part).orderBy("at")
+    upto = along.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    stretches = cuts.join(counted.select("topic", "partition", "at", "below"), ["topic", "partition", "at"]).select(
+        *part, F.sum("more").over(upto).alias("times"), (F.lead("below").over(along) - F.col("below")).alias("records")
+    )
+    sums = stretches.where("records is not null").groupBy(*part).agg(
+        F.sum(F.when(F.col("times") > 0, F.col("records"))).alias("consumed"),
+        F.sum(F.when(F.col("times") > 1, F.col("records"))).alias("replayed"),
+        F.sum(F.when(F.col("times") > 1, F.col("records") * (F.col("times") - 1))).alias("extra_reads"),
+    )
+    names = ("consumed", "replayed", "extra_reads")
+    return rewinds.join(sums, part, "left").select(*part, "rewinds", *(F.coalesce(name, F.lit(0)).alias(name) for name in names))
+
+
 def consumer_lag(commits: DataFrame, logs: DataFrame) -> DataFrame:
     """Per committed (group, topic, partition): position, log end and records behind."""
     positions = resume_positions(commits)
@@ -122,6 +158,12 @@ def consumer_lag_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return consumer_lag(commits, all_logs(spark, tables_dir, ["topic", "partition", "offset"]))
 
 
+def replay_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rewinds of every group and what it read again."""
+    commits = read_commits(spark, table_path(tables_dir, COMMITS))
+    return replay_audit(commits, all_logs(spark, tables_dir, ["topic", "partition", "offset"]))
+
+
 def unconsumed_records_job(spark: SparkSession, tables_dir: str, group: str = DEFAULT_GROUP) -> DataFrame:
     """Records the group has not yet committed past."""
     commits = read_commits(spark, table_path(tables_dir, COMMITS))

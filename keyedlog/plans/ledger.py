@@ -121,21 +121,22 @@ def balance_lookup(store: KeyedTable, accounts: list[str]) -> DataFrame:
     return store.lookup(store.spark.createDataFrame([(account,) for account in accounts], "key string"))
 
 
-def running_totals(usable: DataFrame) -> DataFrame:
-    """Add to each transaction (key, partition, offset, amount, ms) its account's ``count``, ``high``, ``low`` and ``last_ms`` so far.
+def running_totals(usable: DataFrame, *kept: str) -> DataFrame:
+    """Each transaction (key, partition, offset, amount, ms) with its account's ``count``, ``high``, ``low`` and ``last_ms`` so far.
 
-    ``high`` and ``low`` are the sums of both halves of the amounts, which stay exact whatever the balance.
+    ``high`` and ``low`` are the sums of both halves of the amounts, which stay exact whatever the balance. Columns
+    named in ``kept`` stay too.
     """
     high, low = halves(F.col("amount"))
     running = running_aggregates(
-        usable.select("key", "partition", "offset", "ms", high.alias("_high"), low.alias("_low")),
+        usable.select("key", "partition", "offset", *kept, "ms", high.alias("_high"), low.alias("_low")),
         keys=["key"],
         order=["partition", "offset"],
         split_on="offset",
         measures=[Running("count", "count"), Running("high", "sum", "_high"), Running("low", "sum", "_low"), Running("last_ms", "max", "ms")],
         distinct=True,
     )
-    return running.select("key", "partition", "offset", F.col("count").cast("long"), "high", "low", "last_ms")
+    return running.select("key", "partition", "offset", *kept, F.col("count").cast("long"), "high", "low", "last_ms")
 
 
 def running_balances(log: DataFrame) -> DataFrame:
@@ -225,26 +226,36 @@ def _integer(v):
     return F.when(F.schema_of_variant(v) == "BIGINT", F.try_variant_get(v, "$", "bigint"))
 
 
-def restored_balances(changelog: DataFrame) -> DataFrame:
-    """Balances restored from a balance-store changelog: (key, count, balance, last_ms).
+def balance_fields(changelog: DataFrame, *kept: str) -> DataFrame:
+    """(key, count, balance, last_ms) of each changelog record, and the columns ``kept``.
 
-    The latest record per key wins; a tombstone, or a value without integer
-    count and balance and a valid time, restores nothing for that key.
+    A field is null if the value is no JSON object with an integer count and balance and a valid time.
     """
-    latest = parsed_once(restore_table(changelog).select("key", "value"), F.col("value"), "doc")
-    fields = latest.select(
+    parsed = parsed_once(changelog.select("key", "value", *kept), F.col("value"), "doc")
+    fields = parsed.select(
         "key",
+        *kept,
         F.try_variant_get("doc", "$.count", "variant").alias("c"),
         F.try_variant_get("doc", "$.balance", "variant").alias("b"),
         F.try_variant_get("doc", "$.time", "variant").alias("t"),
     )
     instant = parse_instant(F.when(F.schema_of_variant("t") == "STRING", F.try_variant_get("t", "$", "string")))
-    typed = fields.select(
+    return fields.select(
         "key",
+        *kept,
         _integer(F.col("c")).alias("count"),
         _integer(F.col("b")).alias("balance"),
         epoch_millis(truncate_to_millis(instant)).alias("last_ms"),
     )
+
+
+def restored_balances(changelog: DataFrame) -> DataFrame:
+    """Balances restored from a balance-store changelog: (key, count, balance, last_ms).
+
+    The latest record per key wins; a tombstone, or a value without integer
+    count and balance and a valid time, restores nothing for that key.
+    """
+    typed = balance_fields(restore_table(changelog))
     return typed.where(F.col("count").isNotNull() & F.col("balance").isNotNull() & F.col("last_ms").isNotNull())
 
 

@@ -63,7 +63,6 @@ LOG_TABLES = {
     "bank_transactions": STRING_LOG,
     "number_readings": BINARY_LOG,
     "store_changelog": STRING_LOG,
-    "mirrored_readings": MIRRORED_LOG,
 }
 
 

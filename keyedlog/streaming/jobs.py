@@ -10,8 +10,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from keyedlog.session import use_rocksdb_state
-from keyedlog.sources.logs import MIRRORED_LOG, STRING_LOG, read_log_stream
-from keyedlog.streaming import changelog, colours, ledger, ordering, text
+from keyedlog.sources.logs import BINARY_LOG, MIRRORED_LOG, STRING_LOG, read_log_stream
+from keyedlog.streaming import changelog, colours, ledger, ordering, sessions, text
 from keyedlog.streaming.ingest import clean_log, start_ingest
 from keyedlog.streaming.runner import RunDirs, await_done, stream_path
 
@@ -34,6 +34,7 @@ STREAMS = {
     "colour_counts": StreamJob((colours.start_vote_logs, colours.start_colour_counts)),
     "bank_balance": StreamJob((ledger.start_balances, ledger.start_rejects)),
     "bank_balance_per_record": StreamJob((ledger.start_running_balances, ledger.start_rejects)),
+    "reading_sessions": StreamJob((sessions.start_sessions,), schema=BINARY_LOG),
     "latest_by_key": StreamJob((changelog.start_table_updates,), clean=False),
     "ordered_release": StreamJob((ordering.start_ordered_release,), clean=False, schema=MIRRORED_LOG),
 }

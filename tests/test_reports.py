@@ -140,6 +140,19 @@ def test_running_balances_beyond_64_bits(spark):
     assert found == {0: big, 1: 1, 2: None, 3: big, 4: 0, 5: -5, 6: 3}
 
 
+def test_store_as_of_a_time(spark):
+    """At each time the history gives what compacting the records up to then gives."""
+    from keyedlog.operators.changelog import restore_table
+    from keyedlog.plans.account_history import store_as_of, store_history
+
+    log = read_named_log(spark, data_dir("sf0.001"), "store_changelog")
+    history = store_history(log).cache()
+    for days in (0, 3, 11, 40):
+        at = F.lit("2025-03-01").cast("timestamp") + F.make_dt_interval(F.lit(days))
+        expected = restore_table(log.where(F.col("timestamp") <= at), ("timestamp", "partition", "offset"))
+        assert spark_rows(store_as_of(history, at)) == spark_rows(expected.select("key", "value"))
+
+
 def test_folds_with_a_merge_equal_those_without(spark):
     from keyedlog.operators.fold import fold_by_key
 

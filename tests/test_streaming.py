@@ -15,7 +15,7 @@ from keyedlog.sources.logs import BINARY_LOG, MIRRORED_LOG, STRING_LOG, read_log
 from keyedlog.streaming import changelog as changelog_stream
 from keyedlog.streaming import colours as colour_stream
 from keyedlog.streaming import ledger as ledger_stream
-from keyedlog.streaming import ordering
+from keyedlog.streaming import ordering, sessions
 from keyedlog.streaming import readings as readings_stream
 from keyedlog.streaming import text as text_stream
 from keyedlog.streaming.ingest import distinct_records, ingested, start_ingest
@@ -396,3 +396,22 @@ def test_ordered_release_over_splits_restarts_and_lost_commits(spark, files_per_
             lose_last_commit(run.checkpoint("release"))
     got = spark.read.parquet(run.output("released")).select(*ordering.RELEASED.names)
     assert_same_rows(got, duck_views(data_dir(DATASET)), reference_sql()["ordered_release"])
+
+
+def test_late_readings_join_sessions(spark):
+    """A reading between two sessions leaves one row; results don't depend on the order of arrival or on restarts."""
+    folder, run = tempfile.mkdtemp(prefix="sessions-"), new_run()
+    store = sessions.sessions(spark, run)
+    seen = []
+    for records in ([("a", be8(1), 0, 0, 0), ("a", be8(5), 250, 0, 1), ("b", be8(9), 0, 0, 2)], [("a", be8(3), 125, 1, 0)], [("a", be8(2), 351, 0, 3), ("a", be8(7), 0, 0, 4)]):
+        make_log(spark, records, binary=True).coalesce(1).write.mode("append").parquet(folder)
+        for _ in range(2):
+            await_done(sessions.start_sessions(ingested(stream_of(spark, folder, BINARY_LOG), run), run, gap_ms=125))
+            lose_last_commit(run.checkpoint("sessions"))
+        rows = store.read().select("key", F.unix_millis("session_start"), F.unix_millis("session_end"), "readings", "value")
+        seen.append(sorted(tuple(row) for row in rows.collect()))
+    assert seen == [
+        [("a", 0, 0, 1, 1), ("a", 250, 250, 1, 5), ("b", 0, 0, 1, 9)],
+        [("a", 0, 250, 3, 5), ("b", 0, 0, 1, 9)],
+        [("a", 0, 351, 5, 7), ("b", 0, 0, 1, 9)],
+    ]
