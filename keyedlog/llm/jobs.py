@@ -37,11 +37,11 @@ def token_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return token_files.tokenized(_table(spark, tables_dir, "documents"), path)
 
 
-def scored_toxicity(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """``docs`` with their toxicity, by a network trained on labels outside fold 0 of 5."""
+def scored_toxicity(spark: SparkSession, docs: DataFrame, tables_dir: str, name: str = "toxicity") -> DataFrame:
+    """``docs`` with their toxicity as column ``name``, by a network trained on labels outside fold 0 of 5."""
     labels = _table(spark, tables_dir, "labels").where(_fold(5) != 0)
     net = toxicity.train_on_sample(_table(spark, tables_dir, "documents"), labels)
-    return toxicity.score_toxicity(docs, net)
+    return toxicity.score_toxicity(docs, net, name)
 
 
 def toxicity_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -42,6 +42,16 @@ _CREATIVE_COMMONS = [
     ("cc-by-nc-nd", "ATTRIBUTION NODERIVS NONCOMMERCIAL"),
     ("cc-by-nc-nd", "ATTRIBUTION NONCOMMERCIAL NODERIVATIVES"),
 ]
+_GNU_HEADINGS = [
+    ("gpl-2", "GNU GENERAL", "2", "june 1991"),
+    ("gpl-3", "GNU GENERAL", "3", "29 june 2007"),
+    ("lgpl-2.1", "GNU LESSER GENERAL", "2 1", "february 1999"),
+    ("lgpl-3", "GNU LESSER GENERAL", "3", "29 june 2007"),
+    ("agpl-3", "GNU AFFERO GENERAL", "3", "19 november 2007"),
+]
+_GNU_SHORT = [("gpl-2", "GPL", "2"), ("gpl-3", "GPL", "3"), ("lgpl-2.1", "LGPL", "2 1"), ("lgpl-3", "LGPL", "3"), ("agpl-3", "AGPL", "3")]
+_CC_VERSIONS = ("1 0", "2 0", "2 5", "3 0", "4 0")
+_CC_SHORT = ("BY", "BY SA", "BY NC", "BY ND", "BY NC SA", "BY NC ND")
 # Neighbouring words in capitals tell a licence or its version from others: they must stand in the text together.
 TEMPLATES = [
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
@@ -52,10 +62,25 @@ TEMPLATES = [
     ("mpl-2", "this source code form is subject to the terms of the mozilla PUBLIC LICENSE V 2 0"),
     *((label, _GNU_NOTICE % (name, f"VERSION {version}")) for label, name, version in _GNU),
     *((label, f"under the {name} public LICENSE {v}{version}") for label, name, version in _GNU for v in ("VERSION ", "V")),
+    ("mpl-1.1", "the contents of this file are subject to the mozilla PUBLIC LICENSE VERSION 1 1"),
+    ("cc0", "to the extent possible under law the author has waived all copyright and related or neighboring rights to this work"),
+    ("cc0", "CC0 1 0 UNIVERSAL"),
+    ("unlicense", "this is FREE AND UNENCUMBERED SOFTWARE released into the public domain"),
+    *((f"epl-{v}", f"the terms of the ECLIPSE PUBLIC LICENSE {form} {v} 0") for v in "12" for form in ("V", "VERSION")),
+    *((f"epl-{v}", f"the terms of the ECLIPSE PUBLIC LICENSE V{v} 0") for v in "12"),
+    # The other order of words, the licences' own headings, and short names.
+    *((label, f"under the terms of VERSION {version} of the {name} PUBLIC LICENSE") for label, name, version in _GNU),
+    *((label, f"{name} PUBLIC LICENSE VERSION {version} {date}") for label, name, version, date in _GNU_HEADINGS),
+    *(
+        (label, f"{before} {short}V{version}")
+        for label, short, version in _GNU_SHORT
+        for before in ("licensed under", "released under", "distributed under", "under the", "available under")
+    ),
+    *((f"cc-{terms.lower().replace(' ', '-')}", f"CC {terms} {version}") for terms in _CC_SHORT for version in _CC_VERSIONS),
     *(
         (label, f"under {article} creative COMMONS {name} {version}")
         for label, name in _CREATIVE_COMMONS
-        for version in ("1 0", "2 0", "2 5", "3 0", "4 0")
+        for version in _CC_VERSIONS
         for article in ("a", "the")
     ),
 ]
@@ -235,7 +260,7 @@ def scan_licences(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates:
 
     ``n_phrases`` counts all places of the phrases and ``first_word`` and ``last_word`` are their smallest and
     largest start, null without any. ``labels`` joins the labels of phrases and spans. ``score`` is
-    1 for a phrase, else the best covered share. Null texts are empty, and empty texts have no labels.
+    1 for a phrase, else the best covered share. Null texts are empty, and empty texts have no labels. Repeated rows give equal ones.
     """
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     return rows.mapInArrow(_scanner(phrases, templates), SCHEMA)

@@ -150,13 +150,14 @@ def mix_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_copie
     counts = mixed(docs, weights, max_copies)
     counts = counts.groupBy("doc_id", "source", "text_key").agg(F.sum("copies").alias("copies")).where("copies > 0")
     counts = counts.select(F.col("doc_id").alias("of_id"), F.col("source").alias("of_source"), F.col("text_key").alias("of_text"), "copies")
-    keyed = docs.withColumn("of_text_", F.xxhash64(F.coalesce("text", F.lit(""))))
+    # Whole rows are carried as one column, so that theirs and those of the counts don't meet.
+    keyed = docs.select("doc_id", "source", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key"), F.struct("*").alias("row"))
     same = (
         keyed["doc_id"].eqNullSafe(counts["of_id"])
         & keyed["source"].eqNullSafe(counts["of_source"])
-        & (keyed["of_text_"] == counts["of_text"])
+        & (keyed["text_key"] == counts["of_text"])
     )
     # Equal rows share one total, which is written out from a single one of them.
-    found = keyed.join(counts, same).dropDuplicates(["doc_id", "source", "of_text_"])
+    found = keyed.join(counts, same).dropDuplicates(["doc_id", "source", "text_key"])
     times = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))
-    return found.withColumn("of_copy", times).select(*docs.columns)
+    return found.select("row", times).select("row.*")

@@ -303,6 +303,7 @@ def drop_near_copies(docs: DataFrame) -> DataFrame:
     classes = near_copy_classes(docs)
     kept = classes.groupBy("class_key").agg(F.min(F.struct("doc_id", "text_key")).alias("kept")).select("kept.*")
     kept = kept.select(F.col("doc_id").alias("kept_id"), F.col("text_key").alias("kept_text"))
-    keyed = docs.withColumn("kept_text", _text_key())
-    same = keyed["doc_id"].eqNullSafe(kept["kept_id"]) & (keyed["kept_text"] == kept["kept_text"])
-    return keyed.join(kept, same, "left_semi").dropDuplicates(["doc_id", "kept_text"]).select(*docs.columns)
+    # Whole rows are carried as one column, so that no name of theirs is taken.
+    keyed = docs.select("doc_id", _text_key().alias("text_key"), F.struct("*").alias("row"))
+    same = keyed["doc_id"].eqNullSafe(kept["kept_id"]) & (keyed["text_key"] == kept["kept_text"])
+    return keyed.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text_key"]).select("row.*")

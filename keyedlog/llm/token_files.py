@@ -155,15 +155,15 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows (file, doc_id, n_tokens, ids_crc32) from rows (file, doc_id, tokens)."""
+    """Rows (file, block, place, doc_id, n_tokens, ids_crc32) from rows (file, block, place, doc_id, tokens)."""
     for batch in batches:
-        tokens = batch.column(2)
+        tokens = batch.column(4)
         offsets = tokens.offsets.to_numpy().astype(np.int64)
         raw = memoryview(np.ascontiguousarray(tokens.values.to_numpy(zero_copy_only=False), dtype="<i4").tobytes())
         sums = [zlib.crc32(raw[4 * a : 4 * b]) for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)]
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), batch.column(1), pa.array(np.diff(offsets)), pa.array(sums, pa.int64())],
-            ["file", "doc_id", "n_tokens", "ids_crc32"],
+            [*batch.columns[:4], pa.array(np.diff(offsets)), pa.array(sums, pa.int64())],
+            ["file", "block", "place", "doc_id", "n_tokens", "ids_crc32"],
         )
 
 
@@ -173,12 +173,14 @@ def token_index(spark: SparkSession, path: str) -> DataFrame:
     ``start`` counts the ids of all documents before it. Files follow one another by name, so a
     sum per file gives each its start, and counting goes on inside every file on its own.
     """
-    stored = read_tokens(spark, path).select(F.input_file_name().alias("file"), "doc_id", "tokens")
-    rows = stored.mapInArrow(_checksums, "file string, doc_id long, n_tokens long, ids_crc32 long")
+    # Rows keep their order in a file: by the block that a task read, then as it read them.
+    place = [F.input_file_name().alias("file"), F.input_file_block_start().alias("block"), F.monotonically_increasing_id().alias("place")]
+    stored = read_tokens(spark, path).select(*place, "doc_id", "tokens")
+    rows = stored.mapInArrow(_checksums, "file string, block long, place long, doc_id long, n_tokens long, ids_crc32 long")
     files = rows.groupBy("file").agg(F.sum("n_tokens").alias("total"))
     before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     files = files.select("file", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("file_start"))
-    inside = Window.partitionBy("file").orderBy("doc_id", "n_tokens", "ids_crc32").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("file").orderBy("block", "place").rowsBetween(Window.unboundedPreceding, -1)
     return (
         rows.withColumn("inside", F.coalesce(F.sum("n_tokens").over(inside), F.lit(0)))
         .join(files, "file")

@@ -23,6 +23,9 @@ TOP = 5
 SCALE = 256
 BLOCK = 4096
 QUERY_BLOCK = 1024
+# Blocks of queries that are sent to all tasks, and blocks of candidates that a task compares where there are more.
+MOST_BLOCKS_SENT = 64
+BLOCKS_PER_TASK = 16
 DEPTHS = (0.25, 0.6, 0.9)
 
 
@@ -139,10 +142,18 @@ def top_matches(vectors: DataFrame, queries: Column, k: int = TOP) -> DataFrame:
     candidates = cut_lineage(_blocks(rows.select("vec_id", "v"), BLOCK))
     asked = _blocks(rows.where("asks").select("vec_id", "v").repartition(F.expr("vec_id div 100000")), QUERY_BLOCK)
     asked = cut_lineage(asked.withColumn("block", F.monotonically_increasing_id()))
-    numbers = asked.select("width", "block").groupBy("width").agg(F.collect_list("block").alias("blocks"))
-    pairs = candidates.join(numbers, "width").withColumn("block", F.explode("blocks")).drop("blocks")
-    asked = asked.select("block", F.col("ids").alias("q_ids"), F.col("data").alias("q_data"))
-    pairs = pairs.join(asked, "block").select("width", "block", "q_ids", "q_data", "ids", "data")
+    asked = asked.select("width", "block", F.col("ids").alias("q_ids"), F.col("data").alias("q_data"))
+    if asked.count() <= MOST_BLOCKS_SENT:
+        # Few queries go to all tasks, which read the candidates where they lie.
+        pairs = candidates.join(F.broadcast(asked), "width")
+    else:
+        # A block of queries meets the candidates in as many tasks as these fill.
+        parts = -(-candidates.count() // BLOCKS_PER_TASK)
+        numbers = asked.select("width", "block").groupBy("width").agg(F.collect_list("block").alias("blocks"))
+        salted = candidates.withColumn("part", F.pmod(F.xxhash64("ids"), F.lit(parts))).join(numbers, "width")
+        copies = asked.drop("width").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))))
+        pairs = salted.withColumn("block", F.explode("blocks")).join(copies, ["block", "part"])
+    pairs = pairs.select("width", "block", "q_ids", "q_data", "ids", "data")
     # One more than asked for, as the query's own row is among its candidates.
     found = pairs.mapInArrow(_joined(k + 1), "block long, row long, query_id long, own_score long, vec_id long, score long")
     best = Window.partitionBy("block", "row").orderBy(F.desc("score"), "vec_id")

@@ -295,7 +295,7 @@ def _calibrated(logits: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     return float(max(a, 0.05)), float(b)
 
 
-def _scorer(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _scorer(shared, name: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         net = Network(*shared.value)
         for batch in batches:
@@ -303,7 +303,7 @@ def _scorer(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBa
             for part in in_chunks(batch):
                 logits, _ = _highest(net, *_prepared(part.column(at)))
                 columns = [*part.columns, pa.array(net.probabilities(logits).astype(np.float64))]
-                yield pa.RecordBatch.from_arrays(columns, [*part.schema.names, "toxicity"])
+                yield pa.RecordBatch.from_arrays(columns, [*part.schema.names, name])
 
     return score
 
@@ -333,11 +333,11 @@ def _trainer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps((net.weights, net.scale))], pa.binary())], ["network"])
 
 
-def score_toxicity(docs: DataFrame, net: Network) -> DataFrame:
-    """``docs`` with column ``toxicity``, a probability for each text.
+def score_toxicity(docs: DataFrame, net: Network, name: str = "toxicity") -> DataFrame:
+    """``docs`` with column ``name``, a probability for each text; it replaces a column of that name.
 
-    Whole texts are read. Null, empty and wordless texts are scored as an empty window.
+    Whole texts are read. Null, empty and wordless texts are scored as an empty window. Repeated rows get equal scores.
     """
     shared = docs.sparkSession.sparkContext.broadcast((net.weights, net.scale))
-    schema = docs.drop("toxicity").withColumn("toxicity", F.lit(0.0)).schema
-    return docs.drop("toxicity").mapInArrow(_scorer(shared), schema)
+    schema = docs.drop(name).withColumn(name, F.lit(0.0)).schema
+    return docs.drop(name).mapInArrow(_scorer(shared, name), schema)

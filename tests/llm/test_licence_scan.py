@@ -61,6 +61,15 @@ def test_notices_with_changed_words_are_covered():
         ("licensed under the Creative Commons Attribution-NonCommercial-ShareAlike 2.5 License", {"cc-by-nc-sa"}),
         ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.", {"isc"}),
         ("Licensed under the Apache License, Version 1.1", set()),
+        ("You may copy it under the terms of version 2 of the GNU General Public License.", {"gpl-2"}),
+        ("This tool is released under GPLv3.", {"gpl-3"}),
+        ("GNU GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007\n Copyright", {"gpl-3"}),
+        ("Photo by someone, CC BY-SA 4.0", {"cc-by-sa"}),
+        ("Photo by someone, CC BY-NC-SA 4.0", {"cc-by-nc-sa"}),
+        ("The contents of this file are subject to the Mozilla Public License Version 1.1 (the License)", {"mpl-1.1"}),
+        ("available under the terms of the Eclipse Public License v2.0", {"epl-2"}),
+        ("This is free and unencumbered software released into the public domain.", {"unlicense"}),
+        ("marked with CC0 1.0 Universal", {"cc0"}),
     ],
 )
 def test_licences_and_versions_are_told_apart(notice, labels):

@@ -80,3 +80,11 @@ def test_no_documents(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert mixing.mixed(docs).count() == 0
     assert mixing.mix_documents(docs).count() == 0
+
+
+def test_columns_of_the_documents_stay(spark):
+    rows = [(i, "word " * (i % 9 + 1), f"s{i % 2}", i, "own") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, copies long, of_id string")
+    mix = mixing.mix_documents(docs)
+    assert mix.columns == docs.columns
+    assert {tuple(row) for row in mix.collect()} <= set(rows)

@@ -81,3 +81,8 @@ def test_signature_agreement_estimates_similarity(a, b):
     sign = near_copies.bag_signatures(item, count, owner, 2, 4000)
     true = sum((bag(a) & bag(b)).values()) / sum((bag(a) | bag(b)).values())
     assert np.mean(sign[0] == sign[1]) == pytest.approx(true, abs=0.04)
+
+
+def test_columns_of_the_documents_stay(spark):
+    docs = spark.createDataFrame([(1, "a b c d e f", "own"), (2, "a b c d e f", "own"), (3, "x", None)], "doc_id long, text string, kept_text string")
+    assert sorted(near_copies.drop_near_copies(docs).collect()) == [(1, "a b c d e f", "own"), (3, "x", None)]

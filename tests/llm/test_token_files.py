@@ -8,6 +8,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyarrow import orc
 
 from keyedlog.llm import token_files
 
@@ -49,6 +50,18 @@ def test_round_trip_and_starts(spark, tokenizer, tmp_path):
     assert {(r.doc_id, r.ids_crc32) for r in index} == sums
 
 
+def test_starts_point_at_each_documents_own_ids(spark, tmp_path):
+    """Also where many rows share an id."""
+    docs = spark.createDataFrame([(i % 5, "word " * (i * 7 % 50)) for i in range(200)], "doc_id long, text string")
+    path = tmp_path / "out"
+    token_files.write_tokens(docs, str(path), PATH)
+    files = sorted(path.glob("*.orc"))
+    stored = np.array([i for file in files for ids in orc.read_table(file)["tokens"].to_pylist() for i in ids], "<u4")
+    index = token_files.token_index(spark, str(path)).collect()
+    assert len(index) == 200 and sum(row.n_tokens for row in index) == len(stored)
+    assert all(zlib.crc32(stored[row.start : row.start + row.n_tokens].tobytes()) == row.ids_crc32 for row in index)
+
+
 def test_no_documents(spark, tmp_path):
     docs = spark.createDataFrame([], "doc_id long, text string")
     token_files.write_tokens(docs, str(tmp_path / "none"), PATH)

@@ -14,6 +14,11 @@ from keyedlog.llm import top_matches
 @pytest.mark.parametrize("block", [4096, 60])
 def test_equals_brute_force(spark, monkeypatch, block):
     monkeypatch.setattr(top_matches, "BLOCK", block)
+    if block == 60:
+        # More blocks of queries than are sent to all tasks.
+        monkeypatch.setattr(top_matches, "QUERY_BLOCK", 7)
+        monkeypatch.setattr(top_matches, "MOST_BLOCKS_SENT", 1)
+        monkeypatch.setattr(top_matches, "BLOCKS_PER_TASK", 2)
     rnd = np.random.default_rng(1)
     rows = [(i, (rnd.normal(size=6) * (3 if i % 7 else 0.1)).tolist()) for i in range(400)]
     rows += [(10, rows[10][1]), (10, rows[11][1]), (900, rows[0][1]), (50, None), (100, [1.0, None, 1.0, 1.0, 1.0, 1.0]), (150, [math.nan] * 6), (None, [1.0] * 6), (950, [math.inf] * 6)]
