@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keyedlog.llm import jobs
 from keyedlog.llm.decontamination import drop_leaks
@@ -20,8 +21,11 @@ from keyedlog.session import new_run_dir
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the toxicity network, trained on the folder's labels, doesn't reject."""
-    scored = jobs.scored_toxicity(spark, docs, tables_dir)
-    return scored.where("toxicity < 0.5").select(*docs.columns)
+    score = "toxicity"
+    while score in docs.columns:
+        score += "_"
+    scored = jobs.scored_toxicity(spark, docs, tables_dir, score)
+    return scored.where(F.col(score) < 0.5).select(*docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
