@@ -94,7 +94,9 @@ class KeyedTable:
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """``wanted``, a few keys, with their current rows; columns of keys without one are null."""
-        return self.read(near=wanted).join(F.broadcast(wanted.distinct()), self.keys, "right").select(*self.columns)
+        # The few keys are sent to the store's rows, so that only theirs are joined.
+        found = self.read(near=wanted).join(F.broadcast(wanted), self.keys, "left_semi")
+        return found.join(wanted.distinct(), self.keys, "right").select(*self.columns)
 
     def write(self, version: int, changes: DataFrame, note=None) -> None:
         """Make ``version`` of the version before and the rows of ``changes``; those with ``deleted`` go.

@@ -59,15 +59,13 @@ def test_scan_reads_only_needed_columns(spark, static_plans):
     assert schemas == {"struct<value:string,topic:string,partition:int,offset:bigint>"}
 
 
-def test_lookup_filters_reach_the_scan(spark, static_plans):
-    plan = plan_of(ledger.balance_lookup_job(spark, data_dir("sf0.01"), ["acct-00-hq0001", ""]))
-    assert re.search(r"PushedFilters: \[[^\]]*In\(key", plan)
-
-
-def test_word_lookup_filters_before_counting(spark, static_plans):
-    plan = plan_of(text.word_count_lookup_job(spark, data_dir("sf0.01"), ["drur"]))
-    partial = plan.index("partial_count")
-    assert plan.rfind("Filter", 0, partial) > plan.index("Generate")
+@pytest.mark.parametrize(("lookup", "keys"), [(ledger.balance_lookup_job, ["acct-00-hq0001", ""]), (text.word_count_lookup_job, ["drur"])])
+def test_lookups_read_the_buckets_of_their_keys(spark, static_plans, lookup, keys):
+    """Neither the log nor the rest of the store is read, and the store's rows aren't shuffled before they are filtered."""
+    found = lookup(spark, data_dir("sf0.01"), keys)
+    buckets = {re.search(r"/layers/.*/table_bucket=(\d+)/", file)[1] for file in found.inputFiles()}
+    assert 1 <= len(buckets) <= len(keys)
+    assert re.search(r"BroadcastHashJoin LeftSemi", plan_of(found))
 
 
 def test_blocked_scan_shuffles_rows_once(spark, static_plans):
