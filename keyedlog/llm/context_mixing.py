@@ -1,13 +1,17 @@
 """A compression-style language model: online logistic mixing of bit predictors by context.
 
 Texts are read as lower-cased bytes. One of the 59 most frequent bytes or the text's end is one symbol, and any
-other byte is one of four escapes and a second symbol. Symbols are spelled as decisions in a Huffman tree, so a common
-letter takes two or three. For each decision several predictors, one per length of the preceding
-context and one for the word so far, look up how it went in the training texts. Every context that occurs there has
-counts of its own, so the table grows with the training texts. Their log-odds are weighted and summed; the weights
-depend on how much the word so far has been seen, start equal for every text and follow
+other byte is one of four escapes and a second symbol. Symbols are spelled as decisions in a Huffman tree, one for each
+preceding symbol, so a likely letter takes one or two. For each decision several predictors, one per length of the preceding
+context and one for the word so far, look up how it went in the training texts. Their log-odds are weighted and summed;
+the weights depend on how much the word so far has been seen, start equal for every text and follow
 its errors as it is read. A last table corrects log-odds that turn out too high or too low.
 The total cost of all decisions in bits gives the text's probability.
+
+Every context of the training texts has counts of its own, so these grow with the texts and no task holds them all.
+Texts are dealt into chunks of bounded size. A chunk lists the different contexts and symbols that occur in it, with
+their counts in its training texts. The lists are cut by the contexts' hashes into pieces; each piece adds up its
+counts and answers every chunk with the log-odds it asked for, and the chunk's texts are scored with these answers.
 """
 
 from __future__ import annotations
@@ -17,40 +21,47 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyedlog.llm.words import LETTERS, NON_SPACE, in_chunks, mix, powers, split_words, utf8
+from keyedlog.llm.words import LETTERS, NON_SPACE, in_chunks, powers, split_words, utf8
 from keyedlog.session import cut_lineage
 
 SYMBOLS = 64
 # Smaller symbols are bytes, and the end's and larger ones are escapes.
 END, ESCAPE = 59, 60
 # Lengths of the contexts in bytes; one more context is the word so far.
-ORDERS = (2, 4, 5)
-TABLES = len(ORDERS) + 1
-SEGMENT = 1024
-# First weights of each table, by how often the word so far was seen (from never to very often).
+ORDERS = (2, 5)
+# First weights of each predictor, by how often the word so far was seen (from never to very often).
 START_WEIGHTS = np.array(
     [
         [0.60, 0.50, 0.45, 0.35, 0.30, 0.25, 0.20, 0.20],
-        [0.80, 0.75, 0.70, 0.55, 0.45, 0.35, 0.25, 0.25],
-        [0.45, 0.40, 0.40, 0.40, 0.40, 0.50, 0.55, 0.55],
+        [0.65, 0.60, 0.55, 0.55, 0.55, 0.55, 0.55, 0.55],
         [0.05, 0.40, 0.65, 0.60, 0.50, 0.40, 0.35, 0.35],
     ],
     np.float32,
 )
-RATE = 0.5
+# Symbols after which the weights are updated for the first time, and at most.
+FIRST_STEP, LAST_STEP = 128, 4096
+RATE = 1.5
 # Added to both outcomes of each decision.
 PRIOR = 0.15
 LEVELS = 24
+# Log-odds are passed on in steps of this size.
+ODDS_STEP = np.float32(0.1)
 # Word counts that tasks hold; the counts of rarer words are joined.
 FREQUENT_WORDS = 1 << 19
-# Parts of the context table, by the first bits of the hash.
-_PIECE_BITS = 8
-# Counts that a task holds before it merges or passes them on.
-_HELD = 1 << 22
-_SYMBOL = np.uint64(SYMBOLS - 1)
+# Bytes of the texts that are scored together.
+CHUNK_TEXTS = 1 << 25
+# Bytes of text whose arrays stay in a processor's cache.
+_CACHED = 1 << 17
+# Bytes of text that are scored side by side.
+_SCORED = 1 << 19
+# Contexts with their symbols that are sorted at once.
+_SORTED = 1 << 22
+# Below a context's hash stand the symbol before, the symbol itself and a mark for training texts.
+_CONTEXT = ~np.uint64(2 * SYMBOLS * SYMBOLS - 1)
+_SCATTER = np.uint64(0x9E3779B97F4A7C15)
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -59,24 +70,33 @@ _TEXT_END = 256
 _IN_WORD = np.r_[LETTERS, False]
 
 
+def _spread(x: np.ndarray) -> np.ndarray:
+    """Hashes of different values with the low bits free, in place."""
+    x *= _SCATTER
+    x ^= x >> np.uint64(32)
+    x *= np.uint64(0xD6E8FEB86659FD93)
+    x &= _CONTEXT
+    return x
+
+
 def _contexts(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
-    """Hashes of each byte's contexts, one array per predictor, with the last six bits free; texts start from empty contexts."""
-    place = np.arange(len(data)) - np.repeat(offsets[:-1], np.diff(offsets))
-    found, key = [], np.zeros(len(data), np.uint64)
+    """Hashes of each byte's contexts, one array per predictor; texts start from empty contexts."""
+    value = data.astype(np.uint64) + np.uint64(1)
+    key = np.zeros(len(data), np.uint64)
     for k in range(1, max(ORDERS) + 1):
-        before = np.zeros(len(data), np.uint64)
-        before[k:] = data[:-k] + np.uint64(1)
-        before[place < k] = 0
-        key |= before << np.uint64(9 * (k - 1))
-        if k in ORDERS:
-            found.append(mix(key | np.uint64(k << 56)) & ~_SYMBOL)
+        key[k:] |= value[:-k] << np.uint64(9 * (k - 1))
+    # The first bytes of a text have fewer bytes before them.
+    for k in range(max(ORDERS)):
+        at = offsets[:-1] + k
+        key[at[at < offsets[1:]]] &= np.uint64((1 << 9 * k) - 1)
+    found = [_spread(key & np.uint64((1 << 9 * k) - 1) | np.uint64(k << 56)) for k in ORDERS]
     # The word so far: the bytes since the last one that isn't part of a word.
-    at = np.arange(len(data))
     start = np.zeros(len(data), np.int64)
-    start[1:] = np.maximum.accumulate(np.where(_IN_WORD[data], 0, at + 1))[:-1]
+    start[1:] = np.maximum.accumulate(np.where(_IN_WORD[data], 0, np.arange(1, len(data) + 1)))[:-1]
     up, down = powers(len(data) + 1)
-    sums = np.r_[np.uint64(0), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[: len(data)])]
-    found.append(mix((sums[at] - sums[start]) * down[start]) & ~_SYMBOL)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(value * up[: len(data)], out=sums[1:])
+    found.append(_spread((sums[:-1] - sums[start]) * down[start] + (key & np.uint64(511))))
     return found
 
 
@@ -93,8 +113,9 @@ def _bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _read(texts: pa.Array, code: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """(symbols of all texts with their ends, bounds, contexts of each symbol).
+    """(spelled symbols of all texts with their ends, bounds, each of them with its context for each predictor).
 
+    A spelled symbol is the symbol before times ``SYMBOLS``, plus the symbol; a text's end also stands before the next text.
     ``code`` has each byte's symbol and its second one. The second symbol's contexts are those of the byte with the escape.
     """
     data, bounds = _bytes(texts)
@@ -105,10 +126,12 @@ def _read(texts: pa.Array, code: np.ndarray) -> tuple[np.ndarray, np.ndarray, li
         second = np.flatnonzero(np.diff(at, prepend=-1) == 0)
         symbols, contexts = symbols[at], [c[at] for c in contexts]
         for context in contexts:
-            context[second] = mix(context[second] | symbols[second]) & ~_SYMBOL
+            context[second] = _spread(context[second] | symbols[second])
         symbols[second] = code[1, data[at[second]]]
         bounds = bounds + np.r_[0, np.cumsum(escaped)][bounds]
-    return symbols, bounds, contexts
+    spelled = np.r_[np.uint8(END), symbols[:-1]].astype(np.int32) * SYMBOLS + symbols
+    low = spelled.astype(np.uint64) << np.uint64(1)
+    return spelled, bounds, [c | low for c in contexts]
 
 
 def _merged(pairs: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -121,94 +144,89 @@ def _merged(pairs: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarr
     return pair[first], np.add.reduceat(n, first) if len(first) else n
 
 
-class Contexts:
-    """What was learned about each context of the training texts, found by its hash.
+def spelling(follows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(the two symbols of each byte and of the end, how often each symbol follows each other one).
 
-    A context keeps log-odds only for the decisions that were met in it: ``nodes`` has a bit for each, and
-    their log-odds follow each other in ``odds`` from ``first`` on. An empty context stands at the end
-    for all that never occurred.
+    ``follows[a, b]`` counts how often byte b, or the end, follows byte a or an earlier text's end.
     """
+    order = np.argsort(-follows.sum(axis=0)[:256], kind="stable")
+    code = np.zeros((2, _TEXT_END + 1), np.uint8)
+    code[0, order[:END]], code[0, _TEXT_END] = np.arange(END), END
+    rare = np.arange(256 - END)
+    code[0, order[END:]], code[1, order[END:]] = ESCAPE + rare // SYMBOLS, rare % SYMBOLS
+    weights = np.full((SYMBOLS, SYMBOLS), 0.5)
+    last = np.where(code[0] >= ESCAPE, code[1], code[0])
+    np.add.at(weights, (last[:, None], code[0][None, :]), follows)
+    np.add.at(weights, (code[0, order[END:]], code[1, order[END:]]), follows.sum(axis=0)[order[END:]])
+    return code, weights
+
 
-    def __init__(self, parts: list[tuple[np.ndarray, ...]]) -> None:
-        """``parts`` are (hashes, nodes, times seen, log-odds) in the order of the hashes."""
-        end = (np.array([~np.uint64(0)]), np.zeros(1, np.uint64), np.zeros(1, np.uint8), np.zeros(1, np.float16))
-        self.hashes, self.nodes, self.seen, self.odds = (np.concatenate(x) for x in zip(*parts, end, strict=True))
-        size = np.bitwise_count(self.nodes).astype(np.int64)
-        self.first = np.cumsum(size) - size
-        bits = max(1, len(self.hashes).bit_length())
+class Answers:
+    """The log-odds of the decisions that spell a symbol in a context, for all pairs of both that a chunk asked for."""
+
+    def __init__(self, pairs: np.ndarray, seen: np.ndarray, odds: np.ndarray, length: np.ndarray) -> None:
+        """``odds`` follow each other, as many for each pair as its symbol has decisions."""
+        size = length[_spelled(pairs)]
+        # Scattered, so that the symbols of one context don't crowd one place of the table.
+        keys = pairs * _SCATTER
+        order = np.argsort(keys)
+        self.keys, self.seen, self.odds = keys[order], seen[order], odds
+        self.first = (np.cumsum(size) - size)[order].astype(np.int32)
+        bits = len(pairs).bit_length() + 1
         self.shift = np.uint64(64 - bits)
-        self.starts = np.searchsorted(self.hashes, np.arange(1 << bits, dtype=np.uint64) << self.shift)
-
-    def __reduce__(self) -> tuple:
-        """Sent compressed and without what follows from the rest."""
-        parts = [np.diff(self.hashes[:-1], prepend=np.uint64(0)), self.nodes[:-1], self.seen[:-1], self.odds[:-1]]
-        return _unpacked, tuple((x.dtype.str, x.nbytes, pa.compress(x.tobytes(), codec="zstd", asbytes=True)) for x in parts)
-
-    def find(self, hashes: np.ndarray) -> np.ndarray:
-        """The place of each context."""
-        at = self.starts[hashes >> self.shift]
-        found = self.hashes[at]
-        low = np.flatnonzero(found < hashes)
+        self.starts = np.searchsorted(self.keys, np.arange(1 << bits, dtype=np.uint64) << self.shift).astype(np.int32)
+
+    def find(self, pairs: np.ndarray) -> np.ndarray:
+        """The place of each pair, all of which must have been asked for."""
+        keys = pairs * _SCATTER
+        at = self.starts[keys >> self.shift]
+        low = np.flatnonzero(self.keys[at] < keys)
         while len(low):
             at[low] += 1
-            found[low] = self.hashes[at[low]]
-            low = low[found[low] < hashes[low]]
-        at[found != hashes] = len(self.hashes) - 1
+            low = low[self.keys[at[low]] < keys[low]]
         return at
 
 
-def _unpacked(*parts: tuple[str, int, bytes]) -> Contexts:
-    steps, *others = (np.frombuffer(pa.decompress(data, size, codec="zstd", asbytes=True), kind) for kind, size, data in parts)
-    return Contexts([(np.cumsum(steps), *others)])
-
-
-def spelling(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(the two symbols of each byte and of the end, how common each symbol is) from the counts of all bytes."""
-    order = np.argsort(-counts, kind="stable")
-    code = np.zeros((2, _TEXT_END + 1), np.uint8)
-    code[0, order[:END]], code[0, _TEXT_END] = np.arange(END), END
-    rare = np.arange(256 - END)
-    code[0, order[END:]], code[1, order[END:]] = ESCAPE + rare // SYMBOLS, rare % SYMBOLS
-    weights = np.ones(SYMBOLS)
-    np.add.at(weights, code[0, :256], counts)
-    np.add.at(weights, code[1, order[END:]], counts[order[END:]])
-    weights[END] += weights.sum() / 1000
-    return code, weights
+def _spelled(pairs: np.ndarray) -> np.ndarray:
+    return (pairs & ~_CONTEXT).astype(np.int32) >> 1
 
 
 class Model:
-    """The spelling of symbols as decisions, and the log-odds of these decisions by context."""
+    """The spelling of symbols as decisions, and the cost of texts by the log-odds of these decisions."""
 
     def __init__(self, code: np.ndarray, weights: np.ndarray) -> None:
-        """``code`` gives the two symbols of each byte and of the end, and ``weights`` how common the symbols are."""
+        """``code`` gives the two symbols of each byte and of the end, and ``weights`` how often symbols follow each other."""
         self.code = code
-        paths = self._tree(weights)
-        self.length = np.array([len(p) for p in paths])
-        self.first = np.cumsum(self.length) - self.length
-        self.node = np.array([n for p in paths for n, _ in p])
+        paths = [path for row in weights for path in self._tree(row)]
+        self.length = np.array([len(p) for p in paths], np.int32)
+        self.first = (np.cumsum(self.length) - self.length).astype(np.int32)
+        self.node = np.array([n for p in paths for n, _ in p], np.int32)
         self.bit = np.array([b for p in paths for _, b in p], np.float32)
-        self.here = np.uint64(1) << self.node.astype(np.uint64)
-        self.contexts = Contexts([])
-
-    def learned(self, pairs: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, ...]:
-        """A part of ``Contexts`` from sorted pairs of context and symbol with their counts."""
-        side = np.zeros((2, SYMBOLS, SYMBOLS), np.float32)
-        for symbol in range(SYMBOLS):
-            path = slice(self.first[symbol], self.first[symbol] + self.length[symbol])
-            side[self.bit[path].astype(int), symbol, self.node[path]] = 1
-        hashes, row = np.unique(pairs & ~_SYMBOL, return_inverse=True)
-        nodes, seen, odds = np.zeros(len(hashes), np.uint64), np.zeros(len(hashes), np.uint8), [np.zeros(0, np.float16)]
-        for start in range(0, len(hashes), 1 << 14):
-            a, b = np.searchsorted(row, [start, start + (1 << 14)])
-            counts = np.zeros((min(1 << 14, len(hashes) - start), SYMBOLS), np.float32)
-            counts[row[a:b] - start, (pairs[a:b] & _SYMBOL).astype(int)] = n[a:b]
-            zero, one = counts @ side[0], counts @ side[1]
-            met = zero + one > 0
-            odds.append(np.log((one[met] + PRIOR) / (zero[met] + PRIOR)).astype(np.float16))
-            part = slice(start, start + len(counts))
-            nodes[part] = np.packbits(met, axis=1, bitorder="little").view("<u8")[:, 0]
-            seen[part] = np.minimum(7, np.log2(counts.sum(axis=1) + 1.0) / 2)
-        return hashes, nodes, seen, np.concatenate(odds)
+
+    def _decisions(self, spelled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each decision of the spelled symbols: (which symbol it belongs to, its number there)."""
+        length = self.length[spelled]
+        of = np.repeat(np.arange(len(length)), length)
+        return of, np.arange(len(of)) - (np.cumsum(length, dtype=np.int64) - length)[of]
+
+    def learned(self, pairs: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(how often each pair's context was seen, log-odds of each pair's decisions) from sorted pairs and their counts.
+
+        All symbols that were seen in a context must be among its pairs.
+        """
+        row = np.cumsum(np.diff(pairs & _CONTEXT, prepend=~pairs[:1]) != 0) - 1
+        seen, odds = [np.zeros(0, np.uint8)], [np.zeros(0, np.int8)]
+        for start in range(0, int(row[-1]) + 1 if len(row) else 0, 1 << 13):
+            a, b = np.searchsorted(row, [start, start + (1 << 13)])
+            spelled, times, context = _spelled(pairs[a:b]), n[a:b], row[a:b] - start
+            of, number = self._decisions(spelled)
+            at = self.first[spelled][of] + number
+            cell = context[of] * SYMBOLS + self.node[at]
+            total, one = np.bincount(cell, times[of]), np.bincount(cell, times[of] * self.bit[at])
+            log = np.log((one + PRIOR) / (total - one + PRIOR)) / ODDS_STEP
+            odds.append(np.clip(np.rint(log), -127, 127).astype(np.int8)[cell])
+            seen.append(np.minimum(7, np.log2(np.bincount(context, times) + 1) / 2).astype(np.uint8)[context])
+        return np.concatenate(seen), np.concatenate(odds)
 
     @staticmethod
     def _tree(weights: np.ndarray) -> list[list[tuple[int, int]]]:
@@ -224,139 +242,172 @@ class Model:
             heapq.heappush(heap, (zero[0] + one[0], min(zero[1], one[1]), zero[2] + one[2]))
         return [p[::-1] for p in paths]
 
-    def bits(self, texts: pa.Array) -> np.ndarray:
+    def bits(self, texts: pa.Array, known: Answers) -> np.ndarray:
         """The cost of each text in bits."""
-        symbols, bounds, contexts = _read(texts, self.code)
-        rows = len(bounds) - 1
+        rows = len(texts)
         cost = np.zeros(rows)
         if not rows:
             return cost
-        known = self.contexts
-        contexts = [known.find(hashes) for hashes in contexts]
-        place = np.arange(len(symbols)) - np.repeat(bounds[:-1], np.diff(bounds))
-        owner = np.repeat(np.arange(rows, dtype=np.int32), np.diff(bounds))
-        turn = place // SEGMENT
-        order = np.argsort(turn.astype(np.int32), kind="stable")
-        steps = np.searchsorted(turn[order], np.arange(turn.max() + 2))
+        found = []
+        for part in in_chunks(pa.RecordBatch.from_arrays([texts], ["text"]), size=_CACHED):
+            spelled, bounds, pairs = _read(part.column(0), self.code)
+            places = [known.find(pair) for pair in pairs]
+            found.append((np.diff(bounds), spelled, known.seen[places[-1]], *(known.first[place] for place in places)))
+        size, spelled, seen, *starts = map(np.concatenate, zip(*found, strict=True))
+        bounds = np.r_[0, np.cumsum(size)]
+        gates = np.repeat(np.arange(rows) * 8, size) + seen
+        # Steps grow, so that short texts adapt as well and long ones take few.
+        ends, step = [0], FIRST_STEP
+        while ends[-1] < size.max():
+            ends.append(ends[-1] + step)
+            step = min(2 * step, LAST_STEP)
         weights = np.tile(START_WEIGHTS, rows)
         shift = np.zeros(rows * LEVELS, np.float32)
-        for start, stop in zip(steps[:-1], steps[1:], strict=True):
-            at = order[start:stop]
-            length = self.length[symbols[at]]
-            which = np.repeat(np.arange(len(at)), length)
-            step = np.arange(len(which)) - np.repeat(np.cumsum(length) - length - self.first[symbols[at]], length)
-            wanted = self.bit[step]
-            text = owner[at]
-            gate = (text * 8 + known.seen[contexts[-1][at]])[which]
-            here, inputs = self.here[step], []
-            below = here - np.uint64(1)
-            for context in contexts:
-                row = context[at]
-                nodes = np.repeat(known.nodes[row], length)
-                odds = known.odds[np.repeat(known.first[row], length) + np.bitwise_count(nodes & below)].astype(np.float32)
-                inputs.append(odds * ((nodes & here) != 0))
+        for start, stop in zip(ends[:-1], ends[1:], strict=True):
+            there = np.clip(size - start, 0, stop - start)
+            at = np.arange(there.sum()) + np.repeat(bounds[:-1] + start - (np.cumsum(there) - there), there)
+            of, number = self._decisions(spelled[at])
+            sign = 2 * self.bit[self.first[spelled[at]][of] + number] - 1
+            gate = gates[at][of]
+            text = gate >> 3
+            inputs = [known.odds[first[at][of] + number] * ODDS_STEP for first in starts]
             mixed = sum(w[gate] * x for w, x in zip(weights, inputs, strict=True))
-            level = text[which] * LEVELS + np.clip(mixed + LEVELS / 2, 0, LEVELS - 1).astype(np.int32)
-            sign = 2 * wanted - 1
+            level = text * LEVELS + np.clip(mixed + LEVELS / 2, 0, LEVELS - 1).astype(np.int64)
             against = np.exp(-sign * np.clip(mixed + shift[level], -14, 14))
             error = sign * (against / (1 + against))
-            cost += np.bincount(text[which], np.log1p(against), rows) / np.log(2)
-            # Follow the errors of this segment before reading the next one.
+            cost += np.bincount(text, np.log(1 + against), rows) / np.log(2)
+            # Follow the errors of this step before reading the next one.
             n = np.bincount(gate, minlength=rows * 8) + 50
             for k, x in enumerate(inputs):
                 weights[k] += (RATE * np.bincount(gate, error * x, rows * 8) / n).astype(np.float32)
             n = np.bincount(level, minlength=rows * LEVELS) + 50
-            shift += (1.0 * np.bincount(level, error, rows * LEVELS) / n).astype(np.float32)
+            shift += (np.bincount(level, error, rows * LEVELS) / n).astype(np.float32)
         return cost
 
 
-def _byte_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(256, np.int64)
+def follow_counts(texts: pa.Array) -> np.ndarray:
+    """How often each byte or end follows each other one."""
+    data, _ = _bytes(texts)
+    before = np.r_[np.uint16(_TEXT_END), data[:-1]].astype(np.int64)
+    return np.bincount(before * (_TEXT_END + 1) + data, minlength=(_TEXT_END + 1) ** 2)
+
+
+def _follow_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (pair, n) from rows (text, learned): what follows what in training texts, and as pair -1 the bytes of all texts."""
+    total, size = np.zeros((_TEXT_END + 1) ** 2, np.int64), 0
     for batch in batches:
-        for part in in_chunks(batch):
-            total += np.bincount(_LOWER[utf8(part.column(0))[0]], minlength=256)
-    yield pa.RecordBatch.from_arrays([pa.array(np.arange(256)), pa.array(total)], ["byte", "n"])
+        size += len(utf8(batch.column(0))[0])
+        for part in in_chunks(batch.filter(batch.column(1)), size=_CACHED):
+            total += follow_counts(part.column(0))
+    met = np.flatnonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(np.r_[-1, met]), pa.array(np.r_[size, total[met]])], ["pair", "n"])
+
+
+def _zipped(values: np.ndarray) -> bytes:
+    return pa.compress(values.tobytes(), codec="zstd", asbytes=True)
+
+
+def _unzipped(data: bytes, size: int, kind: str) -> np.ndarray:
+    return np.frombuffer(pa.decompress(data, size * np.dtype(kind).itemsize, codec="zstd", asbytes=True), kind)
 
 
-def _symbol_counts(model: Model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Rows (piece, pairs, counts) from rows (text): how often each symbol follows each context."""
+def _counted(pairs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted different pairs, and how often each was marked as one of a training text."""
+    pair = np.sort(np.concatenate(pairs))
+    marked = pair & np.uint64(1)
+    pair ^= marked
+    first = np.flatnonzero(np.diff(pair, prepend=~pair[:1]))
+    return pair[first], np.add.reduceat(marked.view(np.int64), first) if len(first) else np.zeros(0, np.int64)
+
+
+_ASKED = "chunk long, piece long, size long, pairs binary, counts binary"
+
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs, counts = [], []
+def _asking(model: Model, piece_bits: int) -> Callable[[tuple, Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """What a chunk (text, learned) asks of each piece: different pairs in it, with their counts in its training texts."""
+
+    def ask(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        runs, held = [], []
         for batch in batches:
-            for part in in_chunks(batch):
-                symbols, _, contexts = _read(part.column(0), model.code)
-                for context in contexts:
-                    pair = np.sort(context | symbols)
-                    first = np.flatnonzero(np.diff(pair, prepend=~pair[:1]))
-                    pairs.append(pair[first])
-                    counts.append(np.diff(first, append=len(pair)))
-                if sum(map(len, pairs)) > _HELD:
-                    yield _packed(*_merged(pairs, counts))
-                    pairs, counts = [], []
-        if pairs:
-            yield _packed(*_merged(pairs, counts))
-
-    return count
-
-
-def _packed(pairs: np.ndarray, counts: np.ndarray, only: int | None = None) -> pa.RecordBatch:
-    """Sorted pairs and their counts, cut into all pieces of the table or within ``only`` one."""
-    piece = np.arange(1 << _PIECE_BITS) if only is None else np.array([only])
-    cuts = [*np.searchsorted(pairs, piece.astype(np.uint64) << np.uint64(64 - _PIECE_BITS)).tolist(), len(pairs)]
-    steps = np.diff(pairs, prepend=np.uint64(0))
-    steps[[c for c in cuts if c < len(pairs)]] = pairs[[c for c in cuts if c < len(pairs)]]
-    columns = [
-        pa.array([pa.compress(x[a:b].tobytes(), codec="zstd", asbytes=True) for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary())
-        for x in (steps.astype("<u8"), counts.astype("<i8"))
-    ]
-    return pa.RecordBatch.from_arrays([pa.array(piece), pa.array(np.diff(cuts)), *columns], ["piece", "size", "pairs", "counts"])
-
-
-_PACKED = "piece long, size long, pairs binary, counts binary"
-
-
-def _summed(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
-    pairs, counts = [], []
-    for batch in batches:
-        for row in batch.select(["size", "pairs", "counts"]).to_pylist():
-            unpacked = [pa.decompress(row[x], 8 * row["size"], codec="zstd", asbytes=True) for x in ("pairs", "counts")]
-            pairs.append(np.cumsum(np.frombuffer(unpacked[0], "<u8")))
-            counts.append(np.frombuffer(unpacked[1], "<i8"))
-            if len(pairs) > 1 and sum(map(len, pairs[1:])) > max(_HELD // 8, len(pairs[0])):
-                pairs, counts = ([x] for x in _merged(pairs, counts))
-    return _merged(pairs, counts)
-
-
-def _added(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The sum of one piece's counts."""
-    yield _packed(*_summed(batches), key[0].as_py())
-
-
-def train(texts: DataFrame) -> Model:
-    """A model of all rows of ``texts(text)``, with an entry for every context that occurs in them."""
-    rows = texts.select(F.coalesce("text", F.lit("")).alias("text"))
-    found = rows.mapInArrow(_byte_counts, "byte long, n long").groupBy("byte").agg(F.sum("n").alias("n")).where("n > 0").collect()
-    counts = np.zeros(256, np.int64)
-    for row in found:
-        counts[row.byte] = row.n
-    code, weights = spelling(counts)
-    model = Model(code, weights)
-
-    def finished(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part = model.learned(*_summed(batches))
-        columns = [pa.array([key[0].as_py()]), *(pa.array([x.tobytes()], pa.binary()) for x in part)]
-        yield pa.RecordBatch.from_arrays(columns, ["piece", "hashes", "nodes", "seen", "odds"])
-
-    pieces = rows.mapInArrow(_symbol_counts(model), _PACKED)
-    # Two levels of sums, so that no task adds up the counts of all others.
-    pieces = pieces.withColumn("salt", F.pmod(F.spark_partition_id(), F.lit(16)))
-    pieces = pieces.groupBy("piece", "salt").applyInArrow(_added, _PACKED)
-    pieces = pieces.groupBy("piece").applyInArrow(finished, "piece long, hashes binary, nodes binary, seen binary, odds binary")
-    kinds = {"hashes": np.uint64, "nodes": np.uint64, "seen": np.uint8, "odds": np.float16}
-    parts = {row.piece: tuple(np.frombuffer(row[x], kind) for x, kind in kinds.items()) for row in pieces.toLocalIterator()}
-    model.contexts = Contexts([parts[piece] for piece in sorted(parts)])
-    return model
+            for part in in_chunks(batch, size=_CACHED):
+                _, bounds, pairs = _read(part.column("text"), model.code)
+                mark = np.repeat(part.column("learned").to_numpy(zero_copy_only=False).astype(np.uint64), np.diff(bounds))
+                held += [pair | mark for pair in pairs]
+                if sum(map(len, held)) > _SORTED:
+                    runs.append(_counted(held))
+                    held = []
+        runs += [_counted(held)] if held else []
+        pairs, counts = _merged([p for p, _ in runs], [n for _, n in runs])
+        pieces, cuts = np.unique(pairs >> np.uint64(64 - piece_bits), return_index=True)
+        cuts = [*cuts.tolist(), len(pairs)]
+        spans = [slice(a, b) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+        columns = [
+            pa.array([key[0].as_py()] * len(spans), pa.int64()),
+            pa.array(pieces.astype(np.int64)),
+            pa.array(np.diff(cuts)),
+            pa.array([_zipped(np.diff(pairs[x], prepend=np.uint64(0))) for x in spans], pa.binary()),
+            pa.array([_zipped(counts[x]) for x in spans], pa.binary()),
+        ]
+        yield pa.RecordBatch.from_arrays(columns, ["chunk", "piece", "size", "pairs", "counts"])
+
+    return ask
+
+
+_ANSWERED = "chunk long, piece long, size long, n_odds long, pairs binary, seen binary, odds binary"
+
+
+def _answering(model: Model) -> Callable[[tuple, Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The answers of a piece to all chunks that asked it."""
+
+    def answer(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        asked, pairs, counts = [], [], []
+        for batch in batches:
+            for row in batch.select(["chunk", "size", "pairs", "counts"]).to_pylist():
+                asked.append((row["chunk"], row["size"], row["pairs"]))
+                pairs.append(np.cumsum(_unzipped(row["pairs"], row["size"], "<u8"), dtype=np.uint64))
+                counts.append(_unzipped(row["counts"], row["size"], "<i8"))
+                if len(pairs) > 1 and sum(map(len, pairs[1:])) > max(_SORTED // 8, len(pairs[0])):
+                    pairs, counts = ([x] for x in _merged(pairs, counts))
+        known, n = _merged(pairs, counts)
+        seen, odds = model.learned(known, n)
+        length = model.length[_spelled(known)]
+        first = np.cumsum(length, dtype=np.int64) - length
+        for chunk, size, packed in asked:
+            wanted = np.cumsum(_unzipped(packed, size, "<u8"), dtype=np.uint64)
+            at = np.searchsorted(known, wanted)
+            of, number = model._decisions(_spelled(wanted))
+            found = odds[first[at][of] + number]
+            row = [chunk, key[0].as_py(), size, len(found), packed, _zipped(seen[at]), _zipped(found)]
+            names = ["chunk", "piece", "size", "n_odds", "pairs", "seen", "odds"]
+            yield pa.RecordBatch.from_arrays([pa.array([x]) for x in row], names)
+
+    return answer
+
+
+def unpacked(model: Model, answers: pa.Table) -> Answers:
+    """The answers of all pieces to one chunk."""
+    rows = sorted(answers.to_pylist(), key=lambda row: row["piece"])
+    pairs = [np.cumsum(_unzipped(row["pairs"], row["size"], "<u8"), dtype=np.uint64) for row in rows]
+    seen = [_unzipped(row["seen"], row["size"], "u1") for row in rows]
+    odds = [_unzipped(row["odds"], row["n_odds"], "i1") for row in rows]
+    return Answers(*map(np.concatenate, (pairs, seen, odds)), model.length)
+
+
+def in_text_chunks(texts: DataFrame) -> tuple[DataFrame, Model, int]:
+    """(``texts(doc_id, text, learned)`` with their chunk, the spelling of their symbols, number of chunks)."""
+    follows = texts.select("text", "learned").mapInArrow(_follow_counts, "pair long, n long")
+    found = {row.pair: row.n for row in follows.groupBy("pair").agg(F.sum("n").alias("n")).collect()}
+    chunks = 1 + found.pop(-1, 0) // CHUNK_TEXTS
+    counts = np.zeros((_TEXT_END + 1) ** 2, np.int64)
+    counts[list(found)] = list(found.values())
+    chunk = F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks))
+    return texts.withColumn("chunk", chunk).repartition(chunks, "chunk"), Model(*spelling(counts.reshape(_TEXT_END + 1, -1))), chunks
+
+
+def learned_odds(chunked: DataFrame, model: Model, chunks: int) -> DataFrame:
+    """For each chunk, the log-odds that all training texts give for what occurs in it."""
+    asked = chunked.select("chunk", "text", "learned").groupBy("chunk").applyInArrow(_asking(model, chunks.bit_length() + 1), _ASKED)
+    return asked.groupBy("piece").applyInArrow(_answering(model), _ANSWERED)
 
 
 def _word_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -368,12 +419,15 @@ def _word_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(n)], ["word", "n"])
 
 
-def _scorer(model, frequent) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _scorer(model: Model, frequent) -> Callable[[tuple, pa.Table, pa.Table], pa.Table]:
+    def score(key: tuple, texts: pa.Table, answers: pa.Table) -> pa.Table:
         known, log_count = frequent.value
-        for batch in batches:
-            for part in in_chunks(batch, size=1 << 19):
-                words = split_words(part.column(2), NON_SPACE)
+        answers = unpacked(model, answers)
+        found = []
+        for batch in texts.to_batches():
+            for part in in_chunks(batch, size=_SCORED):
+                text = part.column("text")
+                words = split_words(text, NON_SPACE)
                 owner, hashes = words.owner(), words.hashes.view(np.int64)
                 rows = part.num_rows
                 at = np.minimum(np.searchsorted(known, hashes), max(0, len(known) - 1))
@@ -382,24 +436,27 @@ def _scorer(model, frequent) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
                 rare = hashes[~hit]
                 ends = np.r_[0, np.cumsum(np.bincount(owner[~hit], minlength=rows))].astype(np.int32)
                 columns = [
-                    part.column(0), part.column(1), pa.array(np.diff(words.bounds) + 1),
+                    part.column("doc_id"), part.column("text_key"), pa.array(np.diff(words.bounds) + 1),
                     pa.array(np.bincount(owner[hit], minlength=rows)), pa.array(logs),
-                    pa.ListArray.from_arrays(pa.array(ends), pa.array(rare)), pa.array(model.value.bits(part.column(2))),
+                    pa.ListArray.from_arrays(pa.array(ends), pa.array(rare)), pa.array(model.bits(text, answers)),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "n_tokens", "n_known", "logs", "rare", "bits"])
+                found.append(pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "n_tokens", "n_known", "logs", "rare", "bits"]))
+        return pa.Table.from_batches(found)
 
     return score
 
 
-def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
-    """Score every row of ``docs(doc_id, text, ...)`` by models of ``training(text)``.
+def score_texts(docs: DataFrame, learned: Column) -> DataFrame:
+    """Score every row of ``docs(doc_id, text, ...)`` by models of the rows for which ``learned`` is true.
 
     Returns doc_id, n_tokens (words apart by white space, and an end), n_known (those that occur in
     training), train_tokens, base_score (log10 probability by smoothed word counts) and score (log10
-    probability by context mixing). Null texts are empty ones, which hold just the end.
+    probability by context mixing). Null texts are empty ones, which hold just the end. Repeated rows are
+    learned and scored once each.
     """
     spark = docs.sparkSession
-    counts = training.select(F.coalesce("text", F.lit("")).alias("text")).mapInArrow(_word_totals, "word long, n long")
+    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(learned, F.lit(False)).alias("learned"))
+    counts = docs.where("learned").select("text").mapInArrow(_word_totals, "word long, n long")
     counts = cut_lineage(counts.groupBy("word").agg(F.sum("n").alias("n")))
     # The end's entry stands in the table also when there are no training texts.
     total, distinct, ends = counts.agg(F.sum("n"), F.count("n"), F.sum(F.when(F.col("word") == 0, F.col("n")))).first()
@@ -408,11 +465,14 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     word, n = top["word"].to_numpy(), top["n"].to_numpy()
     order = np.argsort(word)
     frequent = spark.sparkContext.broadcast((word[order], np.log10(n[order] + 0.1)))
-    model = spark.sparkContext.broadcast(train(training))
 
-    rows = docs.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key"), F.coalesce("text", F.lit("")).alias("text"))
+    chunked, model, chunks = in_text_chunks(docs)
+    answers = learned_odds(chunked, model, chunks).repartition(chunks, "chunk")
+    texts = chunked.select("chunk", "doc_id", F.xxhash64("text").alias("text_key"), "text")
     scored = cut_lineage(
-        rows.mapInArrow(
+        texts.groupBy("chunk")
+        .cogroup(answers.groupBy("chunk"))
+        .applyInArrow(
             _scorer(model, frequent),
             "doc_id long, text_key long, n_tokens long, n_known long, logs double, rare array<long>, bits double",
         )

@@ -74,7 +74,7 @@ def benchmark_leaks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def text_probability_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Probability of every document by models of the documents outside fold 0 of 10."""
     docs = _table(spark, tables_dir, "documents")
-    scored = context_mixing.score_texts(docs, docs.where(_fold(10) != 0))
+    scored = context_mixing.score_texts(docs, _fold(10) != 0)
     return scored.select("doc_id", (_fold(10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
