@@ -56,9 +56,9 @@ CHUNK_TEXTS = 1 << 25
 # Bytes of text whose arrays stay in a processor's cache.
 _CACHED = 1 << 17
 # Bytes of text that are scored side by side.
-_SCORED = 1 << 19
+_SCORED = 1 << 18
 # Contexts with their symbols that are sorted at once.
-_SORTED = 1 << 22
+_SORTED = 1 << 21
 # Below a context's hash stand the symbol before, the symbol itself and a mark for training texts.
 _CONTEXT = ~np.uint64(2 * SYMBOLS * SYMBOLS - 1)
 _SCATTER = np.uint64(0x9E3779B97F4A7C15)
@@ -161,6 +161,25 @@ def spelling(follows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return code, weights
 
 
+class Sums:
+    """Counts of pairs, added run by run; runs are merged as they add up, so that few copies of a pair are held."""
+
+    def __init__(self) -> None:
+        self.pairs, self.counts = [], []
+
+    def add(self, pairs: np.ndarray, counts: np.ndarray) -> None:
+        self.pairs.append(pairs)
+        self.counts.append(counts)
+        if sum(map(len, self.pairs[1:])) > max(_SORTED // 4, len(self.pairs[0]) // 2):
+            self.total()
+
+    def total(self) -> tuple[np.ndarray, np.ndarray]:
+        """Sorted different pairs with their counts."""
+        pairs, counts = _merged(self.pairs, self.counts)
+        self.pairs, self.counts = [pairs], [counts]
+        return pairs, counts
+
+
 class Answers:
     """The log-odds of the decisions that spell a symbol in a context, for all pairs of both that a chunk asked for."""
 
@@ -327,17 +346,18 @@ def _asking(model: Model, piece_bits: int) -> Callable[[tuple, Iterator[pa.Recor
     """What a chunk (text, learned) asks of each piece: different pairs in it, with their counts in its training texts."""
 
     def ask(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        runs, held = [], []
+        sums, held = Sums(), []
         for batch in batches:
             for part in in_chunks(batch, size=_CACHED):
                 _, bounds, pairs = _read(part.column("text"), model.code)
                 mark = np.repeat(part.column("learned").to_numpy(zero_copy_only=False).astype(np.uint64), np.diff(bounds))
                 held += [pair | mark for pair in pairs]
                 if sum(map(len, held)) > _SORTED:
-                    runs.append(_counted(held))
+                    sums.add(*_counted(held))
                     held = []
-        runs += [_counted(held)] if held else []
-        pairs, counts = _merged([p for p, _ in runs], [n for _, n in runs])
+        if held:
+            sums.add(*_counted(held))
+        pairs, counts = sums.total()
         pieces, cuts = np.unique(pairs >> np.uint64(64 - piece_bits), return_index=True)
         cuts = [*cuts.tolist(), len(pairs)]
         spans = [slice(a, b) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
@@ -360,15 +380,13 @@ def _answering(model: Model) -> Callable[[tuple, Iterator[pa.RecordBatch]], Iter
     """The answers of a piece to all chunks that asked it."""
 
     def answer(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        asked, pairs, counts = [], [], []
+        asked, sums = [], Sums()
         for batch in batches:
             for row in batch.select(["chunk", "size", "pairs", "counts"]).to_pylist():
                 asked.append((row["chunk"], row["size"], row["pairs"]))
-                pairs.append(np.cumsum(_unzipped(row["pairs"], row["size"], "<u8"), dtype=np.uint64))
-                counts.append(_unzipped(row["counts"], row["size"], "<i8"))
-                if len(pairs) > 1 and sum(map(len, pairs[1:])) > max(_SORTED // 8, len(pairs[0])):
-                    pairs, counts = ([x] for x in _merged(pairs, counts))
-        known, n = _merged(pairs, counts)
+                pairs = np.cumsum(_unzipped(row["pairs"], row["size"], "<u8"), dtype=np.uint64)
+                sums.add(pairs, _unzipped(row["counts"], row["size"], "<i8"))
+        known, n = sums.total()
         seen, odds = model.learned(known, n)
         length = model.length[_spelled(known)]
         first = np.cumsum(length, dtype=np.int64) - length
@@ -406,7 +424,8 @@ def in_text_chunks(texts: DataFrame) -> tuple[DataFrame, Model, int]:
 
 def learned_odds(chunked: DataFrame, model: Model, chunks: int) -> DataFrame:
     """For each chunk, the log-odds that all training texts give for what occurs in it."""
-    asked = chunked.select("chunk", "text", "learned").groupBy("chunk").applyInArrow(_asking(model, chunks.bit_length() + 1), _ASKED)
+    # All columns are read, as by the scoring, so that both share one shuffle of the texts.
+    asked = chunked.groupBy("chunk").applyInArrow(_asking(model, chunks.bit_length() + 1), _ASKED)
     return asked.groupBy("piece").applyInArrow(_answering(model), _ANSWERED)
 
 
@@ -466,11 +485,10 @@ def score_texts(docs: DataFrame, learned: Column) -> DataFrame:
     order = np.argsort(word)
     frequent = spark.sparkContext.broadcast((word[order], np.log10(n[order] + 0.1)))
 
-    chunked, model, chunks = in_text_chunks(docs)
+    chunked, model, chunks = in_text_chunks(docs.withColumn("text_key", F.xxhash64("text")))
     answers = learned_odds(chunked, model, chunks).repartition(chunks, "chunk")
-    texts = chunked.select("chunk", "doc_id", F.xxhash64("text").alias("text_key"), "text")
     scored = cut_lineage(
-        texts.groupBy("chunk")
+        chunked.groupBy("chunk")
         .cogroup(answers.groupBy("chunk"))
         .applyInArrow(
             _scorer(model, frequent),
