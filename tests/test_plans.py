@@ -7,9 +7,11 @@ import io
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from keyedlog.plans import colours, consumers, ledger, readings, text
 from tests.conftest import data_dir
+from tests.logs import be8, make_log
 
 
 def plan_of(df) -> str:
@@ -82,3 +84,13 @@ def test_blocked_scan_shuffles_rows_once(spark, static_plans):
     assert len(reused) == 1 and reused[0] in blocked
     assert len(re.findall(r"\(\d+\) Exchange\n", plan)) == 3
     assert len(re.findall(r"\(\d+\) Window\n", plan)) == 2  # one over the rows, one over block totals
+
+
+def test_snapshot_rows_are_made_by_many_tasks(spark):
+    """A small store at very many ticks: the rows that repeat it must not all come from one task."""
+    # Made-up readings, each in an interval of its own.
+    log = make_log(spark, [("a", be8(n), n * 10_000) for n in range(20_000)], binary=True)
+    seeds = spark.createDataFrame([("b", 1)], "key string, value bigint")
+    rows = readings.snapshots(log, seeds).groupBy(F.spark_partition_id().alias("task")).count().collect()
+    assert sum(row["count"] for row in rows) == 40_000
+    assert len(rows) > 2
