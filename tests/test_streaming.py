@@ -216,6 +216,22 @@ def test_keyed_max_and_snapshot_streams(spark, landed):
     assert spark_rows(got) == spark_rows(readings.snapshots(log, seeds))
 
 
+def test_compact_snapshots_hold_every_row_in_little_space(spark):
+    """Over two micro-batches, a log that grows with the readings gives the batch job's rows."""
+    # Made-up readings of two meters, each in an interval of its own; the last ones raise the maxima.
+    records = [("a" if n % 2 else "b", be8(50 if n < 1_900 else n), n * 10_000) for n in range(2_000)]
+    log = make_log(spark, records, binary=True)
+    seeds = spark.createDataFrame([(f"s{n}", n) for n in range(20)], "key string, value bigint")
+    folder, run = tempfile.mkdtemp(prefix="snapshots-src-"), new_run()
+    for start in (0, 1_000):
+        log.where(F.col("offset").between(start, start + 999)).coalesce(1).write.mode("append").parquet(folder)
+        await_done(readings_stream.start_snapshots(stream_of(spark, folder, BINARY_LOG), seeds, run, compact=True))
+    got = readings_stream.compact_snapshots(spark, run)
+    assert spark_rows(got) == spark_rows(readings.snapshots(log, seeds))
+    written = [spark.read.parquet(run.output(name)).count() for name in (readings_stream.TICKS, readings_stream.VALUES)]
+    assert written[0] == 2_000 and written[1] < 200
+
+
 def test_state_lookups(spark, landed):
     run = new_run()
     await_done(text_stream.start_word_count(records_of(spark, landed["text_lines"], run), run))
