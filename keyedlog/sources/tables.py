@@ -125,7 +125,8 @@ class KeyedTable:
         name = f"{version}-{uuid.uuid4().hex[:8]}"
         self._made.append(name)
         folder = f"{self.path}/layers/{name}"
-        rows.repartition(BUCKET).write.partitionBy(BUCKET).parquet(folder)
+        # With their number stated, adaptive execution doesn't leave all buckets to one task.
+        rows.repartition(self.buckets, BUCKET).write.partitionBy(BUCKET).parquet(folder)
         found = files.names(self.spark, folder)
         return name, {int(part.removeprefix(f"{BUCKET}=")) for part in found if part.startswith(f"{BUCKET}=")}
 

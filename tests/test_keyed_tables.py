@@ -60,3 +60,9 @@ def test_lookup_reads_one_bucket(spark):
     again.write(1, spark.createDataFrame([("77", 0)], "key string, value bigint"))
     assert again.read().where("key = '77'").collect() == [("77", 0)]
     assert len(os.listdir(f"{table.path}/layers")) == 2
+
+
+def test_buckets_are_written_by_many_tasks(spark):
+    table = tables.KeyedTable(spark, tempfile.mkdtemp(prefix="keyed-") + "/t", "key string, value bigint", ["key"], buckets=16)
+    table.write(0, spark.range(500).selectExpr("cast(id as string) as key", "id as value"))
+    assert len({os.path.basename(f).split("-")[1] for f in table.read().inputFiles()}) > 4
