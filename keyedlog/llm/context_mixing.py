@@ -44,6 +44,8 @@ START_WEIGHTS = np.array(
 # Symbols after which the weights are updated for the first time, and at most.
 FIRST_STEP, LAST_STEP = 128, 4096
 RATE = 1.5
+# First decisions of a symbol whose log-odds lie side by side, as many as fill a machine word.
+NEAR = 8
 # Added to both outcomes of each decision.
 PRIOR = 0.15
 LEVELS = 24
@@ -52,11 +54,11 @@ ODDS_STEP = np.float32(0.1)
 # Word counts that tasks hold; the counts of rarer words are joined.
 FREQUENT_WORDS = 1 << 19
 # Bytes of the texts that are scored together.
-CHUNK_TEXTS = 1 << 25
+CHUNK_TEXTS = 1 << 24
 # Bytes of text whose arrays stay in a processor's cache.
 _CACHED = 1 << 17
 # Bytes of text that are scored side by side.
-_SCORED = 1 << 18
+_SCORED = 1 << 19
 # Contexts with their symbols that are sorted at once.
 _SORTED = 1 << 21
 # Below a context's hash stand the symbol before, the symbol itself and a mark for training texts.
@@ -134,13 +136,20 @@ def _read(texts: pa.Array, code: np.ndarray) -> tuple[np.ndarray, np.ndarray, li
     return spelled, bounds, [c | low for c in contexts]
 
 
+def _firsts(values: np.ndarray) -> np.ndarray:
+    """Where each different value of a sorted array begins."""
+    new = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=new[1:])
+    return np.flatnonzero(new)
+
+
 def _merged(pairs: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Sorted different pairs with the sums of their counts, from runs that are sorted themselves."""
     pair, n = np.concatenate([np.zeros(0, np.uint64), *pairs]), np.concatenate([np.zeros(0, np.int64), *counts])
     if len(pairs) > 1:
         order = np.argsort(pair, kind="stable")
         pair, n = pair[order], n[order]
-    first = np.flatnonzero(np.diff(pair, prepend=~pair[:1]))
+    first = _firsts(pair)
     return pair[first], np.add.reduceat(n, first) if len(first) else n
 
 
@@ -191,15 +200,24 @@ class Answers:
         order = np.argsort(keys)
         self.keys, self.seen, self.odds = keys[order], seen[order], odds
         self.first = (np.cumsum(size) - size)[order].astype(np.int32)
+        # Most symbols have few decisions: those of a pair are read at once.
+        self.near = np.zeros((len(keys), NEAR), np.int8)
+        for number in range(NEAR if len(odds) else 0):
+            self.near[:, number] = odds.take(self.first + number, mode="clip")
         bits = len(pairs).bit_length() + 1
         self.shift = np.uint64(64 - bits)
-        self.starts = np.searchsorted(self.keys, np.arange(1 << bits, dtype=np.uint64) << self.shift).astype(np.int32)
+        there = np.bincount((self.keys >> self.shift).astype(np.int64), minlength=1 << bits).astype(np.int32)
+        self.starts = np.cumsum(there, dtype=np.int32) - there
+        # Where several keys share a slot, its start is inverted; others need no look at the keys.
+        np.invert(self.starts, out=self.starts, where=there > 1)
 
     def find(self, pairs: np.ndarray) -> np.ndarray:
         """The place of each pair, all of which must have been asked for."""
         keys = pairs * _SCATTER
         at = self.starts[keys >> self.shift]
-        low = np.flatnonzero(self.keys[at] < keys)
+        low = np.flatnonzero(at < 0)
+        at[low] = ~at[low]
+        low = low[self.keys[at[low]] < keys[low]]
         while len(low):
             at[low] += 1
             low = low[self.keys[at[low]] < keys[low]]
@@ -221,6 +239,7 @@ class Model:
         self.first = (np.cumsum(self.length) - self.length).astype(np.int32)
         self.node = np.array([n for p in paths for n, _ in p], np.int32)
         self.bit = np.array([b for p in paths for _, b in p], np.float32)
+        self.sign = 2 * self.bit - 1
 
     def _decisions(self, spelled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each decision of the spelled symbols: (which symbol it belongs to, its number there)."""
@@ -271,36 +290,52 @@ class Model:
         for part in in_chunks(pa.RecordBatch.from_arrays([texts], ["text"]), size=_CACHED):
             spelled, bounds, pairs = _read(part.column(0), self.code)
             places = [known.find(pair) for pair in pairs]
-            found.append((np.diff(bounds), spelled, known.seen[places[-1]], *(known.first[place] for place in places)))
-        size, spelled, seen, *starts = map(np.concatenate, zip(*found, strict=True))
+            found.append((np.diff(bounds), spelled, known.seen[places[-1]], *places))
+        size, spelled, seen, *places = map(np.concatenate, zip(*found, strict=True))
         bounds = np.r_[0, np.cumsum(size)]
-        gates = np.repeat(np.arange(rows) * 8, size) + seen
+        texts_of = np.repeat(np.arange(rows), size)
         # Steps grow, so that short texts adapt as well and long ones take few.
         ends, step = [0], FIRST_STEP
         while ends[-1] < size.max():
             ends.append(ends[-1] + step)
             step = min(2 * step, LAST_STEP)
+        words = known.near.view(np.int64).reshape(-1)
         weights = np.tile(START_WEIGHTS, rows)
         shift = np.zeros(rows * LEVELS, np.float32)
         for start, stop in zip(ends[:-1], ends[1:], strict=True):
             there = np.clip(size - start, 0, stop - start)
             at = np.arange(there.sum()) + np.repeat(bounds[:-1] + start - (np.cumsum(there) - there), there)
-            of, number = self._decisions(spelled[at])
-            sign = 2 * self.bit[self.first[spelled[at]][of] + number] - 1
-            gate = gates[at][of]
-            text = gate >> 3
-            inputs = [known.odds[first[at][of] + number] * ODDS_STEP for first in starts]
-            mixed = sum(w[gate] * x for w, x in zip(weights, inputs, strict=True))
-            level = text * LEVELS + np.clip(mixed + LEVELS / 2, 0, LEVELS - 1).astype(np.int64)
-            against = np.exp(-sign * np.clip(mixed + shift[level], -14, 14))
-            error = sign * (against / (1 + against))
-            cost += np.bincount(text, np.log(1 + against), rows) / np.log(2)
+            # Symbols with more decisions come first, so those that have a further one stand at the front.
+            length = self.length[spelled[at]]
+            order = np.argsort((SYMBOLS - length).astype(np.uint8), kind="stable")
+            at, length = at[order], length[order]
+            text, path, place = texts_of[at], self.first[spelled[at]].astype(np.int64), [x[at] for x in places]
+            near = [words[x].view(np.int8).reshape(-1, NEAR) for x in place]
+            gate, level_of = text * 8 + seen[at], text * LEVELS
+            weight = [w[gate] * ODDS_STEP for w in weights]
+            spent, slopes = np.zeros(len(at), np.float32), np.zeros((len(weights), len(at)), np.float32)
+            met, missed = np.full(rows * LEVELS, 50), np.zeros(rows * LEVELS)
+            for number, n in enumerate(len(at) - np.cumsum(np.bincount(length))[:-1]):
+                sign = self.sign[path[:n] + number]
+                if number < NEAR:
+                    inputs = [x[:n, number].astype(np.float32) for x in near]
+                else:
+                    inputs = [known.odds[known.first[x[:n]] + number].astype(np.float32) for x in place]
+                mixed = sum(w[:n] * x for w, x in zip(weight, inputs, strict=True))
+                level = level_of[:n] + np.clip(mixed + LEVELS / 2, 0, LEVELS - 1).astype(np.int64)
+                against = np.exp(-sign * np.clip(mixed + shift[level], -14, 14))
+                error = sign * (against / (1 + against))
+                spent[:n] += np.log(1 + against)
+                for slope, x in zip(slopes, inputs, strict=True):
+                    slope[:n] += error * x
+                met += np.bincount(level, minlength=rows * LEVELS)
+                missed += np.bincount(level, error, rows * LEVELS)
+            cost += np.bincount(text, spent, rows) / np.log(2)
             # Follow the errors of this step before reading the next one.
-            n = np.bincount(gate, minlength=rows * 8) + 50
-            for k, x in enumerate(inputs):
-                weights[k] += (RATE * np.bincount(gate, error * x, rows * 8) / n).astype(np.float32)
-            n = np.bincount(level, minlength=rows * LEVELS) + 50
-            shift += (np.bincount(level, error, rows * LEVELS) / n).astype(np.float32)
+            n = np.bincount(gate, length, rows * 8) + 50
+            for w, slope in zip(weights, slopes, strict=True):
+                w += (RATE * ODDS_STEP * np.bincount(gate, slope, rows * 8) / n).astype(np.float32)
+            shift += (missed / met).astype(np.float32)
         return cost
 
 
@@ -332,23 +367,51 @@ def _unzipped(data: bytes, size: int, kind: str) -> np.ndarray:
 
 def _counted(pairs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Sorted different pairs, and how often each was marked as one of a training text."""
-    pair = np.sort(np.concatenate(pairs))
-    marked = pair & np.uint64(1)
-    pair ^= marked
-    first = np.flatnonzero(np.diff(pair, prepend=~pair[:1]))
-    return pair[first], np.add.reduceat(marked.view(np.int64), first) if len(first) else np.zeros(0, np.int64)
+    pair = np.concatenate(pairs)
+    pair.sort()
+    marks = np.cumsum(pair & np.uint64(1), dtype=np.int64)
+    pair >>= np.uint64(1)
+    first = _firsts(pair)
+    return pair[first] << np.uint64(1), np.diff(marks[np.r_[first[1:], len(pair)] - 1], prepend=0) if len(first) else marks
+
+
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (chunk, texts) from rows with a chunk: those of one chunk together, as compressed Arrow data."""
+    for batch in batches:
+        chunk = batch.column("chunk").to_numpy()
+        order = np.argsort(chunk, kind="stable")
+        first = _firsts(chunk[order])
+        for start, stop in zip(first, [*first[1:], len(order)], strict=True):
+            part = batch.take(pa.array(order[start:stop]))
+            out = pa.BufferOutputStream()
+            with pa.ipc.new_stream(out, part.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+                stream.write_batch(part)
+            columns = [pa.array([chunk[order[start]]]), pa.array([out.getvalue().to_pybytes()], pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["chunk", "texts"])
+
+
+def _unpacked_texts(packed: pa.Array | pa.ChunkedArray, size: int) -> Iterator[pa.RecordBatch]:
+    """The rows of packed texts, in batches of about ``size`` bytes of text."""
+    for texts in packed:
+        for batch in pa.ipc.open_stream(texts.as_buffer()):
+            yield from in_chunks(batch, size=size)
+
+
+def packed_texts(chunked: DataFrame, chunks: int) -> DataFrame:
+    """Rows (chunk, texts): the texts of each chunk in one partition, compressed on their way and while they wait."""
+    return chunked.mapInArrow(_packed, "chunk long, texts binary").repartition(chunks, "chunk")
 
 
 _ASKED = "chunk long, piece long, size long, pairs binary, counts binary"
 
 
 def _asking(model: Model, piece_bits: int) -> Callable[[tuple, Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """What a chunk (text, learned) asks of each piece: different pairs in it, with their counts in its training texts."""
+    """What a chunk of packed texts asks of each piece: different pairs in it, with their counts in its training texts."""
 
     def ask(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums, held = Sums(), []
         for batch in batches:
-            for part in in_chunks(batch, size=_CACHED):
+            for part in _unpacked_texts(batch.column("texts"), _CACHED):
                 _, bounds, pairs = _read(part.column("text"), model.code)
                 mark = np.repeat(part.column("learned").to_numpy(zero_copy_only=False).astype(np.uint64), np.diff(bounds))
                 held += [pair | mark for pair in pairs]
@@ -419,13 +482,13 @@ def in_text_chunks(texts: DataFrame) -> tuple[DataFrame, Model, int]:
     counts = np.zeros((_TEXT_END + 1) ** 2, np.int64)
     counts[list(found)] = list(found.values())
     chunk = F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks))
-    return texts.withColumn("chunk", chunk).repartition(chunks, "chunk"), Model(*spelling(counts.reshape(_TEXT_END + 1, -1))), chunks
+    return texts.withColumn("chunk", chunk), Model(*spelling(counts.reshape(_TEXT_END + 1, -1))), chunks
 
 
 def learned_odds(chunked: DataFrame, model: Model, chunks: int) -> DataFrame:
     """For each chunk, the log-odds that all training texts give for what occurs in it."""
-    # All columns are read, as by the scoring, so that both share one shuffle of the texts.
-    asked = chunked.groupBy("chunk").applyInArrow(_asking(model, chunks.bit_length() + 1), _ASKED)
+    # The scoring packs the same rows in the same way, so that both share one shuffle of the texts.
+    asked = packed_texts(chunked, chunks).groupBy("chunk").applyInArrow(_asking(model, chunks.bit_length()), _ASKED)
     return asked.groupBy("piece").applyInArrow(_answering(model), _ANSWERED)
 
 
@@ -443,23 +506,22 @@ def _scorer(model: Model, frequent) -> Callable[[tuple, pa.Table, pa.Table], pa.
         known, log_count = frequent.value
         answers = unpacked(model, answers)
         found = []
-        for batch in texts.to_batches():
-            for part in in_chunks(batch, size=_SCORED):
-                text = part.column("text")
-                words = split_words(text, NON_SPACE)
-                owner, hashes = words.owner(), words.hashes.view(np.int64)
-                rows = part.num_rows
-                at = np.minimum(np.searchsorted(known, hashes), max(0, len(known) - 1))
-                hit = known[at] == hashes if len(known) else np.zeros(len(hashes), bool)
-                logs = np.bincount(owner[hit], log_count[at[hit]], rows) if hit.any() else np.zeros(rows)
-                rare = hashes[~hit]
-                ends = np.r_[0, np.cumsum(np.bincount(owner[~hit], minlength=rows))].astype(np.int32)
-                columns = [
-                    part.column("doc_id"), part.column("text_key"), pa.array(np.diff(words.bounds) + 1),
-                    pa.array(np.bincount(owner[hit], minlength=rows)), pa.array(logs),
-                    pa.ListArray.from_arrays(pa.array(ends), pa.array(rare)), pa.array(model.bits(text, answers)),
-                ]
-                found.append(pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "n_tokens", "n_known", "logs", "rare", "bits"]))
+        for part in _unpacked_texts(texts["texts"], _SCORED):
+            text = part.column("text")
+            words = split_words(text, NON_SPACE)
+            owner, hashes = words.owner(), words.hashes.view(np.int64)
+            rows = part.num_rows
+            at = np.minimum(np.searchsorted(known, hashes), max(0, len(known) - 1))
+            hit = known[at] == hashes if len(known) else np.zeros(len(hashes), bool)
+            logs = np.bincount(owner[hit], log_count[at[hit]], rows) if hit.any() else np.zeros(rows)
+            rare = hashes[~hit]
+            ends = np.r_[0, np.cumsum(np.bincount(owner[~hit], minlength=rows))].astype(np.int32)
+            columns = [
+                part.column("doc_id"), part.column("text_key"), pa.array(np.diff(words.bounds) + 1),
+                pa.array(np.bincount(owner[hit], minlength=rows)), pa.array(logs),
+                pa.ListArray.from_arrays(pa.array(ends), pa.array(rare)), pa.array(model.bits(text, answers)),
+            ]
+            found.append(pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "n_tokens", "n_known", "logs", "rare", "bits"]))
         return pa.Table.from_batches(found)
 
     return score
@@ -488,7 +550,8 @@ def score_texts(docs: DataFrame, learned: Column) -> DataFrame:
     chunked, model, chunks = in_text_chunks(docs.withColumn("text_key", F.xxhash64("text")))
     answers = learned_odds(chunked, model, chunks).repartition(chunks, "chunk")
     scored = cut_lineage(
-        chunked.groupBy("chunk")
+        packed_texts(chunked, chunks)
+        .groupBy("chunk")
         .cogroup(answers.groupBy("chunk"))
         .applyInArrow(
             _scorer(model, frequent),

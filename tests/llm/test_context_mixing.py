@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -76,6 +77,19 @@ def test_probabilities_of_all_next_symbols_sum_to_one():
     assert total == pytest.approx(1, abs=1e-4)
 
 
+def test_answers_to_a_full_chunk_take_little_memory():
+    # Texts have a different pair of context and symbol for about every twelve bytes of a chunk.
+    pairs = np.unique(np.random.default_rng(1).integers(0, 1 << 63, cm.CHUNK_TEXTS // 12, np.uint64) << np.uint64(1))
+    model = cm.Model(*cm.spelling(np.ones((257, 257), int)))
+    seen, odds = model.learned(pairs, np.ones(len(pairs), int))
+    tracemalloc.start()
+    known = cm.Answers(pairs, seen, odds, model.length)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 160e6
+    assert (known.keys[known.find(pairs)] == pairs * cm._SCATTER).all()
+
+
 def test_no_rows(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     assert cm.score_texts(docs.limit(0), F.lit(True)).count() == 0
