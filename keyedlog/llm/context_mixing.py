@@ -312,15 +312,15 @@ class Model:
             text, path, place = texts_of[at], self.first[spelled[at]].astype(np.int64), [x[at] for x in places]
             near = [words[x].view(np.int8).reshape(-1, NEAR) for x in place]
             gate, level_of = text * 8 + seen[at], text * LEVELS
-            weight = [w[gate] * ODDS_STEP for w in weights]
-            spent, slopes = np.zeros(len(at), np.float32), np.zeros((len(weights), len(at)), np.float32)
+            weight = [w[gate] for w in weights]
+            spent, slopes = np.zeros(len(at)), np.zeros((len(weights), len(at)))
             met, missed = np.full(rows * LEVELS, 50), np.zeros(rows * LEVELS)
             for number, n in enumerate(len(at) - np.cumsum(np.bincount(length))[:-1]):
                 sign = self.sign[path[:n] + number]
                 if number < NEAR:
-                    inputs = [x[:n, number].astype(np.float32) for x in near]
+                    inputs = [x[:n, number] * ODDS_STEP for x in near]
                 else:
-                    inputs = [known.odds[known.first[x[:n]] + number].astype(np.float32) for x in place]
+                    inputs = [known.odds[known.first[x[:n]] + number] * ODDS_STEP for x in place]
                 mixed = sum(w[:n] * x for w, x in zip(weight, inputs, strict=True))
                 level = level_of[:n] + np.clip(mixed + LEVELS / 2, 0, LEVELS - 1).astype(np.int64)
                 against = np.exp(-sign * np.clip(mixed + shift[level], -14, 14))
@@ -334,7 +334,7 @@ class Model:
             # Follow the errors of this step before reading the next one.
             n = np.bincount(gate, length, rows * 8) + 50
             for w, slope in zip(weights, slopes, strict=True):
-                w += (RATE * ODDS_STEP * np.bincount(gate, slope, rows * 8) / n).astype(np.float32)
+                w += (RATE * np.bincount(gate, slope, rows * 8) / n).astype(np.float32)
             shift += (missed / met).astype(np.float32)
         return cost
 
