transactions_with_balance: shuffle decoded rows once and cut only busy accounts

Symptom: the job wrote 217 MB and read 295 MB of shuffle data for 0.04 GB of logs, and parsed the transactions' JSON twice.
Evidence: whole JSON records were shuffled to drop copies, then the typed rows again; block totals, one per account and hour, were nearly as many as the rows (1.36 of 1.61 million) and moved three times.
Fix: values are decoded before any shuffle, the scan drops the transactions' copies in its own shuffle, and only accounts with over 4,000 records (10,000 accounts at most) are cut into hours and get totals; scans of maxima tell copies by their order instead of hashing all rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 895 -> 590 s, shuffle 2.38 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.81 GB, longest task 23 -> 17 s, peak JVM execution memory of a task 336 -> 235 MB; at 6 GB of input CPU 4220 -> 2164 s, shuffle 14.53 -> 4.62 GB, spill 0.00 -> 0.00 GB, read 2.36 -> 4.89 GB, longest task 22 -> 38 s, peak JVM execution memory of a task 671 -> 304 MB; with hot keys, at 1 GB of input CPU 940 -> 584 s, shuffle 2.23 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.80 GB, longest task 27 -> 18 s, peak JVM execution memory of a task 336 -> 235 MB.

@@ -14,11 +14,16 @@ blocks:
 
 Only step 1 moves full rows. Blocks are small rows, at most one per row and in
 practice far fewer, and the block-prefix window only holds one key's blocks.
+
+Where most keys have few rows in a block, the totals are nearly as many as the rows.
+A scan that is told its busy keys cuts only those, and makes totals for them alone.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,8 +35,13 @@ DEFAULT_BLOCK_OFFSETS = 1 << 20
 BLOCK_MICROS = 3_600_000_000
 # Session setting that overrides the block size for every scan.
 BLOCK_OFFSETS_CONF = "keyedlog.scan.blockOffsets"
+# A key with more rows than this is busy: so many a window holds without a buffer of its own. Only
+# so many of the busiest are listed, so that the list stays small at any size of the log.
+BUSY_ROWS = 4_000
+MOST_BUSY_KEYS = 10_000
 
 _BLOCK = "_block"
+_COPY = "_copy"
 
 
 @dataclass(frozen=True)
@@ -71,6 +81,12 @@ def _carry(how: str) -> str:
     return "sum" if how == "count" else how
 
 
+def busy_keys(rows: DataFrame, key: str = "key") -> list:
+    """The keys with the most rows, which a scan should cut into blocks."""
+    counts = rows.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") > BUSY_ROWS)
+    return [row[key] for row in counts.orderBy(F.desc("count")).limit(MOST_BUSY_KEYS).collect()]
+
+
 def running_aggregates(
     rows: DataFrame,
     keys: list[str],
@@ -79,6 +95,7 @@ def running_aggregates(
     measures: list[Running],
     block_offsets: int | None = None,
     distinct: bool = False,
+    busy: list | None = None,
 ) -> DataFrame:
     """Add each measure as a column, computed per ``keys`` over rows sorted by ``order``.
 
@@ -86,22 +103,33 @@ def running_aggregates(
     order columns before it (the log partition) are part of the block. Keys must
     not be null. With ``distinct``, equal rows count once, as landed copies do.
     ``block_offsets`` defaults to the session setting ``keyedlog.scan.blockOffsets``,
-    else 2**20; it changes how work is spread, never the result.
+    else 2**20; it changes how work is spread, never the result. So does ``busy``: of a
+    single key column, only these keys are cut into blocks (see :func:`busy_keys`).
     """
     if block_offsets is None:
         block_offsets = int(rows.sparkSession.conf.get(BLOCK_OFFSETS_CONF, str(DEFAULT_BLOCK_OFFSETS)))
     major = order[: order.index(split_on)]
     local = [*keys, *major, _BLOCK]
-    blocked = rows.withColumn(_BLOCK, F.expr(f"`{split_on}` div {int(block_offsets)}"))
+    block = F.expr(f"`{split_on}` div {int(block_offsets)}")
+    if busy is not None:
+        cut = F.col(keys[0]).isin(busy)
+        rows = rows.where(F.col(split_on).isNotNull())
+        block = F.when(cut, block).otherwise(0)
+    blocked = rows.withColumn(_BLOCK, block)
     # The one shuffle of the rows, stated once on the shared input (with the
     # not-null condition the join would otherwise add to one side only), so the
     # window branch and the block-total branch both reuse it.
     blocked = blocked.where(F.expr(" AND ".join(f"`{c}` IS NOT NULL" for c in local))).repartition(*local)
     in_block = Window.partitionBy(*local).orderBy(*order)
-    # Landed copies are identical rows and share a block, so distinct rows on the
-    # hashed blocks drop them without another shuffle or a sort. Both branches
-    # below read these rows: one window buffers each block once.
-    rows_once = blocked.distinct() if distinct else blocked
+    # Landed copies are identical rows and share a block, so they go without another
+    # shuffle. They can't change a maximum or minimum: with all columns in the window's
+    # order each follows its equal and is told from it there. For other measures, distinct
+    # rows on the hashed blocks drop them first. Either way one window buffers each block once.
+    follow = distinct and all(m.how in ("max", "min") for m in measures)
+    if follow:
+        rest = [*order, *[c for c in rows.columns if c not in [*keys, *order]]]
+        in_block = in_block.orderBy(*rest)
+    rows_once = blocked.distinct() if distinct and not follow else blocked
     upto = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = in_block.rowsBetween(Window.unboundedPreceding, -1)
     within = rows_once.withColumns(
@@ -110,14 +138,18 @@ def running_aggregates(
             for m in measures
         }
     )
-    totals = rows_once.groupBy(*local).agg(*[_agg(m.how, _value(m)).alias(f"_t_{m.name}") for m in measures])
+    if follow:
+        equal = reduce(and_, (F.lag(c).over(in_block).eqNullSafe(F.col(c)) for c in rest))
+        within = within.withColumn(_COPY, equal).where(~F.col(_COPY)).drop(_COPY)
+    split = rows_once if busy is None else rows_once.where(cut)
+    totals = split.groupBy(*local).agg(*[_agg(m.how, _value(m)).alias(f"_t_{m.name}") for m in measures])
     earlier = Window.partitionBy(*keys) if keys else Window.partitionBy()
     earlier = earlier.orderBy(*major, _BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     prefix = totals.select(
         *local, *[_agg(_carry(m.how), F.col(f"_t_{m.name}")).over(earlier).alias(f"_p_{m.name}") for m in measures]
     )
     # Hashed like the rows, so a sort-merge join leaves the large side where it is.
-    joined = within.join(prefix.repartition(*local), on=local, how="inner")
+    joined = within.join(prefix.repartition(*local), on=local, how="inner" if busy is None else "left")
     return joined.withColumns(
         {m.name: _merge(m.how, F.col(f"_p_{m.name}"), F.col(f"_w_{m.name}")) for m in measures}
     ).drop(_BLOCK, *[f"_w_{m.name}" for m in measures], *[f"_p_{m.name}" for m in measures])

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from keyedlog.functions.times import epoch_millis
 from keyedlog.functions.transactions import classify_transactions, from_halves, halves
 from keyedlog.operators.records import drop_copies
-from keyedlog.operators.scan import BLOCK_MICROS, Running, running_aggregates
+from keyedlog.operators.scan import BLOCK_MICROS, Running, busy_keys, running_aggregates
 from keyedlog.plans.ledger import BALANCE_CHANGELOG, LEDGER_LOG, balance_fields, parse_transactions, running_totals
 from keyedlog.session import new_run_dir
 from keyedlog.sources.logs import read_named_log
@@ -63,8 +63,10 @@ def transactions_with_balance(log: DataFrame, changelog: DataFrame) -> DataFrame
     The state is the account's latest changelog record at or before the transaction's timestamp. If that one deletes the account or
     can't be read, or there is none, the stored columns are null.
     """
-    transactions = parse_transactions(log).select("key", "partition", "offset", "timestamp", "amount")
-    states = balance_fields(drop_copies(changelog.where("key is not null")), "timestamp", "partition", "offset")
+    micros = F.unix_micros("timestamp").alias("micros")
+    # Both logs' values are decoded first, so that only narrow rows are shuffled. The scan drops the transactions' copies.
+    transactions = parse_transactions(log, copies=True).select("key", "partition", "offset", micros, "amount", "content")
+    states = drop_copies(balance_fields(changelog.where("key is not null"), "topic", "timestamp", "partition", "offset"))
     valid = F.col("count").isNotNull() & F.col("balance").isNotNull() & F.col("last_ms").isNotNull()
     state = F.struct(
         "timestamp", "partition", "offset", F.when(valid, F.col("timestamp")).alias("stored_at"),
@@ -72,18 +74,21 @@ def transactions_with_balance(log: DataFrame, changelog: DataFrame) -> DataFrame
     )
     # At one time, states come before transactions.
     events = transactions.withColumn("kind", F.lit(1)).unionByName(
-        states.select("key", "timestamp", state.alias("state"), F.lit(0).alias("kind")), allowMissingColumns=True
+        states.select("key", micros, state.alias("state"), F.lit(0).alias("kind")), allowMissingColumns=True
     )
     joined = running_aggregates(
-        events.withColumn("micros", F.unix_micros("timestamp")),
+        events,
         keys=["key"],
         order=["micros", "kind"],
         split_on="micros",
         measures=[Running("held", "max", "state")],
         block_offsets=BLOCK_MICROS,
+        distinct=True,
+        busy=busy_keys(log.select("key").unionByName(changelog.select("key"))),
     ).where("kind = 1")
     return joined.select(
-        "key", "partition", "offset", "timestamp", "amount", "held.stored_at", "held.stored_count", "held.stored_balance"
+        "key", "partition", "offset", F.timestamp_micros("micros").alias("timestamp"), "amount",
+        "held.stored_at", "held.stored_count", "held.stored_balance",
     )
 
 

@@ -28,15 +28,21 @@ BALANCE_CHANGELOG = "store_changelog"
 DEFAULT_GROUP = "ledger-app"
 
 
-def classified(log: DataFrame) -> DataFrame:
-    """Each transaction record once, with its reason (null when usable) and typed fields."""
-    return classify_transactions(drop_copies(log.select("key", "value", "topic", "partition", "offset", "timestamp")))
+def classified(log: DataFrame, copies: bool = False) -> DataFrame:
+    """Each transaction record once (or with its landed copies), with its reason (null when usable) and typed fields."""
+    records = log.select("key", "value", "topic", "partition", "offset", "timestamp")
+    return classify_transactions(records if copies else drop_copies(records))
 
 
-def parse_transactions(log: DataFrame) -> DataFrame:
-    """Usable transactions as typed rows: key, name, amount, time (to the millisecond)."""
-    return classified(log).where(F.col("reason").isNull()).select(
-        "key", "name", "amount", "time", "partition", "offset", "timestamp"
+def parse_transactions(log: DataFrame, copies: bool = False) -> DataFrame:
+    """Usable transactions as typed rows: key, name, amount, time (to the millisecond).
+
+    With ``copies``, landed copies stay in for a later step that shuffles the typed rows anyway and can drop them there.
+    The column ``content``, a hash of topic and value, then tells copies from other records.
+    """
+    content = [F.xxhash64("topic", "value").alias("content")] if copies else []
+    return classified(log, copies).where(F.col("reason").isNull()).select(
+        "key", "name", "amount", "time", "partition", "offset", "timestamp", *content
     )
 
 

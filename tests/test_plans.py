@@ -9,7 +9,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from keyedlog.plans import colours, consumers, ledger, readings, text
+from keyedlog.plans import account_history, colours, consumers, ledger, readings, text
 from tests.conftest import data_dir
 from tests.logs import be8, make_log
 
@@ -86,6 +86,13 @@ def test_blocked_scan_shuffles_rows_once(spark, static_plans):
     assert len(re.findall(r"\(\d+\) Window\n", plan)) == 2  # one over the rows, one over block totals
 
 
+def test_transactions_meet_balances_as_narrow_rows(spark, static_plans):
+    """The logs' JSON values are decoded where they are read: no shuffle carries them."""
+    plan = plan_of(account_history.transactions_with_balance_job(spark, data_dir("sf0.01")))
+    shuffled = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: \[([^\]]*)\]", plan)
+    assert shuffled and not any("value#" in columns for columns in shuffled)
+
+
 def test_snapshot_rows_are_made_by_many_tasks(spark):
     """A small store at very many ticks: the rows that repeat it must not all come from one task."""
     # Made-up readings, each in an interval of its own.

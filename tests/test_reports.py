@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from keyedlog.operators import scan
 from keyedlog.operators.scan import Running, running_aggregates
 from keyedlog.operators.topk import top_with_ties
-from keyedlog.plans import colours, ledger, publishing, text
+from keyedlog.plans import account_history, colours, ledger, publishing, text
 from keyedlog.sources.logs import read_commits, read_named_log, table_path
 from tests.conftest import data_dir, spark_rows
 from tests.logs import make_log
@@ -113,6 +114,53 @@ def test_blocked_scan_equals_one_window(spark):
     assert spark_rows(got) == spark_rows(expected)
 
 
+def test_cutting_busy_keys_alone_changes_nothing(spark):
+    """Whichever keys are cut into blocks, maxima equal a plain window per key, and copies count once."""
+    rows = spark.range(0, 2000).select(
+        F.concat(F.lit("k"), (F.col("id") % 5 * (F.col("id") % 2)).cast("string")).alias("key"),
+        F.when(F.col("id") % 50 != 7, F.col("id")).alias("at"),
+        F.when(F.col("id") % 3 == 0, (F.col("id") * 7919) % 101 - 50).alias("v"),
+    )
+    rows = rows.unionByName(rows.where("at % 10 = 0"))  # copies
+    expected = spark_rows(rows.where("at is not null").distinct().selectExpr(
+        "key", "at", "v", "max(v) OVER (PARTITION BY key ORDER BY at ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS m",
+        "min(v) OVER (PARTITION BY key ORDER BY at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS lo",
+    ))
+    measures = [Running("m", "max", "v"), Running("lo", "min", "v", inclusive=False)]
+    for busy in (None, [], ["k0"], ["k0", "k1", "k3"]):
+        got = running_aggregates(rows, ["key"], ["at"], "at", measures, block_offsets=37, distinct=True, busy=busy)
+        assert spark_rows(got.select("key", "at", "v", "m", "lo")) == expected
+
+
+def test_busy_keys_are_few(spark, monkeypatch):
+    monkeypatch.setattr(scan, "BUSY_ROWS", 3)
+    monkeypatch.setattr(scan, "MOST_BUSY_KEYS", 2)
+    keys = [None] * 9 + ["a"] * 3 + ["b"] * 4 + ["c"] * 6 + [""] * 5
+    assert scan.busy_keys(spark.createDataFrame([(key,) for key in keys], "key string")) == ["c", ""]
+
+
+def test_odd_transactions_meet_the_latest_state(spark, monkeypatch):
+    """Copies go, other records that repeat an offset stay, and unusable states hide older ones."""
+    def paid(n, second=1):
+        return f'{{"amount":{n},"time":"2020-01-01T00:00:0{second}Z"}}'
+
+    def held(n):
+        return f'{{"count":1,"balance":{n},"time":"2020-01-01T00:00:00Z"}}'
+
+    hour = 3_600_000
+    # Made-up records; the second pair has one offset but different values.
+    log = make_log(spark, [
+        ("a", paid(1), 5, 0, 0), ("a", paid(1), 5, 0, 0), ("a", paid(2), 5 * hour, 0, 1), ("a", paid(2, 2), 5 * hour, 0, 1),
+        ("a", paid(3), 9 * hour, 0, 2), ("", paid(4), 7, 0, 3), (None, paid(5), 7, 0, 4), ("b", None, 7, 0, 5), ("b", "", 7, 0, 6),
+    ])
+    changelog = make_log(spark, [("a", held(10), 5), ("a", held(10), 5, 0, 0), ("a", None, 8 * hour), ("", held(20), 8), (None, held(30), 1)])
+    expected = {(0, 1, 10): 1, (1, 2, 10): 2, (2, 3, None): 1, (3, 4, None): 1}
+    for busy_rows in (0, 100):
+        monkeypatch.setattr(scan, "BUSY_ROWS", busy_rows)
+        got = account_history.transactions_with_balance(log, changelog).select("offset", "amount", "stored_balance")
+        assert spark_rows(got) == expected
+
+
 def test_restarting_twice_counts_nothing_twice(spark):
     """Each run starts at the positions that the one before left with its balances."""
     import tempfile
