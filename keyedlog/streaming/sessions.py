reading_sessions_stream: combine readings into intervals before shuffling them

Symptom: the job wrote 225 MB and read 241 MB of shuffle data for 0.01 GB of readings.
Evidence: every reading went through two scans as an interval of its own, each with totals per meter and hour that were nearly as many as the readings, and the optimizer's pruned copies of the input were shuffled again for the totals.
Fix: readings that start within one stretch as long as the allowed gap always share a session, so they are combined before the first shuffle; the scans cut only meters that still have over 4,000 intervals and make totals for those alone.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 702 -> 523 s, shuffle 2.17 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.95 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 226 -> 114 MB; at 6 GB of input CPU 2496 -> 1353 s, shuffle 13.25 -> 2.81 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 4.54 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 738 -> 336 MB; with hot keys, at 1 GB of input CPU 645 -> 513 s, shuffle 2.07 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.79 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 226 -> 114 MB.

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from keyedlog.operators.scan import BLOCK_MICROS, Running, running_aggregates
+from keyedlog.operators.scan import BUSY_ROWS, Running, busy_keys, running_aggregates
 from keyedlog.sources.logs import BINARY_LOG, read_log_stream, table_path
 from keyedlog.sources.tables import KeyedTable
 from keyedlog.streaming.ingest import ingested
@@ -25,18 +25,25 @@ SESSIONS = "key string, session_start timestamp, session_end timestamp, readings
 def join_sessions(intervals: DataFrame, gap_ms: int = DEFAULT_GAP_MS) -> DataFrame:
     """Sessions (key, session_start, session_end, readings, value) joined wherever at most ``gap_ms`` lies between them.
 
-    A single reading is a session that ends when it starts. Keys with many intervals are scanned in blocks of time.
+    A single reading is a session that ends when it starts. Intervals that start no more than the gap apart always belong
+    together, so those in one stretch of that length are combined first, before they are shuffled. That leaves a
+    key few intervals, however many readings it has. Keys that still have many are scanned in blocks of time.
     """
-    timed = intervals.withColumns({"starts": F.unix_micros("session_start"), "ends": F.unix_micros("session_end")})
-    order = {"keys": ["key"], "order": ["starts", "ends"], "split_on": "starts", "block_offsets": BLOCK_MICROS}
+    joined = [
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+        F.sum("readings").alias("readings"), F.max("value").alias("value"),
+    ]
+    stretch_micros = gap_ms * 1000 + 1
+    starts = F.unix_micros("session_start")
+    combined = intervals.groupBy("key", (starts - F.pmod(starts, F.lit(stretch_micros))).alias("stretch")).agg(*joined).drop("stretch")
+    timed = combined.withColumns({"starts": starts, "ends": F.unix_micros("session_end")})
+    order = {"keys": ["key"], "order": ["starts", "ends"], "split_on": "starts"}
+    order |= {"block_offsets": BUSY_ROWS * stretch_micros, "busy": busy_keys(combined)}
     reached = running_aggregates(timed, **order, measures=[Running("before", "max", "ends", inclusive=False)])
     opens = F.col("before").isNull() | (F.col("starts") - F.col("before") > gap_ms * 1000)
     # Intervals with equal times must be in one session whatever their order, so only one of them can open it.
     numbered = running_aggregates(reached.withColumn("opens", opens.cast("long")), **order, measures=[Running("session", "sum", "opens")])
-    return numbered.groupBy("key", "session").agg(
-        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
-        F.sum("readings").alias("readings"), F.max("value").alias("value"),
-    ).drop("session")
+    return numbered.groupBy("key", "session").agg(*joined).drop("session")
 
 
 def sessions(spark: SparkSession, run: RunDirs) -> KeyedTable:
@@ -51,9 +58,8 @@ def start_sessions(records: DataFrame, run: RunDirs, trigger: dict | None = None
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         at = F.col("timestamp")
-        new = usable_readings(batch).groupBy("key", at.alias("session_start"), at.alias("session_end")).agg(
-            F.count(F.lit(1)).alias("readings"), F.max("value").alias("value")
-        )
+        one = F.lit(1).cast("long").alias("readings")
+        new = usable_readings(batch).select("key", at.alias("session_start"), at.alias("session_end"), one, "value")
         stored = table.read(batch_id).join(new.select("key").distinct(), "key", "left_semi")
         joined = join_sessions(new.unionByName(stored), gap_ms).withColumn("deleted", F.lit(False))
         replaced = stored.join(joined, ["key", "session_start"], "left_anti").withColumn("deleted", F.lit(True))

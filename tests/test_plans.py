@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keyedlog.plans import account_history, colours, consumers, ledger, readings, text
+from keyedlog.streaming import sessions
 from tests.conftest import data_dir
 from tests.logs import be8, make_log
 
@@ -93,6 +94,18 @@ def test_transactions_meet_balances_as_narrow_rows(spark, static_plans):
     assert shuffled and not any("value#" in columns for columns in shuffled)
 
 
+def test_readings_are_combined_before_they_are_shuffled(spark, static_plans):
+    """Sessions are joined from few intervals per key, which move once for each step and need no block totals."""
+    # Made-up readings of one key, a second apart.
+    readings_ = spark.range(100_000).select(
+        F.lit("a").alias("key"), F.timestamp_seconds("id").alias("session_start"), F.timestamp_seconds("id").alias("session_end"),
+        F.lit(1).cast("long").alias("readings"), F.col("id").alias("value"),
+    )
+    plan = plan_of(sessions.join_sessions(readings_))
+    assert len(re.findall(r"\(\d+\) Exchange\n", plan)) <= 4
+    assert "Join" not in plan
+
+
 def test_snapshot_rows_are_made_by_many_tasks(spark):
     """A small store at very many ticks: the rows that repeat it must not all come from one task."""
     # Made-up readings, each in an interval of its own.

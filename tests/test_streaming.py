@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from keyedlog.operators import scan
 from keyedlog.plans import changelogs, colours, ingest, ledger, readings, text
 from keyedlog.plans.reference_sql import reference_sql
 from keyedlog.sources.logs import BINARY_LOG, MIRRORED_LOG, STRING_LOG, read_log, read_log_stream, read_seeds, table_path
@@ -22,7 +23,7 @@ from keyedlog.streaming.ingest import distinct_records, ingested, start_ingest
 from keyedlog.streaming.runner import RunDirs, await_done
 from keyedlog.session import use_rocksdb_state
 from tests.conftest import assert_same_rows, data_dir, duck_views, spark_rows
-from tests.logs import be8, make_log
+from tests.logs import at_ms, be8, make_log
 
 PARTS = 3
 
@@ -431,3 +432,24 @@ def test_late_readings_join_sessions(spark):
         [("a", 0, 250, 3, 5), ("b", 0, 0, 1, 9)],
         [("a", 0, 351, 5, 7), ("b", 0, 0, 1, 9)],
     ]
+
+
+@pytest.mark.parametrize("busy_rows", [1, 4_000])
+@pytest.mark.parametrize("gap_ms", [0, 40, 1_000])
+def test_joined_sessions_equal_a_walk_through_time(spark, monkeypatch, gap_ms, busy_rows):
+    """Readings and longer intervals, before and after 1970, some at equal times or without one."""
+    monkeypatch.setattr(scan, "BUSY_ROWS", busy_rows)
+    monkeypatch.setattr(sessions, "BUSY_ROWS", busy_rows)
+    places = [("ab"[n % 2], (n * 7919) % 9_001 - 4_000, n % 7 // 6 * 90, n % 3 + 1, n) for n in range(150)]
+    places += [("a", -1, 0, 1, 5), ("a", gap_ms - 1, 0, 1, 6), ("a", -1, 0, 1, 7), ("", 0, 0, 1, 8)]
+    expected: list[list] = []
+    for key, start, length, readings_, value in sorted(places):
+        last = expected[-1] if expected else [None]
+        if last[0] == key and start - last[2] <= gap_ms:
+            last[2:] = [max(last[2], start + length), last[3] + readings_, max(last[4], value)]
+        else:
+            expected.append([key, start, start + length, readings_, value])
+    rows = [(key, at_ms(start), at_ms(start + length), n, value) for key, start, length, n, value in places]
+    got = sessions.join_sessions(spark.createDataFrame([*rows, ("a", None, None, 1, 999)], sessions.SESSIONS), gap_ms)
+    got = got.select("key", F.unix_millis("session_start"), F.unix_millis("session_end"), "readings", "value")
+    assert sorted(map(list, got.collect())) == expected
