word_count_per_record: shuffle texts instead of a row for each token

Symptom: the job wrote 265 MB and read 514 MB of shuffle data for 0.05 GB of text.
Evidence: 249 MB of that were 13 million token rows, each with its word, place and block, shuffled once and read twice to count them and to make block totals.
Fix: texts are shuffled in blocks of 4,096 offsets and split into tokens there; a word's count at the start of a block joins the block's rows through a union, because a join would shuffle all tokens again, and copies are told by rank instead of hashing every token. Scans without busy keys also shuffle once less.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 989 -> 958 s, shuffle 2.34 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 17 -> 7 s, peak JVM execution memory of a task 1279 -> 247 MB; at 6 GB of input CPU 5364 -> 5137 s, shuffle 14.37 -> 6.16 GB, spill 0.00 -> 0.00 GB, read 2.60 -> 2.60 GB, longest task 30 -> 26 s, peak JVM execution memory of a task 1749 -> 872 MB; with hot keys, at 1 GB of input CPU 974 -> 954 s, shuffle 2.34 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 1279 -> 247 MB.

@@ -104,7 +104,8 @@ def running_aggregates(
     not be null. With ``distinct``, equal rows count once, as landed copies do.
     ``block_offsets`` defaults to the session setting ``keyedlog.scan.blockOffsets``,
     else 2**20; it changes how work is spread, never the result. So does ``busy``: of a
-    single key column, only these keys are cut into blocks (see :func:`busy_keys`).
+    single key column, only these keys are cut into blocks (see :func:`busy_keys`);
+    ``split_on`` must then be the first order column.
     """
     if block_offsets is None:
         block_offsets = int(rows.sparkSession.conf.get(BLOCK_OFFSETS_CONF, str(DEFAULT_BLOCK_OFFSETS)))
@@ -112,6 +113,8 @@ def running_aggregates(
     local = [*keys, *major, _BLOCK]
     block = F.expr(f"`{split_on}` div {int(block_offsets)}")
     if busy is not None:
+        if major:
+            raise ValueError(f"to cut only some keys, split on the first order column, {order[0]}")
         cut = F.col(keys[0]).isin(busy)
         rows = rows.where(F.col(split_on).isNotNull())
         block = F.when(cut, block).otherwise(0)
@@ -119,7 +122,9 @@ def running_aggregates(
     # The one shuffle of the rows, stated once on the shared input (with the
     # not-null condition the join would otherwise add to one side only), so the
     # window branch and the block-total branch both reuse it.
-    blocked = blocked.where(F.expr(" AND ".join(f"`{c}` IS NOT NULL" for c in local))).repartition(*local)
+    blocked = blocked.where(F.expr(" AND ".join(f"`{c}` IS NOT NULL" for c in local)))
+    # Without busy keys there is one block per key, and windows over keys need no block in the hash.
+    blocked = blocked.repartition(*(keys if busy == [] else local))
     in_block = Window.partitionBy(*local).orderBy(*order)
     # Landed copies are identical rows and share a block, so they go without another
     # shuffle. They can't change a maximum or minimum: with all columns in the window's

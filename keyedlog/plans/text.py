@@ -7,7 +7,7 @@ values are set aside by the splitting jobs, and words follow
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyedlog.functions.codecs import encode_long
@@ -22,9 +22,9 @@ from keyedlog.sources.tables import KeyedTable
 
 TEXT_LOG = "text_lines"
 
-# Offsets per block in per-token scans: a record brings one row per token, so blocks
-# hold fewer records than in per-record scans to keep each buffered block small.
-TOKEN_BLOCK_OFFSETS = 1 << 15
+# Offsets per block when tokens are counted one by one. A task takes all tokens of a block, so blocks are
+# small enough to spread evenly, and large enough that most words have several tokens in one.
+TOKEN_BLOCK_OFFSETS = 1 << 12
 
 # Size of the distinct-word theta sketch: exact up to 2**16 words, with a relative standard
 # error near 0.4% beyond.
@@ -81,24 +81,30 @@ def encoded_word_counts(log: DataFrame) -> DataFrame:
 def word_count_per_record(log: DataFrame) -> DataFrame:
     """One running-count update per token in (partition, offset, pos) order.
 
-    A word's updates carry counts 1, 2, 3, ...; the scan splits hot words into
-    offset blocks and drops landed copies in the same pass.
+    A word's updates carry counts 1, 2, 3, .... Texts are shuffled, in blocks of consecutive offsets, rather
+    than a row for each of their tokens. Each block counts its own tokens, from where the blocks before it
+    ended: only a word's totals per block come together, so frequent words spread over all blocks.
     """
-    lowered = log.where(F.col("value").isNotNull()).select(
-        "partition", "offset", lower_case(F.col("value")).alias("text")
+    tasks = int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    block = ["partition", "block"]
+    lowered = log.where("value is not null and partition is not null and offset is not null").select(
+        "partition", "offset", F.expr(f"offset div {TOKEN_BLOCK_OFFSETS}").alias("block"), lower_case(F.col("value")).alias("text")
     )
-    tokens = lowered.select("partition", "offset", F.posexplode(tokenize(F.col("text"))).alias("pos", "word"))
-    tokens = tokens.withColumn("pos", F.col("pos").cast("int"))
-    counted = running_aggregates(
-        tokens,
-        keys=["word"],
-        order=["partition", "offset", "pos"],
-        split_on="offset",
-        measures=[Running("count", "count")],
-        block_offsets=TOKEN_BLOCK_OFFSETS,
-        distinct=True,
-    )
-    return counted.select("word", "partition", "offset", "pos", F.col("count").cast("long"))
+    # Texts grow into many tokens, so their size must not decide how many tasks share them.
+    texts = lowered.repartition(tasks, *block)
+    tokens = texts.select(*block, "offset", F.posexplode(tokenize(F.col("text"))).alias("pos", "word"))
+    # Landed copies of a token have the same rank.
+    in_block = Window.partitionBy("word", *block).orderBy("offset", "pos")
+    rank = F.dense_rank().over(in_block)
+    totals = tokens.withColumn("rank", rank).groupBy("word", *block).agg(F.max("rank").cast("long").alias("total"))
+    earlier = Running("before", "sum", "total", inclusive=False)
+    starts = running_aggregates(totals, keys=["word"], order=block, split_on="partition", measures=[earlier], busy=[])
+    # The count to start from is the first row of its word and block; a join would shuffle all tokens.
+    rows = tokens.unionByName(starts.select("word", *block, "before").repartition(tasks, *block), allowMissingColumns=True)
+    start = F.coalesce(F.first("before").over(in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)), F.lit(0))
+    copy = F.lag("offset").over(in_block).eqNullSafe(F.col("offset")) & F.lag("pos").over(in_block).eqNullSafe(F.col("pos"))
+    counted = rows.select("word", "partition", "offset", "pos", (start + rank - 1).alias("count"), copy.alias("copy"))
+    return counted.where("pos is not null and not copy").drop("copy")
 
 
 def distinct_words_estimate(log: DataFrame) -> float:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from keyedlog.functions.codecs import decode_long, encode_long
@@ -64,6 +65,21 @@ def test_word_count_and_per_record_changelog(spark):
     ]
 
 
+@pytest.mark.parametrize("block", [1, 3, 1 << 12])
+def test_tokens_are_counted_across_blocks(spark, monkeypatch, block):
+    """Copies count once; another text at the same offset adds the tokens that differ there."""
+    monkeypatch.setattr(text, "TOKEN_BLOCK_OFFSETS", block)
+    # Made-up texts: (text, partition, offset).
+    texts = [("a b a", 0, 0), ("a b a", 0, 0), ("a c", 0, 1), ("A d", 0, 1), ("", 0, 2), (" ", 0, 3), (None, 0, 4), ("...b a", 0, 9), ("a", 1, 0), ("a", 1, 5)]
+    log = make_log(spark, [(None, value, 5, partition, offset) for value, partition, offset in texts])
+    got = sorted(tuple(row) for row in text.word_count_per_record(log).select("word", "count", "partition", "offset", "pos").collect())
+    assert got == [
+        ("", 1, 0, 2, 0), ("", 2, 0, 9, 0),
+        ("a", 1, 0, 0, 0), ("a", 2, 0, 0, 2), ("a", 3, 0, 1, 0), ("a", 4, 0, 9, 2), ("a", 5, 1, 0, 0), ("a", 6, 1, 5, 0),
+        ("b", 1, 0, 0, 1), ("b", 2, 0, 9, 1), ("c", 1, 0, 1, 1), ("d", 1, 0, 1, 1),
+    ]
+
+
 def test_votes(spark):
     # Made-up votes for the test, including deliberately malformed ones.
     values = ["c,red", "c,green", "a,blue", "b,green", "Bob,RED", "a,blue,extra", ",red", "nocomma",

@@ -106,6 +106,15 @@ def test_readings_are_combined_before_they_are_shuffled(spark, static_plans):
     assert "Join" not in plan
 
 
+def test_token_counts_shuffle_texts(spark, static_plans):
+    """Texts and the totals of blocks are shuffled, never a row for each token."""
+    plan = plan_of(text.word_count_per_record_job(spark, data_dir("sf0.01")))
+    shuffled = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: \[([^\]]*)\]", plan)
+    assert any("text#" in columns for columns in shuffled)
+    assert not any("pos#" in columns for columns in shuffled)
+    assert "Join" not in plan
+
+
 def test_snapshot_rows_are_made_by_many_tasks(spark):
     """A small store at very many ticks: the rows that repeat it must not all come from one task."""
     # Made-up readings, each in an interval of its own.
